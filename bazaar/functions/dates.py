@@ -1,16 +1,23 @@
-"""Mixed-format date parsing as a chain of strict, native expressions.
-
-Each accepted layout is a regular expression with capture groups; the first
-layout whose expression matches the whole (trimmed) value *and* names a real
-calendar date wins. ``try_make_timestamp_ntz`` builds a zone-less timestamp
-and returns null for impossible dates such as 31/02, so the result never
-depends on the session time zone and never raises under ANSI mode.
+"""Mixed-format date parsing as a short chain of strict, native expressions.
+
+Accepted layouts, tried in this order (day first before month first):
+
+    yyyy-M-d, yyyy/M/d, d/M/yyyy, d-M-yyyy, d.M.yyyy, M/d/yyyy, M-d-yyyy,
+    d MMM yyyy, d-MMM-yyyy, d MMMM yyyy, MMM d, yyyy, MMMM d, yyyy,
+    yyyy-M-d H:mm:ss
+
+d and M have one or two digits, yyyy exactly four, MMM and MMMM are English
+month names. The value is split once into its number and word tokens; each
+layout family is recognised by one regular expression on the whole value,
+and ``try_make_timestamp_ntz`` turns the tokens into a zone-less timestamp,
+giving null for impossible dates such as 31/02. Layouts that share a shape
+(d/M/yyyy and M/d/yyyy) are tried day first, so '04/03/2024' is 4 March
+while '03/25/2024' still reads as 25 March. Nothing depends on the session
+time zone and nothing raises under ANSI mode.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,53 +40,20 @@ MONTH_NAMES = (
     "December",
 )
 
-_D = "([0-9]{1,2})"
-_Y = "([0-9]{4})"
-_ABBR = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
-_NAME = "(" + "|".join(MONTH_NAMES) + ")"
-
-
-@dataclass(frozen=True)
-class DateLayout:
-    """One accepted layout: its pattern name, a regex and the group of each part."""
-
-    name: str
-    regex: str
-    year: int
-    month: int
-    day: int
-    month_is_text: bool = False
-    hour: int | None = None
-    minute: int | None = None
-    second: int | None = None
-
-
-# Tried in this order; day-first layouts come before month-first ones, so
-# '04/03/2024' is 4 March while '03/25/2024' still reads as 25 March.
-DAY_FIRST_LAYOUTS = (
-    DateLayout("yyyy-M-d", f"^{_Y}-{_D}-{_D}$", 1, 2, 3),
-    DateLayout("yyyy/M/d", f"^{_Y}/{_D}/{_D}$", 1, 2, 3),
-    DateLayout("d/M/yyyy", f"^{_D}/{_D}/{_Y}$", 3, 2, 1),
-    DateLayout("d-M-yyyy", f"^{_D}-{_D}-{_Y}$", 3, 2, 1),
-    DateLayout("d.M.yyyy", rf"^{_D}\.{_D}\.{_Y}$", 3, 2, 1),
-    DateLayout("M/d/yyyy", f"^{_D}/{_D}/{_Y}$", 3, 1, 2),
-    DateLayout("M-d-yyyy", f"^{_D}-{_D}-{_Y}$", 3, 1, 2),
-    DateLayout("d MMM yyyy", f"^{_D} {_ABBR} {_Y}$", 3, 2, 1, True),
-    DateLayout("d-MMM-yyyy", f"^{_D}-{_ABBR}-{_Y}$", 3, 2, 1, True),
-    DateLayout("d MMMM yyyy", f"^{_D} {_NAME} {_Y}$", 3, 2, 1, True),
-    DateLayout("MMM d, yyyy", f"^{_ABBR} {_D}, {_Y}$", 3, 1, 2, True),
-    DateLayout("MMMM d, yyyy", f"^{_NAME} {_D}, {_Y}$", 3, 1, 2, True),
-    DateLayout(
-        "yyyy-M-d H:mm:ss",
-        f"^{_Y}-{_D}-{_D} ([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})$",
-        1,
-        2,
-        3,
-        hour=4,
-        minute=5,
-        second=6,
-    ),
-)
+_D = "[0-9]{1,2}"
+_Y = "[0-9]{4}"
+_ABBR = "(?:" + "|".join(MONTH_ABBREVIATIONS) + ")"
+_ANY_MONTH = "(?:" + "|".join(MONTH_ABBREVIATIONS + MONTH_NAMES) + ")"
+_TIME = "[0-9]{1,2}:[0-9]{2}:[0-9]{2}"
+
+# Shape of each layout family; tokens are the value split at - / . : , and spaces.
+YEAR_FIRST = f"^{_Y}-{_D}-{_D}$|^{_Y}/{_D}/{_D}$"
+DAY_OR_MONTH_FIRST = f"^{_D}/{_D}/{_Y}$|^{_D}-{_D}-{_Y}$"
+DAY_DOT_MONTH = rf"^{_D}\.{_D}\.{_Y}$"
+DAY_MONTH_NAME = f"^{_D} {_ANY_MONTH} {_Y}$|^{_D}-{_ABBR}-{_Y}$"
+MONTH_NAME_DAY = f"^{_ANY_MONTH} {_D}, {_Y}$"
+YEAR_FIRST_TIME = f"^{_Y}-{_D}-{_D} {_TIME}$"
+TOKEN_SEPARATORS = "[-/. :,]+"
 
 
 def _month_number(text: Column) -> Column:
@@ -91,34 +65,34 @@ def _month_number(text: Column) -> Column:
     return F.try_element_at(F.create_map(*entries), text)
 
 
-def _part(value: Column, layout: DateLayout, group: int | None) -> Column:
-    if group is None:
-        return F.lit(0)
-    return F.regexp_extract(value, layout.regex, group).try_cast("int")
-
+def _ts(y: Column, m: Column, d: Column, hh=None, mm=None, ss=None) -> Column:
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(y, m, d, hh if hh is not None else zero, mm if mm is not None else zero, ss if ss is not None else zero)
 
-def _parse_with(value: Column, layout: DateLayout) -> Column:
-    month_text = F.regexp_extract(value, layout.regex, layout.month)
-    month = _month_number(month_text) if layout.month_is_text else month_text.try_cast("int")
-    ts = F.try_make_timestamp_ntz(
-        _part(value, layout, layout.year),
-        month,
-        _part(value, layout, layout.day),
-        _part(value, layout, layout.hour),
-        _part(value, layout, layout.minute),
-        _part(value, layout, layout.second),
-    )
-    return F.when(value.rlike(layout.regex), ts)
 
-
-def parse_mixed_date(c: str | Column, layouts: tuple[DateLayout, ...] = DAY_FIRST_LAYOUTS) -> Column:
-    """Parse a date written in any of ``layouts`` into a zone-less timestamp.
+def parse_mixed_date(c: str | Column) -> Column:
+    """Parse a date written in any accepted layout into a zone-less timestamp.
 
     The value is trimmed of white space first. Impossible dates, two-digit
     years, junk, null and missing tokens give null.
     """
     value = strip_whitespace(null_if_missing(col_of(c)))
-    return F.coalesce(*[_parse_with(value, layout) for layout in layouts])
+    tokens = F.split(value, TOKEN_SEPARATORS)
+
+    def num(i: int) -> Column:
+        return F.element_at(tokens, i).try_cast("int")
+
+    def name(i: int) -> Column:
+        return _month_number(F.element_at(tokens, i))
+
+    return (
+        F.when(value.rlike(YEAR_FIRST), _ts(num(1), num(2), num(3)))
+        .when(value.rlike(DAY_OR_MONTH_FIRST), F.coalesce(_ts(num(3), num(2), num(1)), _ts(num(3), num(1), num(2))))
+        .when(value.rlike(DAY_DOT_MONTH), _ts(num(3), num(2), num(1)))
+        .when(value.rlike(DAY_MONTH_NAME), _ts(num(3), name(2), num(1)))
+        .when(value.rlike(MONTH_NAME_DAY), _ts(num(3), name(1), num(2)))
+        .when(value.rlike(YEAR_FIRST_TIME), _ts(num(1), num(2), num(3), num(4), num(5), num(6)))
+    )
 
 
 def month_key(c: str | Column) -> Column:

@@ -19,15 +19,6 @@ from bazaar.functions.text import match_key
 from bazaar.operators.joins import broadcast_rows_limit, has_at_most
 
 
-def vocabulary(aliases: DataFrame, name: str) -> DataFrame:
-    """(alias, canonical) pairs of one vocabulary, one row per alias."""
-    return (
-        aliases.where(F.col("vocabulary") == F.lit(name))
-        .select("alias", "canonical")
-        .dropDuplicates(["alias"])
-    )
-
-
 def canonicalize(
     df: DataFrame,
     aliases: DataFrame,
@@ -46,24 +37,23 @@ def canonicalize(
     # One lookup relation keyed by vocabulary and alias together: every
     # column joins the very same plan, so Spark broadcasts it once and reuses
     # the exchange (a literal filter per vocabulary would give eight plans).
-    table = aliases.select(_lookup_key(F.col("vocabulary"), F.col("alias")).alias("lookup_key"), "canonical").distinct()
-    if broadcast:
-        table = F.broadcast(table)
+    table = lookup_table(aliases, df, broadcast)
     for column, vocab_name in pairs.items():
         name = f"_vocabulary_{column}"
-        cond = F.col(f"{name}.lookup_key") == _lookup_key(F.lit(vocab_name), match_key(F.col(f"_rows.`{column}`")))
+        cond = F.col(f"{name}.lookup_key") == lookup_key(F.lit(vocab_name), match_key(F.col(f"_rows.`{column}`")))
         out = [F.col(f"{name}.canonical").alias(c) if c == column else F.col(f"_rows.`{c}`") for c in df.columns]
         df = df.alias("_rows").join(table.alias(name), cond, "left").select(*out)
     return df
 
 
-def _lookup_key(vocab: Column, alias: Column) -> Column:
+def lookup_key(vocab: Column, alias: Column) -> Column:
+    """Vocabulary name and alias as one join key."""
     return F.concat(vocab, F.lit("\u0001"), alias)
 
 
-def unmatched_keys(df: DataFrame, aliases: DataFrame, column: str, vocab_name: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``column`` has a match key with no alias (anti join)."""
-    lookup = vocabulary(aliases, vocab_name or column).select(F.col("alias").alias("_alias"))
-    if has_at_most(aliases, broadcast_rows_limit(df)):
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, match_key(df[column]) == lookup["_alias"], "left_anti")
+def lookup_table(aliases: DataFrame, big: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """(lookup_key, canonical), one row per vocabulary and alias; broadcast when checked small."""
+    table = aliases.select(lookup_key(F.col("vocabulary"), F.col("alias")).alias("lookup_key"), "canonical").distinct()
+    if broadcast is None:
+        broadcast = has_at_most(aliases, broadcast_rows_limit(big))
+    return F.broadcast(table) if broadcast else table

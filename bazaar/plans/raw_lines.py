@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bazaar import retail as R
 from bazaar.functions import dates as dt
 from bazaar.functions import numbers as num
+from bazaar.functions import sql as S
 from bazaar.functions import text as tx
 from bazaar.operators import dedup
 from bazaar.operators.canonical import canonicalize
@@ -147,3 +148,99 @@ def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_lines(spark, data_dir)
     return raw.select("_seq", dt.month_key(dt.parse_mixed_date("order_date")).alias("order_month"))
+
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+_RAW = ", ".join(R.RAW_COLUMNS)
+_BOOK = "_seq, " + _RAW + ", source_file, batch_id, ingested_at"
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_values, "
+    f"CAST(count_if({c} IN {S.TOKENS}) AS BIGINT) AS token_values, "
+    f"CAST(count_if({S.is_missing(c)}) AS BIGINT) AS missing FROM order_rows"
+    for c in R.RAW_COLUMNS
+)
+
+DEDUP_EXACT_SQL = f"""
+SELECT {_BOOK} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(S.null_if_missing(c) for c in R.RAW_COLUMNS)} ORDER BY _seq) AS _rn
+  FROM order_rows) WHERE _rn = 1
+"""
+
+KEPT_LINES_SQL = f"""
+SELECT {_BOOK} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {S.null_if_missing("order_id")} ORDER BY _seq) AS _rn
+  FROM order_rows) WHERE _rn = 1
+"""
+DEDUP_BY_ORDER_ID_SQL = KEPT_LINES_SQL
+
+DUPLICATE_COUNTS_SQL = f"""
+WITH g AS (
+  SELECT {", ".join(S.null_if_missing(c) + " AS " + c for c in R.RAW_COLUMNS)}, count(*) AS n
+  FROM order_rows GROUP BY ALL)
+SELECT CAST(sum(n) AS BIGINT) AS total_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS exact_duplicates,
+       CAST(count(*) - (count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END)) AS BIGINT) AS key_duplicates,
+       CAST(count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS kept_rows
+FROM g
+"""
+
+NORMALIZE_WHITESPACE_SQL = f"""
+SELECT _seq, {S.normalize("customer_name")} AS customer_name, {S.normalize("product_name")} AS product_name FROM order_rows
+"""
+
+NORMALIZE_MATCH_KEY_SQL = "SELECT _seq, " + ", ".join(f"{S.match_key(c)} AS {c}" for c in R.KEY_COLUMNS) + " FROM order_rows"
+
+CANONICALIZE_VALUES_SQL = (
+    "SELECT _seq, " + ", ".join(f"{S.vocabulary_lookup(c, c)} AS {c}" for c in R.CATEGORY_COLUMNS) + " FROM order_rows"
+)
+
+_FLAG = f"TRY_CAST({S.vocabulary_lookup('returned', 'returned')} AS BIGINT)"
+PARSE_RETURNED_FLAG_SQL = f"SELECT _seq, {_FLAG} AS returned FROM order_rows"
+FILL_RETURNED_DEFAULT_SQL = f"SELECT _seq, CAST(coalesce({_FLAG}, 0) AS BIGINT) AS returned FROM order_rows"
+
+COERCE_NUMERIC_SQL = "SELECT _seq, " + ", ".join(f"{S.coerce_number(c)} AS {c}" for c in R.NUMERIC_COLUMNS) + " FROM order_rows"
+
+PARSE_MIXED_DATES_SQL = "SELECT _seq, " + ", ".join(f"{S.parse_date(c)} AS {c}" for c in R.DATE_COLUMNS) + " FROM order_rows"
+
+EXTRACT_NUMBERS_SQL = "SELECT _seq, " + ", ".join(f"{S.extract_number(c)} AS {c}" for c in R.NUMERIC_COLUMNS) + " FROM order_rows"
+
+
+def _valid(c: str) -> str:
+    lo, hi = R.NUMERIC_RANGES[c]
+    return S.within(S.extract_number(c), lo, hi)
+
+
+def _rounded(c: str) -> str:
+    r = S.round_even(_valid(c), R.ROUNDING[c])
+    return f"CAST({r} AS BIGINT)" if c in R.INTEGER_COLUMNS else r
+
+
+NULL_OUT_OF_RANGE_SQL = "SELECT _seq, " + ", ".join(f"{_valid(c)} AS {c}" for c in R.NUMERIC_COLUMNS) + " FROM order_rows"
+
+ROUND_AND_CAST_SQL = (
+    "SELECT _seq, " + ", ".join(f"{_rounded(c)} AS {c}" for c in R.NUMERIC_COLUMNS) + f", {_FLAG} AS returned FROM order_rows"
+)
+
+ORDER_AMOUNTS_SQL = f"""
+WITH r AS (SELECT _seq, {_rounded("quantity")} AS quantity, {_rounded("unit_price")} AS unit_price,
+                  {_rounded("discount_pct")} AS discount_pct FROM order_rows),
+g AS (SELECT _seq, discount_pct, {S.round_even("quantity * unit_price", 2)} AS gross_amount FROM r),
+d AS (SELECT _seq, gross_amount, {S.round_even("gross_amount * discount_pct / 100.0", 2)} AS discount_amount FROM g)
+SELECT _seq, gross_amount, discount_amount, {S.round_even("gross_amount - discount_amount", 2)} AS net_amount FROM d
+"""
+
+
+def age_band_sql(x: str) -> str:
+    bounds = [lo for lo, _ in R.AGE_BANDS] + [R.AGE_BANDS_END]
+    cases = " ".join(f"WHEN {x} >= {lo} AND {x} < {hi} THEN '{label}'" for (lo, label), hi in zip(R.AGE_BANDS, bounds[1:]))
+    return f"(CASE {cases} END)"
+
+
+AGE_BANDS_SQL = f"""
+WITH r AS (SELECT _seq, {_rounded("age")} AS age FROM order_rows)
+SELECT _seq, age, {age_band_sql("age")} AS age_group FROM r
+"""
+
+ORDER_MONTH_KEY_SQL = f"SELECT _seq, strftime({S.parse_date('order_date')}, '%Y-%m') AS order_month FROM order_rows"
