@@ -123,3 +123,35 @@ def vocabulary_lookup(x: str, vocabulary: str, alias_view: str = "value_aliases"
         f"(SELECT min(va.canonical) FROM {alias_view} va "
         f"WHERE va.vocabulary = {quote(vocabulary)} AND va.alias = {match_key(x)})"
     )
+
+
+def mode_of(source: str, key: str | None, col: str, out: str = "v") -> str:
+    """Most frequent non-null ``col`` per ``key`` (or table-wide), smallest on ties."""
+    k = f"{key}, " if key else ""
+    part = f"PARTITION BY {key}" if key else ""
+    where = f"WHERE {col} IS NOT NULL" + (f" AND {key} IS NOT NULL" if key else "")
+    return (
+        f"SELECT {k}{col} AS {out}, _n AS {out}_rows FROM (SELECT {k}{col}, count(*) AS _n, "
+        f"row_number() OVER ({part} ORDER BY count(*) DESC, {col}) AS _rn FROM {source} {where} GROUP BY {k}{col}) WHERE _rn = 1"
+    )
+
+
+def quantile_of(source: str, key: str | None, col: str, q: float, out: str = "v") -> str:
+    """Exact linearly interpolated quantile: (ceil - pos) * lo + (pos - floor) * hi at pos = q (n - 1)."""
+    k = f"{key}, " if key else ""
+    part = f"PARTITION BY {key}" if key else ""
+    where = f"WHERE {col} IS NOT NULL" + (f" AND {key} IS NOT NULL" if key else "")
+    ranked = (
+        f"SELECT {k}{col}, row_number() OVER ({part} ORDER BY {col}) - 1 AS _r, "
+        f"CAST({float(q)!r} AS DOUBLE) * (count(*) OVER ({part}) - 1) AS _pos FROM {source} {where}"
+    )
+    picked = (
+        f"SELECT {k}max(_pos) AS _pos, max(CASE WHEN _r = floor(_pos) THEN {col} END)::DOUBLE AS _lo, "
+        f"max(CASE WHEN _r = ceil(_pos) THEN {col} END)::DOUBLE AS _hi FROM ({ranked})" + (f" GROUP BY {key}" if key else "")
+    )
+    value = "CASE WHEN ceil(_pos) = floor(_pos) THEN _lo ELSE (ceil(_pos) - _pos) * _lo + (_pos - floor(_pos)) * _hi END"
+    return f"SELECT {k}{value} AS {out} FROM ({picked})"
+
+
+def median_of(source: str, key: str | None, col: str, out: str = "v") -> str:
+    return quantile_of(source, key, col, 0.5, out)

@@ -18,7 +18,7 @@ from bazaar.operators.canonical import canonicalize
 from bazaar.operators.dedup import dedup_by_key, duplicate_counts
 from bazaar.operators.impute import fill_by_table
 from bazaar.operators.joins import small_side
-from bazaar.plans.cleaning import clean_orders_table, order_amounts
+from bazaar.plans.cleaning import clean_ctes_sql, clean_orders_table, order_amounts
 from bazaar.session import materialize, spread
 from bazaar.sources import sinks
 from bazaar.sources.tables import city_states, order_rows, value_aliases
@@ -165,3 +165,8 @@ def write_clean_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     sinks.write_small_csv(audit(raw, clean), paths["cleaning_audit"])
     sinks.write_table(incomplete_order_rows(spark, data_dir), paths["incomplete_order_rows"])
     return paths
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+CLEAN_ORDERS_SQL = "WITH " + clean_ctes_sql() + "\nSELECT * FROM clean"
+

@@ -278,3 +278,97 @@ def finish_clean(filled: DataFrame) -> DataFrame:
 def clean_orders_table(raw: DataFrame, aliases: DataFrame, city_states: DataFrame, *, checkpoint: bool = True) -> DataFrame:
     """The whole cleaning job as one DataFrame: one row per surviving order."""
     return finish_clean(impute_cascade(standardized_lines(raw, aliases), city_states, checkpoint=checkpoint))
+
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+
+def standardized_select_sql() -> str:
+    from bazaar.functions import sql as S
+
+    cols = ["_seq", f"{S.null_if_missing('order_id')} AS order_id", f"{S.null_if_missing('customer_id')} AS customer_id"]
+    cols += [f"{S.normalize(c)} AS {c}" for c in R.NAME_COLUMNS]
+    cols += [f"{S.vocabulary_lookup(c, c)} AS {c}" for c in R.CATEGORY_COLUMNS]
+    cols.append(f"TRY_CAST({S.vocabulary_lookup(R.FLAG_COLUMN, R.FLAG_COLUMN)} AS BIGINT) AS {R.FLAG_COLUMN}")
+    cols += [f"{S.parse_date(c)} AS {c}" for c in R.DATE_COLUMNS]
+    cols += [f"{S.within(S.extract_number(c), lo, hi)} AS {c}" for c, (lo, hi) in R.NUMERIC_RANGES.items()]
+    return ", ".join(cols)
+
+
+def standardized_ctes_sql() -> str:
+    """CTEs ``kept`` (first line per raw order id), ``std`` and ``cs`` (city to state)."""
+    from bazaar.functions import sql as S
+
+    return f"""
+kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {S.null_if_missing("order_id")} ORDER BY _seq) AS _rn
+         FROM order_rows) WHERE _rn = 1),
+std AS (SELECT {standardized_select_sql()} FROM kept),
+cs AS (SELECT city, min(state) AS state FROM city_states GROUP BY city)"""
+
+
+def cascade_ctes_sql() -> str:
+    """CTEs through ``filled``: every fill of the cascade, one row per line."""
+    from bazaar.functions import sql as S
+
+    c_modes = {c: f"cm_{c}" for c in CUSTOMER_MODE_COLUMNS}
+    parts = [standardized_ctes_sql()]
+    parts.append("l0 AS (SELECT std.* REPLACE (coalesce(std.state, cs.state) AS state) FROM std LEFT JOIN cs ON std.city = cs.city)")
+    for c, name in c_modes.items():
+        parts.append(f"{name} AS ({S.mode_of('l0', 'customer_id', c)})")
+    parts.append(f"cmed_age AS ({S.median_of('l0', 'customer_id', 'age')})")
+    parts.append(f"pm_cat AS ({S.mode_of('l0', 'product_name', 'product_category')})")
+    parts.append(f"pmed_price AS ({S.median_of('l0', 'product_name', 'unit_price')})")
+    fills = ", ".join(f"coalesce(l0.{c}, {n}.v) AS {c}" for c, n in c_modes.items())
+    joins = " ".join(f"LEFT JOIN {n} ON l0.customer_id = {n}.customer_id" for n in c_modes.values())
+    parts.append(
+        f"""l1a AS (SELECT l0._seq, l0.order_id, l0.customer_id, l0.signup_date, l0.order_date, l0.product_name, {fills},
+        coalesce(l0.product_category, pm_cat.v) AS product_category, coalesce(l0.age, cmed_age.v) AS age,
+        coalesce(l0.unit_price, pmed_price.v) AS unit_price, l0.quantity, l0.discount_pct, l0.rating
+        FROM l0 {joins} LEFT JOIN cmed_age ON l0.customer_id = cmed_age.customer_id
+        LEFT JOIN pm_cat ON l0.product_name = pm_cat.product_name LEFT JOIN pmed_price ON l0.product_name = pmed_price.product_name)"""
+    )
+    parts.append("l1 AS (SELECT l1a.* REPLACE (coalesce(l1a.state, cs.state) AS state) FROM l1a LEFT JOIN cs ON l1a.city = cs.city)")
+    parts.append(f"sm_city AS ({S.mode_of('l1', 'state', 'city')})")
+    parts.append(f"kmed_q AS ({S.median_of('l1', 'product_category', 'quantity')})")
+    parts.append(f"kmed_r AS ({S.median_of('l1', 'product_category', 'rating')})")
+    parts.append(f"hmed_d AS ({S.median_of('l1', 'channel', 'discount_pct')})")
+    parts.append(
+        """l2 AS (SELECT l1.* REPLACE (coalesce(l1.city, sm_city.v) AS city, coalesce(l1.quantity, kmed_q.v) AS quantity,
+        coalesce(l1.rating, kmed_r.v) AS rating, coalesce(l1.discount_pct, hmed_d.v) AS discount_pct)
+        FROM l1 LEFT JOIN sm_city ON l1.state = sm_city.state LEFT JOIN kmed_q ON l1.product_category = kmed_q.product_category
+        LEFT JOIN kmed_r ON l1.product_category = kmed_r.product_category LEFT JOIN hmed_d ON l1.channel = hmed_d.channel)"""
+    )
+    table_modes = ("city", "payment_method", "channel", "customer_tier", "gender")
+    table_medians = ("age", "quantity", "unit_price", "discount_pct", "rating")
+    for c in table_modes:
+        parts.append(f"tm_{c} AS ({S.mode_of('l2', None, c)})")
+    for c in table_medians:
+        parts.append(f"tmed_{c} AS ({S.median_of('l2', None, c)})")
+    repl = ", ".join(
+        [f"coalesce(l2.{c}, (SELECT v FROM tm_{c})) AS {c}" for c in table_modes]
+        + [f"coalesce(l2.{c}, (SELECT v FROM tmed_{c})) AS {c}" for c in table_medians]
+        + ["CAST(coalesce(l2.returned, 0) AS BIGINT) AS returned"]
+    )
+    parts.append(f"l3 AS (SELECT l2.* REPLACE ({repl}) FROM l2)")
+    parts.append("filled AS (SELECT l3.* REPLACE (coalesce(l3.state, cs.state) AS state) FROM l3 LEFT JOIN cs ON l3.city = cs.city)")
+    return ",\n".join(parts)
+
+
+def clean_ctes_sql() -> str:
+    """CTEs through ``clean``: the 24-column clean table."""
+    from bazaar.functions import sql as S
+    from bazaar.plans.raw_lines import age_band_sql
+
+    required = " AND ".join(f"{c} IS NOT NULL" for c in R.REQUIRED_COLUMNS)
+    return (
+        cascade_ctes_sql()
+        + f""",
+rounded AS (SELECT filled.* REPLACE (CAST({S.round_even('age', 0)} AS BIGINT) AS age, CAST({S.round_even('quantity', 0)} AS BIGINT) AS quantity,
+    {S.round_even('unit_price', 2)} AS unit_price, {S.round_even('discount_pct', 2)} AS discount_pct, {S.round_even('rating', 1)} AS rating)
+    FROM filled WHERE {required}),
+gross AS (SELECT *, {S.round_even('quantity * unit_price', 2)} AS gross_amount FROM rounded),
+disc AS (SELECT *, {S.round_even('gross_amount * discount_pct / 100.0', 2)} AS discount_amount FROM gross),
+clean AS (SELECT {", ".join(c for c in R.CLEAN_COLUMNS if c not in ("net_amount", "age_group", "order_month"))},
+    {S.round_even('gross_amount - discount_amount', 2)} AS net_amount, {age_band_sql('age')} AS age_group,
+    strftime(order_date, '%Y-%m') AS order_month FROM disc)"""
+    )

@@ -15,9 +15,10 @@ from bazaar.functions.text import null_if_missing
 from bazaar.operators.dedup import dedup_by_key
 from bazaar.operators.impute import fill_by_group, fill_by_table, group_statistics
 from bazaar.operators.joins import keyed_stats_join
+from bazaar.functions import sql as S
 from bazaar.plans.cleaning import CUSTOMER_MODE_COLUMNS, CityStates, drop_missing_required as keep_complete
 from bazaar.plans.cleaning import impute_cascade as cascade
-from bazaar.plans.cleaning import standardized_lines
+from bazaar.plans.cleaning import cascade_ctes_sql, standardized_ctes_sql, standardized_lines
 from bazaar.session import spread
 from bazaar.sources.tables import city_states, order_rows, value_aliases
 
@@ -111,3 +112,60 @@ def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_mixed_date("signup_date").alias("signup_date"),
     )
     return keep_complete(lines)
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+IMPUTE_CASCADE_SQL = (
+    "WITH "
+    + cascade_ctes_sql()
+    + """
+SELECT _seq, customer_name, gender, age, city, state, customer_tier, product_category, quantity, unit_price,
+       discount_pct, payment_method, channel, rating, returned FROM filled"""
+)
+
+FILL_STATE_FROM_CITY_SQL = "WITH " + standardized_ctes_sql() + """
+SELECT std._seq, std.city, coalesce(std.state, cs.state) AS state FROM std LEFT JOIN cs ON std.city = cs.city"""
+
+
+def _fill_group_mode_sql() -> str:
+
+    ctes = [f"m_{c} AS ({S.mode_of('std', 'customer_id', c)})" for c in CUSTOMER_MODE_COLUMNS]
+    ctes.append(f"m_cat AS ({S.mode_of('std', 'product_name', 'product_category')})")
+    cols = ", ".join(f"coalesce(std.{c}, m_{c}.v) AS {c}" for c in CUSTOMER_MODE_COLUMNS)
+    joins = " ".join(f"LEFT JOIN m_{c} ON std.customer_id = m_{c}.customer_id" for c in CUSTOMER_MODE_COLUMNS)
+    return (
+        "WITH " + standardized_ctes_sql() + ",\n" + ",\n".join(ctes)
+        + f"\nSELECT std._seq, {cols}, coalesce(std.product_category, m_cat.v) AS product_category FROM std {joins} "
+        + "LEFT JOIN m_cat ON std.product_name = m_cat.product_name"
+    )
+
+
+FILL_GROUP_MODE_SQL = _fill_group_mode_sql()
+
+
+def _fill_group_median_sql() -> str:
+
+    groups = {"age": "customer_id", "quantity": "product_category", "unit_price": "product_name", "discount_pct": "channel", "rating": "product_category"}
+    ctes = [f"g_{c} AS ({S.median_of('std', k, c)})" for c, k in groups.items()]
+    cols = ", ".join(f"coalesce(std.{c}, g_{c}.v) AS {c}" for c in groups)
+    joins = " ".join(f"LEFT JOIN g_{c} ON std.{k} = g_{c}.{k}" for c, k in groups.items())
+    return "WITH " + standardized_ctes_sql() + ",\n" + ",\n".join(ctes) + f"\nSELECT std._seq, {cols} FROM std {joins}"
+
+
+FILL_GROUP_MEDIAN_SQL = _fill_group_median_sql()
+
+
+def _fill_table_sql(columns, kind: str) -> str:
+
+    build = S.mode_of if kind == "mode" else S.median_of
+    ctes = [f"t_{c} AS ({build('std', None, c)})" for c in columns]
+    cols = ", ".join(f"coalesce(std.{c}, (SELECT v FROM t_{c})) AS {c}" for c in columns)
+    return "WITH " + standardized_ctes_sql() + ",\n" + ",\n".join(ctes) + f"\nSELECT std._seq, {cols} FROM std"
+
+
+FILL_GLOBAL_MODE_SQL = _fill_table_sql(("city", "payment_method", "channel", "customer_tier", "gender"), "mode")
+FILL_GLOBAL_MEDIAN_SQL = _fill_table_sql(("age", "quantity", "unit_price", "discount_pct", "rating"), "median")
+
+DROP_MISSING_REQUIRED_SQL = "WITH " + standardized_ctes_sql() + """
+SELECT _seq, order_id, customer_id, order_date, signup_date FROM std
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL AND signup_date IS NOT NULL"""
