@@ -18,7 +18,9 @@ from bazaar.operators.canonical import canonicalize
 from bazaar.operators.dedup import dedup_by_key, duplicate_counts
 from bazaar.operators.impute import fill_by_table
 from bazaar.operators.joins import small_side
+from bazaar.functions import sql as S
 from bazaar.plans.cleaning import clean_ctes_sql, clean_orders_table, order_amounts
+from bazaar.plans.raw_lines import KEPT_LINES_SQL
 from bazaar.session import materialize, spread
 from bazaar.sources import sinks
 from bazaar.sources.tables import city_states, order_rows, value_aliases
@@ -170,3 +172,74 @@ def write_clean_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
 CLEAN_ORDERS_SQL = "WITH " + clean_ctes_sql() + "\nSELECT * FROM clean"
 
+
+DATA_QUALITY_SUMMARY_SQL = (
+    "WITH "
+    + clean_ctes_sql()
+    + ",\nbefore AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {S.is_missing(c)}) AS BIGINT) AS missing_before FROM order_rows"
+        for c in R.RAW_COLUMNS
+    )
+    + "),\nafter AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing_after FROM clean" for c in R.CLEAN_COLUMNS)
+    + ")\nSELECT after.column_name, before.missing_before, after.missing_after FROM after LEFT JOIN before USING (column_name)"
+)
+
+CLEANING_AUDIT_SQL = (
+    "WITH "
+    + clean_ctes_sql()
+    + ",\ng AS (SELECT "
+    + ", ".join(f"{S.null_if_missing(c)} AS {c}" for c in R.RAW_COLUMNS)
+    + ", count(*) AS n FROM order_rows GROUP BY ALL),\n"
+    + "dups AS (SELECT sum(n) AS raw_rows, sum(n) - count(*) AS exact_duplicates, "
+    + "count(*) - (count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END)) AS key_duplicates, "
+    + "count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS kept FROM g),\n"
+    + "c AS (SELECT count(*) AS clean_rows, sum("
+    + " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in R.CLEAN_COLUMNS)
+    + ") AS remaining_nulls, count(DISTINCT customer_id) AS distinct_customers, min(order_date) AS first_order_date, "
+    + "max(order_date) AS last_order_date FROM clean)\n"
+    + "SELECT CAST(raw_rows AS BIGINT) AS raw_rows, CAST(exact_duplicates AS BIGINT) AS exact_duplicates, "
+    + "CAST(key_duplicates AS BIGINT) AS key_duplicates, CAST(kept - clean_rows AS BIGINT) AS dropped_required, "
+    + "CAST(clean_rows AS BIGINT) AS clean_rows, CAST(coalesce(remaining_nulls, 0) AS BIGINT) AS remaining_nulls, "
+    + "CAST(distinct_customers AS BIGINT) AS distinct_customers, first_order_date, last_order_date FROM dups, c"
+)
+
+INCOMPLETE_ORDER_ROWS_SQL = (
+    "WITH kept AS ("
+    + KEPT_LINES_SQL
+    + f"""), f AS (SELECT _seq, {S.null_if_missing('order_id')} AS order_id, {S.null_if_missing('customer_id')} AS customer_id,
+    {S.parse_date('order_date')} IS NULL AS bad_order_date, {S.parse_date('signup_date')} IS NULL AS bad_signup_date FROM kept)
+SELECT _seq, order_id, customer_id, order_id IS NULL AS no_order_id, customer_id IS NULL AS no_customer_id,
+       bad_order_date, bad_signup_date FROM f
+WHERE order_id IS NULL OR customer_id IS NULL OR bad_order_date OR bad_signup_date"""
+)
+
+CITY_STATE_MISMATCHES_SQL = (
+    "WITH "
+    + clean_ctes_sql()
+    + """
+SELECT clean.order_id, clean.customer_id, clean.city, clean.state, cs.state AS expected_state
+FROM clean JOIN cs ON clean.city = cs.city WHERE clean.state IS NOT NULL AND clean.state <> cs.state"""
+)
+
+
+def _raw_category_revenue_sql() -> str:
+    valid = {c: S.within(S.extract_number(c), *R.NUMERIC_RANGES[c]) for c in ("quantity", "unit_price", "discount_pct")}
+    meds = ",\n".join(f"t_{c} AS ({S.median_of('v', None, c)})" for c in valid)
+    filled = ", ".join(f"coalesce(v.{c}, (SELECT v FROM t_{c})) AS {c}" for c in valid)
+    return f"""WITH kept AS ({KEPT_LINES_SQL}),
+v AS (SELECT {S.vocabulary_lookup('product_category', 'product_category')} AS product_category,
+      {", ".join(f"{e} AS {c}" for c, e in valid.items())} FROM kept),
+{meds},
+f AS (SELECT product_category, {filled} FROM v),
+r AS (SELECT product_category, CAST({S.round_even('quantity', 0)} AS BIGINT) AS quantity, {S.round_even('unit_price', 2)} AS unit_price,
+      {S.round_even('discount_pct', 2)} AS discount_pct FROM f),
+g AS (SELECT product_category, discount_pct, {S.round_even('quantity * unit_price', 2)} AS gross_amount FROM r),
+d AS (SELECT product_category, gross_amount, {S.round_even('gross_amount * discount_pct / 100.0', 2)} AS discount_amount FROM g),
+n AS (SELECT product_category, {S.round_even('gross_amount - discount_amount', 2)} AS net_amount FROM d WHERE product_category IS NOT NULL),
+s AS (SELECT product_category, CAST(coalesce(sum({S.to_cents('net_amount')}), 0) AS DOUBLE) / 100.0 AS revenue FROM n GROUP BY product_category)
+SELECT product_category, revenue, CAST(row_number() OVER (ORDER BY revenue DESC, product_category) AS BIGINT) AS position FROM s"""
+
+
+RAW_CATEGORY_REVENUE_SQL = _raw_category_revenue_sql()

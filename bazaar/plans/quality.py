@@ -16,7 +16,9 @@ from bazaar.functions.dates import parse_mixed_date
 from bazaar.functions.numbers import extract_number
 from bazaar.functions.text import is_missing, match_key, null_if_missing
 from bazaar.operators.canonical import canonicalize, lookup_key, lookup_table
+from bazaar.functions import sql as S
 from bazaar.operators.dedup import dedup_by_key
+from bazaar.plans.raw_lines import KEPT_LINES_SQL
 from bazaar.session import spread
 from bazaar.sources.tables import order_rows, value_aliases
 
@@ -111,3 +113,56 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lags(spread(order_rows(spark, data_dir)))
+
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+
+def _reason_sql(c: str) -> str:
+    r = f"WHEN {S.is_missing(c)} THEN 'missing'"
+    if c in R.KEY_COLUMNS:
+        r += f" WHEN {S.vocabulary_lookup(c, c)} IS NULL THEN 'unmapped'"
+    elif c in R.DATE_COLUMNS:
+        r += f" WHEN {S.parse_date(c)} IS NULL THEN 'unparsed'"
+    elif c in R.NUMERIC_RANGES:
+        lo, hi = R.NUMERIC_RANGES[c]
+        x = S.extract_number(c)
+        r += f" WHEN {x} IS NULL THEN 'unparsed' WHEN NOT ({x} BETWEEN {lo!r} AND {hi!r}) THEN 'out_of_range'"
+    return f"(CASE {r} END)"
+
+
+REJECTED_VALUE_COUNTS_SQL = (
+    f"WITH kept AS ({KEPT_LINES_SQL}), reasons AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {_reason_sql(c)} AS reason FROM kept"
+        for c in R.RAW_COLUMNS
+        if c not in ("order_id", "customer_id")
+    )
+    + ")\nSELECT column_name, reason, CAST(count(*) AS BIGINT) AS rows FROM reasons WHERE reason IS NOT NULL GROUP BY column_name, reason"
+)
+
+UNMAPPED_VALUES_SQL = (
+    "WITH stacked AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM order_rows WHERE NOT {S.is_missing(c)}" for c in R.KEY_COLUMNS)
+    + f"), keyed AS (SELECT column_name, value, {S.match_key('value')} AS match_key FROM stacked)\n"
+    + "SELECT column_name, match_key, CAST(count(*) AS BIGINT) AS rows, min(value) AS example FROM keyed k\n"
+    + "WHERE NOT EXISTS (SELECT 1 FROM value_aliases va WHERE va.vocabulary = k.column_name AND va.alias = k.match_key)\n"
+    + "GROUP BY column_name, match_key"
+)
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = (
+    f"WITH kept AS ({KEPT_LINES_SQL}), c AS (SELECT {S.null_if_missing('customer_id')} AS customer_id, "
+    + ", ".join(f"{S.vocabulary_lookup(c, c)} AS {c}" for c in CONFLICT_COLUMNS)
+    + " FROM kept), n AS (SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, "
+    + ", ".join(f"CAST(count(DISTINCT {c}) AS BIGINT) AS {n}" for c, n in CONFLICT_COLUMNS.items())
+    + " FROM c WHERE customer_id IS NOT NULL GROUP BY customer_id)\nSELECT * FROM n WHERE "
+    + " OR ".join(f"{n} >= 2" for n in CONFLICT_COLUMNS.values())
+)
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH l AS (SELECT batch_id, epoch_us(ingested_at) - epoch_us({S.parse_date('order_date')}) AS lag FROM order_rows)
+SELECT batch_id, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE lag IS NULL) AS BIGINT) AS unparsed_dates,
+       CAST(count(*) FILTER (WHERE lag > {7 * DAY_MICROS}) AS BIGINT) AS late_lines, CAST(count(*) FILTER (WHERE lag > {30 * DAY_MICROS}) AS BIGINT) AS very_late_lines,
+       CAST(floor(max(lag) / {float(DAY_MICROS)!r}) AS BIGINT) AS max_lag_days
+FROM l GROUP BY batch_id
+"""

@@ -156,9 +156,9 @@ _RAW = ", ".join(R.RAW_COLUMNS)
 _BOOK = "_seq, " + _RAW + ", source_file, batch_id, ingested_at"
 
 NULL_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_values, "
-    f"CAST(count_if({c} IN {S.TOKENS}) AS BIGINT) AS token_values, "
-    f"CAST(count_if({S.is_missing(c)}) AS BIGINT) AS missing FROM order_rows"
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_values, "
+    f"CAST(count(*) FILTER (WHERE {c} IN {S.TOKENS}) AS BIGINT) AS token_values, "
+    f"CAST(count(*) FILTER (WHERE {S.is_missing(c)}) AS BIGINT) AS missing FROM order_rows"
     for c in R.RAW_COLUMNS
 )
 
