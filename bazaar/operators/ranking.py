@@ -1,11 +1,13 @@
 """Row positions in a total order without funnelling rows into one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
-partition. ``with_position`` instead range-partitions on the sort keys,
-sorts each partition, numbers rows inside it (the lower 33 bits of
-``monotonically_increasing_id`` are the row's index in its partition) and
-adds the number of rows in all earlier partitions. Only one count per
-partition travels, and it is broadcast back.
+partition. ``with_position`` instead cuts the leading sort key into
+buckets at approximate quantiles (a few numbers, computed once and used as
+literals, so every pass assigns the same bucket), numbers rows inside each
+bucket with a window partitioned by bucket, and adds the number of rows in
+all earlier buckets. Only one count per bucket travels, and it is
+broadcast back. A bucket holds all rows with the same leading key, so the
+bucket order agrees with the full sort order.
 """
 
 from __future__ import annotations
@@ -15,26 +17,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+QUANTILE_ACCURACY = 10_000
 
 
-def with_position(df: DataFrame, order: Sequence[Column], partitions: int | None = None, name: str = "position") -> DataFrame:
+def _as_number(c: Column, dtype: str) -> Column:
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(F.to_timestamp(c)) if dtype == "timestamp_ntz" else F.unix_micros(c)
+    if dtype == "date":
+        return F.unix_date(c)
+    return c.cast("double")
+
+
+def with_position(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    *,
+    descending: bool = False,
+    buckets: int | None = None,
+    name: str = "position",
+) -> DataFrame:
     """``df`` plus a 1-based bigint ``name`` column following ``order``.
 
-    ``order`` must be a total order (end it with a unique key) for the
-    positions to be repeatable.
+    ``key`` is the leading (numeric, date or timestamp) sort column and
+    ``descending`` its direction; ``order`` is the full sort order, ending
+    with a unique column so positions are repeatable. Null keys sort first
+    ascending and last descending, as Spark sorts them.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_row_id"), 33))
-        .withColumn("_local", F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS)))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint").alias(name))
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = _as_number(F.col(key), df.schema[key].dataType.simpleString())
+    probs = [i / n for i in range(1, n)]
+    row = df.select(F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("b")).first()
+    bounds = sorted(set(row["b"] or []))
+    lits = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    if descending:
+        bucket = F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(F.size(F.filter(lits, lambda b: b > value.cast("double"))))
+    else:
+        bucket = F.when(value.isNull(), F.lit(-1)).otherwise(F.size(F.filter(lits, lambda b: b < value.cast("double"))))
+    tagged = df.withColumn("_bucket", bucket.cast("int"))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = tagged.withColumn("_local", local)
+    out = numbered.join(F.broadcast(offsets), "_bucket")
+    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import retail as R
+from bazaar.functions import sql as S
 from bazaar.functions.numbers import cents_to_amount, round_even, to_cents
 from bazaar.operators import metrics as M
 from bazaar.operators.impute import Histogram, stacked_value_counts
@@ -153,7 +154,7 @@ def outliers(df: DataFrame, value: str = "net_amount", key: str = "order_id") ->
     """Rows strictly above the upper fence, with their rank (largest first)."""
     upper = fence(df, value).select("upper_fence")
     above = df.crossJoin(F.broadcast(upper)).where(F.col(value) > F.col("upper_fence")).drop("upper_fence")
-    return with_position(above, [F.col(value).desc(), F.col(key).asc()])
+    return with_position(above, value, [F.col(value).desc(), F.col(key).asc()], descending=True)
 
 
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,4 +336,177 @@ def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clean rows with their position by order date, then order id."""
-    return with_position(tidy_orders(spark, data_dir), [F.col("order_date").asc(), F.col("order_id").asc()])
+    return with_position(tidy_orders(spark, data_dir), "order_date", [F.col("order_date").asc(), F.col("order_id").asc()])
+
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+_CENTS = "CAST(round_even(({x})::DOUBLE * 100.0, 0) AS HUGEINT)"
+
+
+def _cents_sql(x: str) -> str:
+    return _CENTS.format(x=x)
+
+
+def _describe_sql() -> str:
+    rows = []
+    for c in R.ANALYSIS_NUMERIC_COLUMNS:
+        x = _cents_sql(c)
+        q = {name: S.quantile_of("tidy_orders", None, c, v) for name, v in QUARTILES.items()}
+        rows.append(
+            f"""SELECT '{c}' AS column_name, CAST(n AS BIGINT) AS n,
+  {S.round_even('(CAST(s1 AS DOUBLE) / 100.0) / n', 2)} AS mean,
+  {S.round_even('sqrt(CASE WHEN n >= 2 THEN CAST(n * s2 - s1 * s1 AS DOUBLE) / (CAST(n AS DOUBLE) * CAST(n - 1 AS DOUBLE)) / 10000.0 END)', 2)} AS std,
+  {S.round_even('mn', 2)} AS min, {S.round_even(f'({q["p25"]})', 2)} AS p25, {S.round_even(f'({q["p50"]})', 2)} AS p50,
+  {S.round_even(f'({q["p75"]})', 2)} AS p75, {S.round_even('mx', 2)} AS max
+FROM (SELECT count({c}) AS n, sum({x}) AS s1, sum({x} * {x}) AS s2, min({c}) AS mn, max({c}) AS mx FROM tidy_orders)"""
+        )
+    return "\nUNION ALL\n".join(rows)
+
+
+DESCRIBE_NUMERIC_SQL = _describe_sql()
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    x, y = f"(CASE WHEN {both} THEN {_cents_sql(a)} END)", f"(CASE WHEN {both} THEN {_cents_sql(b)} END)"
+    sums = f"count({x}) AS n, sum({x}) AS sx, sum({y}) AS sy, sum({x} * {x}) AS sxx, sum({y} * {y}) AS syy, sum({x} * {y}) AS sxy"
+    r = (
+        "CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx) / sqrt(vy) END"
+    )
+    return (
+        f"SELECT {S.round_even(f'least(greatest({r}, -1.0::DOUBLE), 1.0::DOUBLE)', 2)} AS r FROM ("
+        f"SELECT n, CAST(n * sxy - sx * sy AS DOUBLE) AS cov, CAST(n * sxx - sx * sx AS DOUBLE) AS vx, "
+        f"CAST(n * syy - sy * sy AS DOUBLE) AS vy FROM (SELECT {sums} FROM tidy_orders))"
+    )
+
+
+def _correlation_sql() -> str:
+    cols = R.ANALYSIS_NUMERIC_COLUMNS
+    parts = []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            parts.append(f"SELECT '{a}' AS column_a, '{b}' AS column_b, r FROM ({_pair_sql(a, b)})")
+            if a != b:
+                parts.append(f"SELECT '{b}' AS column_a, '{a}' AS column_b, r FROM ({_pair_sql(a, b)})")
+    return "\nUNION ALL\n".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+DISCOUNT_REVENUE_CORRELATION_SQL = _pair_sql("discount_pct", "net_amount")
+
+_FENCE_SQL = (
+    f"SELECT q1, q3, q3 - q1 AS iqr, q3 + 1.5::DOUBLE * (q3 - q1) AS upper_fence FROM "
+    f"({S.quantile_of('tidy_orders', None, 'net_amount', 0.25, 'q1')}), ({S.quantile_of('tidy_orders', None, 'net_amount', 0.75, 'q3')})"
+)
+IQR_FENCE_SQL = _FENCE_SQL
+
+ORDER_VALUE_OUTLIERS_SQL = f"""
+WITH f AS ({_FENCE_SQL})
+SELECT t.*, CAST(row_number() OVER (ORDER BY t.net_amount DESC, t.order_id) AS BIGINT) AS position
+FROM tidy_orders t, f WHERE t.net_amount > f.upper_fence
+"""
+
+OUTLIER_SHARE_SQL = f"""
+WITH f AS ({_FENCE_SQL}), c AS (SELECT CAST(count(*) FILTER (WHERE t.net_amount > f.upper_fence) AS BIGINT) AS outlier_count,
+  CAST(count(*) AS BIGINT) AS total_rows FROM tidy_orders t, f)
+SELECT outlier_count, total_rows, {S.round_even('CASE WHEN total_rows > 0 THEN CAST(outlier_count AS DOUBLE) * 100.0 / total_rows END', 2)} AS outlier_pct FROM c
+"""
+
+_TOTAL = f"CAST(coalesce(sum({S.to_cents('net_amount')}), 0) AS DOUBLE) / 100.0"
+
+ORDER_KPIS_SQL = f"""
+WITH k AS (SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
+  {_TOTAL} AS total_revenue, count(net_amount) AS n FROM tidy_orders),
+m AS ({S.median_of('tidy_orders', None, 'net_amount', 'med')})
+SELECT row_count, customer_count, total_revenue, {S.round_even('CASE WHEN n > 0 THEN total_revenue / n END', 2)} AS average_order_value,
+  {S.round_even('med', 2)} AS median_order_value FROM k, m
+"""
+
+
+def _ranked_sql(label: str, value_expr: str, value: str, by_label: bool = False) -> str:
+    order = label if by_label else f"{value} DESC, {label}"
+    return (
+        f"SELECT {label}, {value}, CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS position FROM "
+        f"(SELECT {label}, {value_expr} AS {value} FROM tidy_orders WHERE {label} IS NOT NULL GROUP BY {label})"
+    )
+
+
+REVENUE_BY_MONTH_SQL = _ranked_sql("order_month", _TOTAL, "revenue", by_label=True)
+REVENUE_BY_CATEGORY_SQL = _ranked_sql("product_category", _TOTAL, "revenue")
+REVENUE_BY_CITY_SQL = _ranked_sql("city", _TOTAL, "revenue")
+PAYMENT_COUNTS_SQL = _ranked_sql("payment_method", "CAST(count(*) AS BIGINT)", "orders")
+PAYMENT_SHARES_SQL = _ranked_sql(
+    "payment_method", S.round_even("count(*) * 100.0 / sum(count(*)) OVER ()", 2), "share_pct"
+)
+_RATE = S.round_even("(CAST(sum(returned) AS DOUBLE) / count(returned)) * 100.0", 2)
+RETURN_RATE_BY_CHANNEL_SQL = _ranked_sql("channel", _RATE, "return_rate_pct")
+_AOV = S.round_even(f"({_TOTAL}) / count(net_amount)", 2)
+AVG_ORDER_VALUE_BY_TIER_SQL = _ranked_sql("customer_tier", _AOV, "avg_order_value")
+_RATING = S.round_even(f"(CAST(sum(CAST(round_even(rating * 10.0, 0) AS BIGINT)) AS DOUBLE) / 10.0) / count(rating)", 2)
+AVG_RATING_BY_CATEGORY_SQL = _ranked_sql("product_category", _RATING, "avg_rating")
+
+_BUNDLE_PARTS = (
+    ("monthly_revenue", "order_month", _TOTAL, True),
+    ("category_revenue", "product_category", _TOTAL, False),
+    ("city_revenue", "city", _TOTAL, False),
+    ("payment_mix", "payment_method", S.round_even("count(*) * 100.0 / sum(count(*)) OVER ()", 2), False),
+    ("channel_return_rate", "channel", _RATE, False),
+    ("tier_aov", "customer_tier", _AOV, False),
+    ("category_rating", "product_category", _RATING, False),
+)
+
+GROUPED_METRICS_BUNDLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS series, {label} AS label, value, position FROM ({_ranked_sql(label, expr, 'value', by)})"
+    for name, label, expr, by in _BUNDLE_PARTS
+)
+
+TOP_CATEGORIES_AND_CITIES_SQL = (
+    f"SELECT 'category' AS series, product_category AS label, revenue, position FROM ({REVENUE_BY_CATEGORY_SQL}) WHERE position <= 5"
+    f"\nUNION ALL\nSELECT 'city' AS series, city AS label, revenue, position FROM ({REVENUE_BY_CITY_SQL}) WHERE position <= 5"
+)
+
+METRIC_WINNERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{metric}' AS metric, (SELECT label FROM ({GROUPED_METRICS_BUNDLE_SQL}) b WHERE b.series = '{series}' "
+    f"ORDER BY value DESC, label LIMIT 1) AS winner"
+    for metric, series in WINNER_OF.items()
+)
+
+
+def _column_mode_sql() -> str:
+    parts = []
+    for c in CATEGORICAL_COLUMNS:
+        parts.append(
+            f"SELECT '{c}' AS column_name, (SELECT v FROM ({S.mode_of('tidy_orders', None, c)})) AS mode, "
+            f"CAST(coalesce((SELECT v_rows FROM ({S.mode_of('tidy_orders', None, c)})), 0) AS BIGINT) AS mode_rows"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_MODE_SQL = _column_mode_sql()
+
+SORT_ORDERS_SQL = "SELECT *, CAST(row_number() OVER (ORDER BY order_date, order_id) AS BIGINT) AS position FROM tidy_orders"
+
+
+def _eda_summary_sql() -> str:
+    order = [
+        "top_category_by_revenue", "top_city_by_revenue", "most_used_payment_method", "best_sales_month",
+        "highest_average_order_value_tier", "highest_rated_category", "highest_return_rate_channel",
+    ]
+    win_cols = ", ".join(f"(SELECT winner FROM ({METRIC_WINNERS_SQL}) w WHERE w.metric = '{m}') AS {m}" for m in order)
+
+    def top_map(series: str) -> str:
+        return (
+            f"(SELECT map_from_entries(list(struct_pack(k := label, v := revenue) ORDER BY position)) "
+            f"FROM ({TOP_CATEGORIES_AND_CITIES_SQL}) t WHERE t.series = '{series}')"
+        )
+
+    return (
+        f"SELECT k.row_count, k.customer_count, k.total_revenue, k.average_order_value, k.median_order_value, {win_cols}, "
+        f"(SELECT r FROM ({DISCOUNT_REVENUE_CORRELATION_SQL})) AS discount_to_revenue_correlation, "
+        f"(SELECT outlier_count FROM ({OUTLIER_SHARE_SQL})) AS outlier_orders, "
+        f"{top_map('category')} AS top_categories, {top_map('city')} AS top_cities FROM ({ORDER_KPIS_SQL}) k"
+    )
+
+
+EDA_SUMMARY_SQL = _eda_summary_sql()
