@@ -22,13 +22,23 @@ SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
 def value_bounds(df: DataFrame, value: str) -> DataFrame:
-    """One row: lo, hi, n and sample std s of the non-null values."""
-    return df.agg(
+    """One row: lo, hi, n and sample std s of the non-null values.
+
+    The standard deviation comes from exact sums of cents and squared cents
+    (values have at most two decimals), so it does not depend on row order.
+    """
+    cents = F.rint(F.col(value) * F.lit(100.0)).cast("decimal(38,0)")
+    sums = df.agg(
         F.min(value).cast("double").alias("lo"),
         F.max(value).cast("double").alias("hi"),
         F.count(value).alias("n"),
-        F.stddev_samp(value).alias("s"),
+        F.sum(cents).alias("_s1"),
+        F.sum(cents * cents).alias("_s2"),
     )
+    n = F.col("n")
+    var_num = (n.cast("decimal(38,0)") * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    var = F.when(n >= 2, var_num / (n.cast("double") * (n - 1).cast("double")) / F.lit(10000.0))
+    return sums.select("lo", "hi", "n", F.sqrt(var).alias("s"))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = HISTOGRAM_BINS) -> DataFrame:

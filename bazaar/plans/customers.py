@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions import sql as S
 from bazaar.functions.numbers import cents_to_amount, round_even, to_cents
 from bazaar.operators import metrics as M
 from bazaar.sources.tables import tidy_orders
@@ -86,3 +87,42 @@ def cohort_retention(df: DataFrame) -> DataFrame:
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(tidy_orders(spark, data_dir))
+
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+_MONTHLY_SQL = f"""SELECT order_month, CAST(coalesce(sum({S.to_cents('net_amount')}), 0) AS DOUBLE) / 100.0 AS revenue,
+  CAST(substr(order_month, 1, 4) AS INTEGER) * 12 + CAST(substr(order_month, 6, 2) AS INTEGER) - 1 AS idx
+  FROM tidy_orders WHERE order_month IS NOT NULL GROUP BY order_month"""
+
+REVENUE_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS ({_MONTHLY_SQL})
+SELECT m.order_month, m.revenue, p.revenue AS prev_revenue,
+  CASE WHEN p.revenue IS NOT NULL AND p.revenue <> 0 THEN {S.round_even('100.0 * (m.revenue - p.revenue) / p.revenue', 2)} END AS change_pct
+FROM m LEFT JOIN m p ON m.idx = p.idx + 1
+"""
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH a AS (SELECT customer_id, count(*) AS orders, CAST(coalesce(sum({S.to_cents('net_amount')}), 0) AS DOUBLE) / 100.0 AS total_spend,
+  min(order_date) AS first_order_date, max(order_date) AS last_order_date, count(DISTINCT product_category) AS categories,
+  count(*) FILTER (WHERE returned = 1) AS returned_orders FROM tidy_orders GROUP BY customer_id)
+SELECT customer_id, CAST(orders AS BIGINT) AS orders, total_spend, {S.round_even('total_spend / CAST(orders AS DOUBLE)', 2)} AS avg_order_value,
+  first_order_date, last_order_date, CAST(categories AS BIGINT) AS categories, CAST(returned_orders AS BIGINT) AS returned_orders,
+  {S.round_even('100.0 * CAST(returned_orders AS DOUBLE) / CAST(orders AS DOUBLE)', 2)} AS return_rate_pct
+FROM a
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH f AS (SELECT customer_id, min(order_date) AS first_date FROM tidy_orders GROUP BY customer_id),
+c AS (SELECT t.customer_id, min(t.order_month) AS cohort FROM tidy_orders t JOIN f
+      ON t.customer_id = f.customer_id AND t.order_date = f.first_date GROUP BY t.customer_id),
+a AS (SELECT DISTINCT customer_id, order_month FROM tidy_orders),
+j AS (SELECT c.cohort, CAST((CAST(substr(a.order_month, 1, 4) AS INTEGER) * 12 + CAST(substr(a.order_month, 6, 2) AS INTEGER))
+      - (CAST(substr(c.cohort, 1, 4) AS INTEGER) * 12 + CAST(substr(c.cohort, 6, 2) AS INTEGER)) AS BIGINT) AS months_since
+      FROM a JOIN c ON a.customer_id = c.customer_id),
+k AS (SELECT cohort, months_since, count(*) AS active_customers FROM j GROUP BY cohort, months_since),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT k.cohort, k.months_since, CAST(s.cohort_size AS BIGINT) AS cohort_size, CAST(k.active_customers AS BIGINT) AS active_customers,
+  {S.round_even('100.0 * CAST(k.active_customers AS DOUBLE) / CAST(s.cohort_size AS DOUBLE)', 2)} AS retention_pct
+FROM k JOIN s ON k.cohort = s.cohort
+"""

@@ -112,3 +112,51 @@ def write_ingest_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> di
     sinks.write_table(quarantined_lines(lines), paths["quarantine"])
     sinks.write_small_csv(load_report(lines), paths["load_report"])
     return paths
+
+
+# SQL twins (DuckDB, over views named like the tables) ---------------------
+
+
+def _fields_sql(line: str) -> str:
+    split = f"regexp_extract_all(',' || {line}, '{FIELD}', 1)"
+    unquote = "CASE WHEN regexp_full_match(f, '(?s)\".*\"') THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END"
+    return f"list_transform({split}, lambda f: {unquote})"
+
+
+def _classified_sql() -> str:
+    return f"""
+h AS (SELECT source_file, min({_fields_sql("regexp_replace(line, '^" + BYTE_ORDER_MARK + "', '')")}) AS header
+      FROM order_csv_lines WHERE line_no = 1 GROUP BY source_file),
+d AS (SELECT l.source_file, l.line_no, l.line, h.header, {_fields_sql('l.line')} AS fields
+      FROM order_csv_lines l LEFT JOIN h ON l.source_file = h.source_file WHERE l.line_no > 1),
+cl AS (SELECT *, CASE WHEN line = '' THEN 'empty' WHEN header IS NOT NULL AND len(fields) = len(header) THEN 'parsed'
+       ELSE 'quarantined' END AS status FROM d)"""
+
+
+def _placed(c: str) -> str:
+    pos = f"coalesce(list_position(header, '{c}'), 0)"
+    from bazaar.functions import sql as S
+
+    return S.null_if_missing(f"(CASE WHEN {pos} > 0 THEN fields[{pos}] END)")
+
+
+INGEST_ORDER_CSV_SQL = (
+    "WITH " + _classified_sql() + "\nSELECT source_file, CAST(line_no AS BIGINT) AS line_no, "
+    + ", ".join(f"{_placed(c)} AS {c}" for c in R.RAW_COLUMNS)
+    + " FROM cl WHERE status = 'parsed'"
+)
+
+CSV_FILE_LOAD_REPORT_SQL = (
+    "WITH "
+    + _classified_sql()
+    + """,
+c AS (SELECT source_file, count(*) FILTER (WHERE status = 'empty') AS e, count(*) FILTER (WHERE status = 'parsed') AS p,
+      count(*) FILTER (WHERE status = 'quarantined') AS q FROM cl GROUP BY source_file),
+t AS (SELECT source_file, count(*) AS total_lines FROM order_csv_lines GROUP BY source_file)
+SELECT t.source_file, CAST(t.total_lines AS BIGINT) AS total_lines, CAST(coalesce(c.e, 0) AS BIGINT) AS empty_lines,
+  CAST(coalesce(c.p, 0) AS BIGINT) AS parsed_rows, CAST(coalesce(c.q, 0) AS BIGINT) AS quarantined_lines,
+  coalesce(h.header = ["""
+    + ", ".join(f"'{c}'" for c in R.RAW_COLUMNS)
+    + """], false) AS standard_order
+FROM t LEFT JOIN c ON t.source_file = c.source_file LEFT JOIN h ON t.source_file = h.source_file"""
+)

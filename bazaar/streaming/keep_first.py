@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from bazaar.functions import sql as S
 from bazaar.functions.text import is_missing
 from bazaar.session import scratch_path
 from bazaar.sources.tables import table_path
@@ -96,3 +97,10 @@ def stream_raw_orders_keep_first(spark: SparkSession, data_dir: str) -> DataFram
     run_keep_first(spark, table_path(data_dir, "order_rows"), out, quarantine, f"{base}/checkpoints")
     cols = spark.read.parquet(table_path(data_dir, "order_rows")).columns
     return spark.read.parquet(out).select(*[F.col(c) for c in cols])
+
+
+# SQL twin (DuckDB): the final table the stream converges to.
+STREAM_RAW_ORDERS_KEEP_FIRST_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _seq) AS _rn
+  FROM order_rows WHERE NOT {S.is_missing('order_id')}) WHERE _rn = 1
+"""
