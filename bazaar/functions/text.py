@@ -43,6 +43,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
+# The same characters as a plain string, for character-wise translation.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -65,14 +71,25 @@ def normalize_whitespace(c: str | Column) -> Column:
     """Trim and collapse every run of white space into one space.
 
     Case, accents and zero-width characters are kept. Null and missing
-    tokens give null; a value made only of white space gives ''.
+    tokens give null; a value made only of white space gives ''. Every
+    white-space character is first mapped to a space with ``translate`` (a
+    per-character table lookup); the regular expression that collapses
+    runs only runs on values that hold two spaces in a row.
     """
-    return F.trim(F.regexp_replace(null_if_missing(c), WHITESPACE_RUN, " "))
+    spaced = F.translate(null_if_missing(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    collapsed = F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.trim(collapsed)
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing white space only (inner runs are kept)."""
-    return F.regexp_replace(c, "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$", "")
+    """Remove leading and trailing white space only (inner runs are kept).
+
+    The regular expression only runs on values that start or end with white
+    space; others are returned as they are.
+    """
+    chars = list(WHITESPACE_CHARS)
+    edged = F.substring(c, 1, 1).isin(*chars) | F.substring(c, -1, 1).isin(*chars)
+    return F.when(edged, F.regexp_replace(c, "^" + WHITESPACE_RUN + "|" + WHITESPACE_RUN + "$", "")).otherwise(c)
 
 
 def simple_lower(c: Column) -> Column:

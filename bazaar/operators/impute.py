@@ -101,15 +101,19 @@ def histogram_median(counts: DataFrame, name: str, by_key: bool = False) -> Data
     return quantiles_from_counts(h, [], "number", {"value": 0.5})
 
 
-def refill_histogram(counts: DataFrame, name: str, by_key: DataFrame, numeric: bool) -> DataFrame:
+def refill_histogram(
+    counts: DataFrame, name: str, by_key: DataFrame, numeric: bool, *, bounded: bool = False
+) -> DataFrame:
     """Histogram ``name`` after filling its null values from ``by_key`` (key, value).
 
     Lets a later statistic see an earlier group fill without re-reading rows.
+    ``bounded`` says the keys are vocabulary labels, whose number is bounded
+    by the (size-checked) alias table, so the fills are broadcast directly.
     """
     col = "number" if numeric else "text"
     h = counts.where(F.col("name") == name)
     fills = by_key.select("key", F.col("value").cast("double" if numeric else "string").alias("_fill"))
-    filled = h.join(small_side(fills), "key", "left").withColumn(col, F.coalesce(F.col(col), F.col("_fill")))
+    filled = h.join(F.broadcast(fills) if bounded else small_side(fills), "key", "left").withColumn(col, F.coalesce(F.col(col), F.col("_fill")))
     no_key = F.lit(None).cast("string").alias("key")
     return filled.groupBy("name", no_key, "text", "number").agg(F.sum("n").alias("n"))
 

@@ -109,24 +109,62 @@ def _pair_r(tag: str) -> Column:
     cov = (n * F.col(f"{tag}__sxy") - sx * sy).cast("double")
     vx = (n * F.col(f"{tag}__sxx") - sx * sx).cast("double")
     vy = (n * F.col(f"{tag}__syy") - sy * sy).cast("double")
-    r = F.when((F.col(f"{tag}__n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx) / F.sqrt(vy))
-    return round_even(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), 2)
+    clamped = F.least(F.greatest(cov / F.sqrt(vx) / F.sqrt(vy), F.lit(-1.0)), F.lit(1.0))
+    return round_even(F.when((F.col(f"{tag}__n") >= 2) & (vx > 0) & (vy > 0), clamped), 2)
 
 
 def correlations(df: DataFrame, columns=R.ANALYSIS_NUMERIC_COLUMNS) -> DataFrame:
-    """64-row Pearson matrix (column_a, column_b, r) from one aggregate of 36 pairs."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = [e for i, (a, b) in enumerate(pairs) for e in _pair_sums(df, a, b, f"p{i}")]
+    """64-row Pearson matrix (column_a, column_b, r) from one aggregate.
+
+    Exact integer sums per column (count, sum, sum of squares) are shared by
+    all pairs; each pair adds its cross-product sum plus corrections for rows
+    where only one side is null, which cost nothing when there are no nulls.
+    """
+    aggs = []
+    for c in columns:
+        x = _cents(c)
+        aggs += [F.count(c).alias(f"{c}__n"), F.sum(x).alias(f"{c}__s1"), F.sum(x * x).alias(f"{c}__s2")]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+    for a, b in pairs:
+        xa, xb = _cents(a), _cents(b)
+        aggs.append(F.sum(xa * xb).alias(f"{a}__{b}__sxy"))
+        for one, other, x in ((a, b, xa), (b, a, xb)):
+            lone = F.col(one).isNotNull() & F.col(other).isNull()
+            aggs += [
+                F.count_if(lone).alias(f"{one}__no_{other}__n"),
+                F.sum(F.when(lone, x)).alias(f"{one}__no_{other}__s1"),
+                F.sum(F.when(lone, x * x)).alias(f"{one}__no_{other}__s2"),
+            ]
     sums = df.agg(*aggs)
+
+    def part(one: str, other: str | None, what: str) -> Column:
+        total = F.coalesce(F.col(f"{one}__{what}").cast(_DEC), F.lit(0).cast(_DEC))
+        if other is None:
+            return total
+        return total - F.coalesce(F.col(f"{one}__no_{other}__{what}").cast(_DEC), F.lit(0).cast(_DEC))
+
     entries = []
-    for i, (a, b) in enumerate(pairs):
-        r = _pair_r(f"p{i}")
+    for c in columns:
+        r = _r(part(c, None, "n"), part(c, None, "s1"), part(c, None, "s1"), part(c, None, "s2"), part(c, None, "s2"), part(c, None, "s2"))
+        entries.append(F.struct(F.lit(c).alias("column_a"), F.lit(c).alias("column_b"), r.alias("r")))
+    for a, b in pairs:
+        n = part(a, b, "n")
+        sxy = F.coalesce(F.col(f"{a}__{b}__sxy"), F.lit(0).cast(_DEC))
+        r = _r(n, part(a, b, "s1"), part(b, a, "s1"), part(a, b, "s2"), part(b, a, "s2"), sxy)
         entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
+        entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
     return sums.select(F.inline(F.array(*entries)))
 
 
+def _r(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
+    """Pearson r from exact integer sums; null for < 2 rows or zero variance."""
+    cov = (n * sxy - sx * sy).cast("double")
+    vx = (n * sxx - sx * sx).cast("double")
+    vy = (n * syy - sy * sy).cast("double")
+    clamped = F.least(F.greatest(cov / F.sqrt(vx) / F.sqrt(vy), F.lit(-1.0)), F.lit(1.0))
+    return round_even(F.when((n >= 2) & (vx > 0) & (vy > 0), clamped), 2)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(tidy_orders(spark, data_dir))
 
@@ -371,11 +409,9 @@ def _pair_sql(a: str, b: str) -> str:
     both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
     x, y = f"(CASE WHEN {both} THEN {_cents_sql(a)} END)", f"(CASE WHEN {both} THEN {_cents_sql(b)} END)"
     sums = f"count({x}) AS n, sum({x}) AS sx, sum({y}) AS sy, sum({x} * {x}) AS sxx, sum({y} * {y}) AS syy, sum({x} * {y}) AS sxy"
-    r = (
-        "CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx) / sqrt(vy) END"
-    )
+    r = "CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN least(greatest(cov / sqrt(vx) / sqrt(vy), -1.0::DOUBLE), 1.0::DOUBLE) END"
     return (
-        f"SELECT {S.round_even(f'least(greatest({r}, -1.0::DOUBLE), 1.0::DOUBLE)', 2)} AS r FROM ("
+        f"SELECT {S.round_even(r, 2)} AS r FROM ("
         f"SELECT n, CAST(n * sxy - sx * sy AS DOUBLE) AS cov, CAST(n * sxx - sx * sx AS DOUBLE) AS vx, "
         f"CAST(n * syy - sy * sy AS DOUBLE) AS vy FROM (SELECT {sums} FROM tidy_orders))"
     )

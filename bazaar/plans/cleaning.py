@@ -178,21 +178,21 @@ def impute_cascade(std: DataFrame, city_states: DataFrame, *, checkpoint: bool =
     discount_by_channel = histogram_median(counts, "discount_by_channel", by_key=True)
     table = one_row(
         {
-            "_t_city": histogram_mode(refill_histogram(counts, "city_by_state", city_by_state, False), "city_by_state"),
+            "_t_city": histogram_mode(refill_histogram(counts, "city_by_state", city_by_state, False, bounded=True), "city_by_state"),
             "_t_payment_method": histogram_mode(counts, "payment_method"),
             "_t_channel": histogram_mode(counts, "channel"),
             "_t_customer_tier": histogram_mode(counts, "customer_tier"),
             "_t_gender": histogram_mode(counts, "gender"),
             "_t_age": histogram_median(counts, "age"),
             "_t_quantity": histogram_median(
-                refill_histogram(counts, "quantity_by_category", quantity_by_category, True), "quantity_by_category"
+                refill_histogram(counts, "quantity_by_category", quantity_by_category, True, bounded=True), "quantity_by_category"
             ),
             "_t_unit_price": histogram_median(counts, "unit_price"),
             "_t_discount_pct": histogram_median(
-                refill_histogram(counts, "discount_by_channel", discount_by_channel, True), "discount_by_channel"
+                refill_histogram(counts, "discount_by_channel", discount_by_channel, True, bounded=True), "discount_by_channel"
             ),
             "_t_rating": histogram_median(
-                refill_histogram(counts, "rating_by_category", rating_by_category, True), "rating_by_category"
+                refill_histogram(counts, "rating_by_category", rating_by_category, True, bounded=True), "rating_by_category"
             ),
         }
     )
