@@ -12,8 +12,10 @@ bucket order agrees with the full sort order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,20 +44,30 @@ def with_position(
     ``key`` is the leading (numeric, date or timestamp) sort column and
     ``descending`` its direction; ``order`` is the full sort order, ending
     with a unique column so positions are repeatable. Null keys sort first
-    ascending and last descending, as Spark sorts them.
+    ascending and last descending, as Spark sorts them. Bucket numbers come
+    from a binary search over the bounds (``Bucketizer``), so the cost per
+    row grows with the logarithm of the bucket count.
     """
     spark = df.sparkSession
     n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     value = _as_number(F.col(key), df.schema[key].dataType.simpleString())
     probs = [i / n for i in range(1, n)]
     row = df.select(F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("b")).first()
-    bounds = sorted(set(row["b"] or []))
-    lits = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    bounds = sorted(set(float(b) for b in (row["b"] or [])))
+    splits = [-math.inf, *bounds, math.inf]
+    last = len(splits) - 2
+    with_value = df.withColumn("_key_value", value.cast("double"))
+    if bounds:
+        bucketizer = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_ascending", handleInvalid="keep")
+        bucketed = bucketizer.transform(with_value)
+    else:  # at most one distinct key: a single bucket
+        bucketed = with_value.withColumn("_ascending", F.lit(0.0))
+    ascending = F.col("_ascending").cast("int")
     if descending:
-        bucket = F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(F.size(F.filter(lits, lambda b: b > value.cast("double"))))
+        bucket = F.when(F.col("_key_value").isNull(), F.lit(last + 1)).otherwise(F.lit(last) - ascending)
     else:
-        bucket = F.when(value.isNull(), F.lit(-1)).otherwise(F.size(F.filter(lits, lambda b: b < value.cast("double"))))
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
+        bucket = F.when(F.col("_key_value").isNull(), F.lit(-1)).otherwise(ascending)
+    tagged = bucketed.withColumn("_bucket", bucket).drop("_key_value", "_ascending")
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))

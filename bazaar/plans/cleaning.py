@@ -65,15 +65,20 @@ def standardize(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     white space normalised; labels: canonical through ``aliases``;
     returned: 1/0 through the 'returned' vocabulary; dates: parsed day
     first; numbers: first number in the text, null outside its range.
+
+    The vocabulary joins run on the plain raw columns and every other rule
+    is applied in one projection after them, so the plan stays small.
     """
+    raw = lines.select("_seq", *R.RAW_COLUMNS)
+    labelled = canonicalize(raw, aliases, R.KEY_COLUMNS)
     sel = [F.col("_seq")]
     sel += [null_if_missing(c).alias(c) for c in ("order_id", "customer_id")]
     sel += [normalize_whitespace(c).alias(c) for c in R.NAME_COLUMNS]
-    sel += [F.col(c) for c in R.KEY_COLUMNS]
+    sel += [F.col(c) for c in R.CATEGORY_COLUMNS]
+    sel.append(F.col(R.FLAG_COLUMN).try_cast("bigint").alias(R.FLAG_COLUMN))
     sel += [parse_mixed_date(c).alias(c) for c in R.DATE_COLUMNS]
     sel += [within(extract_number(c), lo, hi).alias(c) for c, (lo, hi) in R.NUMERIC_RANGES.items()]
-    df = canonicalize(lines.select(*sel), aliases, R.KEY_COLUMNS)
-    return df.withColumn(R.FLAG_COLUMN, F.col(R.FLAG_COLUMN).try_cast("bigint"))
+    return labelled.select(*sel)
 
 
 def standardized_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -25,27 +25,44 @@ from bazaar.sources.tables import order_rows, value_aliases
 DAY_MICROS = 86_400_000_000
 
 
+def _stack(df: DataFrame, columns) -> DataFrame:
+    """(column_name, value) rows, one per cell of ``columns``."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+
+
 def rejection_reasons(kept: DataFrame, aliases: DataFrame) -> DataFrame:
-    """(column_name, reason, rows) over the 17 raw columns other than the ids."""
-    canon = {f"_canon_{c}": c for c in R.KEY_COLUMNS}
-    lines = kept.select(*[F.col(c) for c in R.RAW_COLUMNS], *[F.col(c).alias(k) for k, c in canon.items()])
-    lines = canonicalize(lines, aliases, canon)
-    reasons = []
-    for c in R.RAW_COLUMNS:
-        if c in ("order_id", "customer_id"):
-            continue
-        r = F.when(is_missing(c), F.lit("missing"))
-        if c in R.KEY_COLUMNS:
-            r = r.when(F.col(f"_canon_{c}").isNull(), F.lit("unmapped"))
-        elif c in R.DATE_COLUMNS:
-            r = r.when(parse_mixed_date(c).isNull(), F.lit("unparsed"))
-        elif c in R.NUMERIC_RANGES:
-            lo, hi = R.NUMERIC_RANGES[c]
-            x = extract_number(c)
-            r = r.when(x.isNull(), F.lit("unparsed")).when(~x.between(F.lit(lo), F.lit(hi)), F.lit("out_of_range"))
-        reasons.append(F.struct(F.lit(c).alias("column_name"), r.alias("reason")))
-    stacked = lines.select(F.inline(F.array(*reasons))).where(F.col("reason").isNotNull())
-    return stacked.groupBy("column_name", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    """(column_name, reason, rows) over the 17 raw columns other than the ids.
+
+    Cells are unpivoted by kind (label, date, number, name), so each rule is
+    written once and every label needs only one vocabulary join.
+    """
+    missing = F.when(is_missing("value"), F.lit("missing"))
+
+    labels = _stack(kept, R.KEY_COLUMNS)
+    table = lookup_table(aliases, kept)
+    probe = lookup_key(F.col("column_name"), match_key(F.col("value")))
+    labels = labels.join(table, probe == table["lookup_key"], "left")
+    label_reason = missing.when(F.col("canonical").isNull(), F.lit("unmapped"))
+
+    dates = _stack(kept, R.DATE_COLUMNS)
+    date_reason = missing.when(parse_mixed_date(F.col("value")).isNull(), F.lit("unparsed"))
+
+    nums = _stack(kept, R.NUMERIC_COLUMNS).withColumn("_x", extract_number(F.col("value")))
+    low = F.create_map(*[e for c, (lo, _) in R.NUMERIC_RANGES.items() for e in (F.lit(c), F.lit(lo))])
+    high = F.create_map(*[e for c, (_, hi) in R.NUMERIC_RANGES.items() for e in (F.lit(c), F.lit(hi))])
+    in_range = F.col("_x").between(low[F.col("column_name")], high[F.col("column_name")])
+    num_reason = missing.when(F.col("_x").isNull(), F.lit("unparsed")).when(~in_range, F.lit("out_of_range"))
+
+    names = _stack(kept, R.NAME_COLUMNS)
+    reasons = (
+        labels.select("column_name", label_reason.alias("reason"))
+        .unionByName(dates.select("column_name", date_reason.alias("reason")))
+        .unionByName(nums.select("column_name", num_reason.alias("reason")))
+        .unionByName(names.select("column_name", missing.alias("reason")))
+    )
+    return reasons.where(F.col("reason").isNotNull()).groupBy("column_name", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows")
+    )
 
 
 def rejected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
