@@ -546,3 +546,27 @@ def _eda_summary_sql() -> str:
 
 
 EDA_SUMMARY_SQL = _eda_summary_sql()
+
+
+def write_eda_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Run the analysis once and write its record and tables.
+
+    Fails if the clean input is missing. Writes the summary as one JSON
+    record (nulls kept), the numeric summary, the correlation matrix, the
+    outlier rows in position order, monthly, category and city revenue and
+    the payment mix; returns the paths written.
+    """
+    from bazaar.sources import sinks
+
+    df = tidy_orders(spark, data_dir)
+    paths = {n: f"{out_dir}/{n}" for n in ("eda_summary", "numeric_summary", "correlation_matrix", "order_value_outliers",
+                                            "monthly_revenue", "category_revenue", "city_revenue", "payment_mix")}
+    sinks.write_json_record(summary_record(df), paths["eda_summary"])
+    sinks.write_small_csv(describe(df), paths["numeric_summary"])
+    sinks.write_small_csv(correlations(df), paths["correlation_matrix"])
+    sinks.write_sorted_csv(outliers(df), paths["order_value_outliers"], ["position"])
+    sinks.write_small_csv(M.revenue_by(df, "order_month", by_label=True), paths["monthly_revenue"])
+    sinks.write_small_csv(M.revenue_by(df, "product_category"), paths["category_revenue"])
+    sinks.write_small_csv(M.revenue_by(df, "city"), paths["city_revenue"])
+    sinks.write_small_csv(M.shares_by(df, "payment_method"), paths["payment_mix"])
+    return paths

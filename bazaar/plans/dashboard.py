@@ -129,3 +129,12 @@ SELECT {", ".join(R.CLEAN_COLUMNS)} FROM tidy_orders ORDER BY md5('{SAMPLE_SEED}
 """
 
 ORDER_SCATTER_SAMPLE_SQL = f"SELECT {', '.join(SCATTER_COLUMNS)} FROM ({SAMPLE_ORDERS_SQL})"
+
+
+def write_dashboard_data(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the five panels' data as one small CSV table; returns its path."""
+    from bazaar.sources import sinks
+
+    path = f"{out_dir}/dashboard_data"
+    sinks.write_small_csv(panels(tidy_orders(spark, data_dir)), path)
+    return path

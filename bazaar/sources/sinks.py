@@ -21,6 +21,7 @@ def _csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
 
@@ -45,15 +46,3 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def write_json_record(df: DataFrame, path: str) -> None:
     """A one-row summary as a JSON record; null fields are kept."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
-
-
-def read_csv_strings(spark, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a headed CSV with every column as text, as the cleaning job expects."""
-    return (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .csv(path)
-    )
