@@ -7,6 +7,8 @@ distinct value before anything moves. Ranks are then read off running
 counts over that histogram. Its size is bounded by the number of distinct
 values (validated columns have small domains), not by the row count, and
 the interpolation rule is written out so every engine gives the same bits.
+Table-wide quantiles of columns with many distinct values use
+``bucketed_quantiles``, which resolves ranks inside a few value ranges only.
 """
 
 from __future__ import annotations
@@ -16,8 +18,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.numbers import round_even
-
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, n_col: str = "n") -> DataFrame:
     """Rows per distinct (groups, value); null values and groups are kept."""
@@ -102,16 +102,67 @@ def exact_quantiles(
     return quantiles_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, quantiles)
 
 
-def pearson(x: str | Column, y: str | Column) -> Column:
-    """Pearson r over rows where both are non-null; null for a constant column.
-
-    Built from the regression sums, so a zero variance gives null through
-    ``try_divide`` rather than a division-by-zero error under ANSI mode.
+def bucketed_quantiles(
+    df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], buckets: int = 65536
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of several columns, in two levels.
+
+    One row per column: ``column_name``, ``n`` (non-null values) and one
+    column per quantile. Each column's [min, max] is cut into ``buckets``
+    equal ranges; rows are counted per range (a map-side combined
+    aggregate), the ranges holding the target ranks are found from those
+    counts, and only the values inside them are counted exactly. Bucket
+    numbers grow with the value, so ranks are exact. A range holds at most
+    its width divided by the values' precision distinct values (about 230
+    cent values for a 150,000 spread), however many rows fall into it.
     """
-    x = F.col(x) if isinstance(x, str) else x
-    y = F.col(y) if isinstance(y, str) else y
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
-def rounded_pearson(x: str | Column, y: str | Column, digits: int = 2) -> Column:
-    return round_even(pearson(x, y), digits)
+    b = float(buckets)
+    bounds = df.agg(
+        *[e for c in columns for e in (F.min(F.col(c).cast("double")).alias(f"_lo_{c}"), F.max(F.col(c).cast("double")).alias(f"_hi_{c}"))]
+    )
+    cells = []
+    for c in columns:
+        lo, hi, v = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(c).cast("double")
+        width = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+        bucket = F.least(F.floor((v - lo) / width * F.lit(b)), F.lit(buckets - 1)).cast("int")
+        cells.append(F.struct(F.lit(c).alias("column_name"), bucket.alias("bucket"), v.alias("value")))
+    stacked = df.crossJoin(F.broadcast(bounds)).select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+
+    coarse = stacked.groupBy("column_name", "bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    order = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    coarse = (
+        coarse.withColumn("_end", F.sum("_rows").over(order))
+        .withColumn("_n", F.sum("_rows").over(Window.partitionBy("column_name")))
+        .withColumn("_start", F.col("_end") - F.col("_rows"))
+    )
+    wanted = []
+    for name, q in quantiles.items():
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), rank.cast("bigint").alias("rank")))
+    totals = coarse.select("column_name", "_n").distinct()
+    ranks = totals.select("column_name", "_n", F.inline(F.array(*wanted)))
+    # Small join: one row per wanted rank against one row per range.
+    hits = ranks.join(
+        coarse.select("column_name", "bucket", "_start", "_end"),
+        (ranks["column_name"] == coarse["column_name"]) & (F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end")),
+    ).select(ranks["column_name"], "q", "side", "rank", "bucket", (F.col("rank") - F.col("_start")).alias("_offset"), "_n")
+
+    needed = hits.select("column_name", "bucket").distinct()
+    fine = stacked.join(F.broadcast(needed), ["column_name", "bucket"], "left_semi")
+    fine = fine.groupBy("column_name", "bucket", "value").agg(F.count(F.lit(1)).alias("_c"))
+    inner = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    fine = fine.withColumn("_e", F.sum("_c").over(inner)).withColumn("_s", F.col("_e") - F.col("_c"))
+    picked = hits.join(fine, ["column_name", "bucket"]).where((F.col("_offset") >= F.col("_s")) & (F.col("_offset") < F.col("_e")))
+    picked = picked.groupBy("column_name").agg(
+        F.max("_n").alias("n"),
+        *[F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("value"))).alias(f"_{side}_{name}")
+          for name in quantiles for side in ("lo", "hi")],
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = F.broadcast(names).join(picked, "column_name", "left")
+    result = [F.col("column_name"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")]
+    for name, q in quantiles.items():
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        result.append(interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), pos).alias(name))
+    return out.select(*result)

@@ -17,7 +17,7 @@ from bazaar.functions.numbers import cents_to_amount, round_even, to_cents
 from bazaar.operators import metrics as M
 from bazaar.operators.impute import Histogram, stacked_value_counts
 from bazaar.operators.ranking import with_position
-from bazaar.operators.stats import mode_from_counts, quantiles_from_counts, value_counts
+from bazaar.operators.stats import bucketed_quantiles, mode_from_counts
 from bazaar.sources.tables import tidy_orders
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -47,7 +47,7 @@ def describe(df: DataFrame, columns=R.ANALYSIS_NUMERIC_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, quartiles, max per column, at 2 decimals.
 
     Mean and variance come from exact sums of cents and squared cents;
-    quartiles are exact and linearly interpolated from a value histogram.
+    quartiles are exact and linearly interpolated, resolved inside a few value ranges.
     """
     aggs = []
     for c in columns:
@@ -77,8 +77,7 @@ def describe(df: DataFrame, columns=R.ANALYSIS_NUMERIC_COLUMNS) -> DataFrame:
             )
         )
     moments = sums.select(F.inline(F.array(*rows)))
-    counts = stacked_value_counts(df, [Histogram(c, F.col(c), True) for c in columns])
-    quart = quantiles_from_counts(counts, ["name"], "number", QUARTILES).withColumnRenamed("name", "column_name")
+    quart = bucketed_quantiles(df, columns, QUARTILES).drop("n")
     out = moments.join(quart, "column_name", "left")
     return out.select(
         "column_name", "n", "mean", "std", "min", *[round_even(F.col(q), 2).alias(q) for q in QUARTILES], "max"
@@ -179,7 +178,7 @@ def discount_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 def fence(df: DataFrame, value: str = "net_amount") -> DataFrame:
     """q1, q3, iqr and the upper fence q3 + 1.5 iqr of a column, unrounded."""
-    q = quantiles_from_counts(value_counts(df, [], value), [], value, {"q1": 0.25, "q3": 0.75})
+    q = bucketed_quantiles(df, [value], {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.select("q1", "q3", iqr.alias("iqr"), (F.col("q3") + F.lit(1.5) * iqr).alias("upper_fence"))
 
@@ -221,7 +220,7 @@ def kpis(df: DataFrame) -> DataFrame:
         F.sum(to_cents("net_amount")).alias("_cents"),
         F.count("net_amount").alias("_n"),
     )
-    median = quantiles_from_counts(value_counts(df, [], "net_amount"), [], "net_amount", {"_median": 0.5})
+    median = bucketed_quantiles(df, ["net_amount"], {"_median": 0.5}).select("_median")
     total = cents_to_amount(F.coalesce(F.col("_cents"), F.lit(0)))
     mean = F.try_divide(total, F.col("_n").cast("double"))
     return totals.crossJoin(median).select(
