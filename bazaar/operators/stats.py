@@ -96,12 +96,6 @@ def quantiles_from_counts(
     return agg.select(*out)
 
 
-def exact_quantiles(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    return quantiles_from_counts(value_counts(df, group_cols, value_col), group_cols, value_col, quantiles)
-
-
 def bucketed_quantiles(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], buckets: int = 65536
 ) -> DataFrame:

@@ -39,10 +39,6 @@ def _cents(c: str) -> Column:
     return F.rint(F.col(c) * F.lit(100.0)).cast(_DEC)
 
 
-def _stacked(names, values) -> Column:
-    return F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), v) for n, v in zip(names, values)]))
-
-
 def describe(df: DataFrame, columns=R.ANALYSIS_NUMERIC_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, quartiles, max per column, at 2 decimals.
 

@@ -10,7 +10,6 @@ file statistics on the written table.
 from __future__ import annotations
 
 import itertools
-import os
 import tempfile
 import uuid
 
@@ -59,11 +58,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/bazaar-{_run_id}/{label}-{next(_counter):04d}"
 
 
-def local_temp_dir(prefix: str) -> str:
-    """A fresh local folder; only for single-machine sessions and tests."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer partitions than the session has cores.
 

@@ -57,3 +57,29 @@ def test_eda_and_dashboard_writers(spark):
     panels = spark.read.option("header", True).csv(write_dashboard_data(spark, data_dir("sf0.001"), out))
     assert {r.panel for r in panels.select("panel").distinct().collect()} == {
         "category_revenue", "monthly_trend", "payment_share", "order_value", "age_vs_value"}
+
+
+def test_clean_outputs_reconcile(spark):
+    out = tempfile.mkdtemp(prefix="clean-out-")
+    from bazaar.plans.clean_orders import write_clean_outputs
+
+    paths = write_clean_outputs(spark, data_dir("sf0.001"), out)
+    clean = read_clean_orders(spark, paths["clean_orders"])
+    audit = spark.read.option("header", True).option("inferSchema", True).csv(paths["cleaning_audit"]).first()
+    assert audit.raw_rows == audit.exact_duplicates + audit.key_duplicates + audit.dropped_required + audit.clean_rows
+    assert clean.count() == audit.clean_rows == clean.select("order_id").distinct().count()
+    rows = clean.collect()
+    keys = [(r.order_date, r.order_id) for r in rows]
+    assert keys == sorted(keys)
+    assert spark.read.option("header", True).csv(paths["data_quality_summary"]).count() == len(R.CLEAN_COLUMNS)
+
+
+def test_ingest_outputs(spark):
+    from bazaar.sources.csv_lines import write_ingest_outputs
+
+    out = tempfile.mkdtemp(prefix="ingest-out-")
+    paths = write_ingest_outputs(spark, data_dir("sf0.001"), out)
+    rows = spark.read.parquet(paths["order_rows"])
+    report = spark.read.option("header", True).option("inferSchema", True).csv(paths["load_report"])
+    totals = report.agg(F.sum("parsed_rows").alias("p"), F.sum("quarantined_lines").alias("q")).first()
+    assert rows.count() == totals.p and spark.read.parquet(paths["quarantine"]).count() == totals.q
