@@ -172,9 +172,15 @@ def discount_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return discount_revenue_r(tidy_orders(spark, data_dir))
 
 
-def fence(df: DataFrame, value: str = "net_amount") -> DataFrame:
-    """q1, q3, iqr and the upper fence q3 + 1.5 iqr of a column, unrounded."""
-    q = bucketed_quantiles(df, [value], {"q1": 0.25, "q3": 0.75})
+NET_QUANTILES = {"q1": 0.25, "_median": 0.5, "q3": 0.75}
+
+
+def fence(df: DataFrame, value: str = "net_amount", quantiles: DataFrame | None = None) -> DataFrame:
+    """q1, q3, iqr and the upper fence q3 + 1.5 iqr of a column, unrounded.
+
+    ``quantiles`` may pass in an already computed row holding q1 and q3.
+    """
+    q = bucketed_quantiles(df, [value], NET_QUANTILES) if quantiles is None else quantiles
     iqr = F.col("q3") - F.col("q1")
     return q.select("q1", "q3", iqr.alias("iqr"), (F.col("q3") + F.lit(1.5) * iqr).alias("upper_fence"))
 
@@ -194,8 +200,8 @@ def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers(tidy_orders(spark, data_dir))
 
 
-def outlier_counts(df: DataFrame, value: str = "net_amount") -> DataFrame:
-    upper = fence(df, value).select("upper_fence")
+def outlier_counts(df: DataFrame, value: str = "net_amount", quantiles: DataFrame | None = None) -> DataFrame:
+    upper = fence(df, value, quantiles).select("upper_fence")
     counted = df.crossJoin(F.broadcast(upper)).agg(
         F.count_if(F.col(value) > F.col("upper_fence")).cast("bigint").alias("outlier_count"),
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
@@ -208,15 +214,19 @@ def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlier_counts(tidy_orders(spark, data_dir))
 
 
-def kpis(df: DataFrame) -> DataFrame:
-    """orders, distinct customers, exact total, mean and median order value."""
+def kpis(df: DataFrame, quantiles: DataFrame | None = None) -> DataFrame:
+    """orders, distinct customers, exact total, mean and median order value.
+
+    ``quantiles`` may pass in an already computed row holding the median.
+    """
     totals = df.agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_distinct("customer_id").cast("bigint").alias("customer_count"),
         F.sum(to_cents("net_amount")).alias("_cents"),
         F.count("net_amount").alias("_n"),
     )
-    median = bucketed_quantiles(df, ["net_amount"], {"_median": 0.5}).select("_median")
+    q = bucketed_quantiles(df, ["net_amount"], NET_QUANTILES) if quantiles is None else quantiles
+    median = q.select("_median")
     total = cents_to_amount(F.coalesce(F.col("_cents"), F.lit(0)))
     mean = F.try_divide(total, F.col("_n").cast("double"))
     return totals.crossJoin(median).select(
@@ -313,6 +323,7 @@ def metric_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_record(df: DataFrame) -> DataFrame:
     """The 16-field summary: KPIs, winners, correlation, outliers, top-5 maps."""
     bundle = M.grouped_metrics(df)
+    net = bucketed_quantiles(df, ["net_amount"], NET_QUANTILES)
     win = winners(bundle).groupBy().pivot("metric", list(WINNER_OF)).agg(F.first("winner"))
     top = top_five(bundle)
 
@@ -323,10 +334,10 @@ def summary_record(df: DataFrame) -> DataFrame:
         return entries.select(F.map_from_entries(F.transform("e", lambda s: s["kv"])).alias(f"top_{'categories' if series == 'category' else 'cities'}"))
 
     record = (
-        kpis(df)
+        kpis(df, net)
         .crossJoin(win)
         .crossJoin(discount_revenue_r(df).withColumnRenamed("r", "discount_to_revenue_correlation"))
-        .crossJoin(outlier_counts(df).select(F.col("outlier_count").alias("outlier_orders")))
+        .crossJoin(outlier_counts(df, quantiles=net).select(F.col("outlier_count").alias("outlier_orders")))
         .crossJoin(top_map("category"))
         .crossJoin(top_map("city"))
     )
