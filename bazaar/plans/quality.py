@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import retail as R
+from bazaar.functions import sql as S
 from bazaar.functions.dates import parse_mixed_date
 from bazaar.functions.numbers import extract_number
 from bazaar.functions.text import is_missing, match_key, null_if_missing
 from bazaar.operators.canonical import canonicalize, lookup_key, lookup_table
-from bazaar.functions import sql as S
 from bazaar.operators.dedup import dedup_by_key
 from bazaar.plans.raw_lines import KEPT_LINES_SQL
 from bazaar.session import spread
@@ -183,3 +183,32 @@ SELECT batch_id, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE
        CAST(floor(max(lag) / {float(DAY_MICROS)!r}) AS BIGINT) AS max_lag_days
 FROM l GROUP BY batch_id
 """
+
+
+def alias_coverage(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per vocabulary alias: raw lines whose match key equals it (0 when unused)."""
+    stacked = _stack(raw, R.KEY_COLUMNS).where(~is_missing("value"))
+    keyed = stacked.groupBy(lookup_key(F.col("column_name"), match_key(F.col("value"))).alias("lookup_key")).agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    vocab = aliases.select("vocabulary", "alias", "canonical").distinct()
+    vocab = vocab.withColumn("lookup_key", lookup_key(F.col("vocabulary"), F.col("alias")))
+    joined = vocab.join(keyed, "lookup_key", "left")
+    return joined.select(
+        "vocabulary", "alias", "canonical", F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("lines")
+    )
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each alias of each vocabulary is used by the raw lines."""
+    return alias_coverage(spread(order_rows(spark, data_dir)), value_aliases(spark, data_dir))
+
+
+VOCABULARY_COVERAGE_SQL = (
+    "WITH stacked AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM order_rows WHERE NOT {S.is_missing(c)}" for c in R.KEY_COLUMNS)
+    + f"), keyed AS (SELECT column_name, {S.match_key('value')} AS match_key, count(*) AS n FROM stacked GROUP BY ALL),\n"
+    + "va AS (SELECT DISTINCT vocabulary, alias, canonical FROM value_aliases)\n"
+    + "SELECT va.vocabulary, va.alias, va.canonical, CAST(coalesce(keyed.n, 0) AS BIGINT) AS lines\n"
+    + "FROM va LEFT JOIN keyed ON keyed.column_name = va.vocabulary AND keyed.match_key = va.alias"
+)
