@@ -95,6 +95,12 @@ def histogram_mode(counts: DataFrame, name: str, by_key: bool = False) -> DataFr
 
 
 def histogram_median(counts: DataFrame, name: str, by_key: bool = False) -> DataFrame:
+    """Exact median of histogram ``name`` (per key when ``by_key``; null keys dropped).
+
+    The histograms here count validated values, whose ranges bound the
+    number of distinct values whatever the row count, so one running count
+    per histogram stays small.
+    """
     h = counts.where(F.col("name") == name)
     if by_key:
         return quantiles_from_counts(h.where(F.col("key").isNotNull()), ["key"], "number", {"value": 0.5})

@@ -96,37 +96,41 @@ def quantiles_from_counts(
     return agg.select(*out)
 
 
-def bucketed_quantiles(
-    df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], buckets: int = 65536
+def weighted_quantiles(
+    counts: DataFrame,
+    group_col: str,
+    value_col: str,
+    weight_col: str,
+    quantiles: Mapping[str, float],
+    buckets: int = 65536,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles of several columns, in two levels.
-
-    One row per column: ``column_name``, ``n`` (non-null values) and one
-    column per quantile. Each column's [min, max] is cut into ``buckets``
-    equal ranges; rows are counted per range (a map-side combined
-    aggregate), the ranges holding the target ranks are found from those
-    counts, and only the values inside them are counted exactly. Bucket
-    numbers grow with the value, so ranks are exact. A range holds at most
-    its width divided by the values' precision distinct values (about 230
-    cent values for a 150,000 spread), however many rows fall into it.
+    """Exact, linearly interpolated quantiles of weighted values, per group, in two levels.
+
+    ``counts`` holds (group, value, weight) rows, such as a value histogram;
+    a value with weight w counts as w equal values. One row per group that
+    has a non-null value: the group, ``n`` (total weight) and one column per
+    quantile. Each group's [min, max] is cut into ``buckets`` equal ranges;
+    weights are added per range (a map-side combined aggregate), the ranges
+    holding the target ranks are found from those sums, and only the values
+    inside them are ranked exactly. Range numbers grow with the value, so
+    ranks are exact, and a range holds at most its width divided by the
+    values' precision distinct values, however many rows fall into it.
     """
     b = float(buckets)
-    bounds = df.agg(
-        *[e for c in columns for e in (F.min(F.col(c).cast("double")).alias(f"_lo_{c}"), F.max(F.col(c).cast("double")).alias(f"_hi_{c}"))]
+    rows = counts.where(F.col(value_col).isNotNull()).select(
+        F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("value"), F.col(weight_col).alias("_w")
     )
-    cells = []
-    for c in columns:
-        lo, hi, v = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(c).cast("double")
-        width = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
-        bucket = F.least(F.floor((v - lo) / width * F.lit(b)), F.lit(buckets - 1)).cast("int")
-        cells.append(F.struct(F.lit(c).alias("column_name"), bucket.alias("bucket"), v.alias("value")))
-    stacked = df.crossJoin(F.broadcast(bounds)).select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
-
-    coarse = stacked.groupBy("column_name", "bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    order = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    bounds = rows.groupBy("_g").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    width = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((F.col("value") - F.col("_lo")) / width * F.lit(b)), F.lit(buckets - 1)).cast("int")
+    # One bounds row per group; groups are columns or histogram names, a handful.
+    cut = rows.join(F.broadcast(bounds), "_g").select("_g", bucket.alias("bucket"), "value", "_w")
+
+    coarse = cut.groupBy("_g", "bucket").agg(F.sum("_w").alias("_rows"))
+    order = Window.partitionBy("_g").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     coarse = (
         coarse.withColumn("_end", F.sum("_rows").over(order))
-        .withColumn("_n", F.sum("_rows").over(Window.partitionBy("column_name")))
+        .withColumn("_n", F.sum("_rows").over(Window.partitionBy("_g")))
         .withColumn("_start", F.col("_end") - F.col("_rows"))
     )
     wanted = []
@@ -134,29 +138,44 @@ def bucketed_quantiles(
         pos = F.lit(float(q)) * (F.col("_n") - 1)
         for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             wanted.append(F.struct(F.lit(name).alias("q"), F.lit(side).alias("side"), rank.cast("bigint").alias("rank")))
-    totals = coarse.select("column_name", "_n").distinct()
-    ranks = totals.select("column_name", "_n", F.inline(F.array(*wanted)))
+    ranks = coarse.select("_g", "_n").distinct().select("_g", "_n", F.inline(F.array(*wanted)))
     # Small join: one row per wanted rank against one row per range.
     hits = ranks.join(
-        coarse.select("column_name", "bucket", "_start", "_end"),
-        (ranks["column_name"] == coarse["column_name"]) & (F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end")),
-    ).select(ranks["column_name"], "q", "side", "rank", "bucket", (F.col("rank") - F.col("_start")).alias("_offset"), "_n")
-
-    needed = hits.select("column_name", "bucket").distinct()
-    fine = stacked.join(F.broadcast(needed), ["column_name", "bucket"], "left_semi")
-    fine = fine.groupBy("column_name", "bucket", "value").agg(F.count(F.lit(1)).alias("_c"))
-    inner = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        coarse.select(F.col("_g").alias("_cg"), "bucket", "_start", "_end"),
+        (F.col("_g") == F.col("_cg")) & (F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end")),
+    ).select("_g", "q", "side", "bucket", (F.col("rank") - F.col("_start")).alias("_offset"), "_n")
+
+    needed = hits.select("_g", "bucket").distinct()
+    fine = cut.join(F.broadcast(needed), ["_g", "bucket"], "left_semi")
+    fine = fine.groupBy("_g", "bucket", "value").agg(F.sum("_w").alias("_c"))
+    inner = Window.partitionBy("_g", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("_e", F.sum("_c").over(inner)).withColumn("_s", F.col("_e") - F.col("_c"))
-    picked = hits.join(fine, ["column_name", "bucket"]).where((F.col("_offset") >= F.col("_s")) & (F.col("_offset") < F.col("_e")))
-    picked = picked.groupBy("column_name").agg(
+    picked = hits.join(fine, ["_g", "bucket"]).where((F.col("_offset") >= F.col("_s")) & (F.col("_offset") < F.col("_e")))
+    picked = picked.groupBy("_g").agg(
         F.max("_n").alias("n"),
-        *[F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("value"))).alias(f"_{side}_{name}")
-          for name in quantiles for side in ("lo", "hi")],
+        *[
+            F.max(F.when((F.col("q") == name) & (F.col("side") == side), F.col("value"))).alias(f"_{side}_{name}")
+            for name in quantiles
+            for side in ("lo", "hi")
+        ],
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = F.broadcast(names).join(picked, "column_name", "left")
-    result = [F.col("column_name"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")]
+    result = [F.col("_g").alias(group_col), F.col("n").cast("bigint").alias("n")]
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col("n") - 1)
         result.append(interpolate(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), pos).alias(name))
-    return out.select(*result)
+    return picked.select(*result)
+
+
+def bucketed_quantiles(
+    df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], buckets: int = 65536
+) -> DataFrame:
+    """Exact quantiles of several columns: one row per column (``column_name``, ``n``, quantiles).
+
+    Columns without values get ``n`` 0 and null quantiles. See ``weighted_quantiles``.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    stacked = df.select(F.inline(F.array(*cells))).withColumn("_one", F.lit(1))
+    found = weighted_quantiles(stacked, "column_name", "value", "_one", quantiles, buckets)
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = F.broadcast(names).join(found, "column_name", "left")
+    return out.select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), *quantiles)
