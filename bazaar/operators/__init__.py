@@ -1,0 +1 @@
+"""Generic DataFrame operators: deduplication, vocabularies, imputation, statistics, rankings, joins."""
