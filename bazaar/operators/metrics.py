@@ -62,11 +62,6 @@ def mean_by(df: DataFrame, label: str, value: str, out: str, scale: int) -> Data
     return ranked(agg.select(label, round_even(mean, 2).alias(out)), label, out)
 
 
-def winner(series: DataFrame, label: str) -> Column:
-    """Label at position 1 (an aggregate over a ranked series)."""
-    return F.max(F.when(F.col("position") == 1, F.col(label)))
-
-
 SERIES = (
     # (series name, label column, kind)
     ("monthly_revenue", "order_month", "revenue_by_label"),
