@@ -5,22 +5,12 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("order_rows", "order_csv_lines", "tidy_orders", "value_aliases", "city_states")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
+from folders import data_dir
 
 @pytest.fixture(scope="session")
 def spark():

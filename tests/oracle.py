@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-from conftest import TABLES
+from folders import TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaar import retail as R
 from bazaar.plans.return_risk import return_risk_model
 from bazaar.sources.csv_lines import load_report, parse_order_lines, quarantined_lines
-from conftest import data_dir
+from folders import data_dir
 
 STANDARD = ",".join(R.RAW_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import analysis, clean_orders, dashboard
-from conftest import data_dir
+from folders import data_dir
 
 
 def _rows(df):

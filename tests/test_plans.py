@@ -7,7 +7,7 @@ import re
 import pytest
 
 from bazaar.plans import analysis, clean_orders, dashboard, quality, raw_lines
-from conftest import data_dir
+from folders import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

@@ -14,7 +14,7 @@ from bazaar.plans.analysis import summary_record, write_eda_outputs
 from bazaar.plans.dashboard import write_dashboard_data
 from bazaar.sources import sinks
 from bazaar.sources.csv_files import read_clean_orders, read_raw_orders
-from conftest import data_dir
+from folders import data_dir
 
 
 def test_clean_table_round_trip(spark):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.streaming import daily_intake, incremental_merge, keep_first
-from conftest import data_dir
+from folders import data_dir
 from oracle import compare, duck
 
 PARTS = 4
