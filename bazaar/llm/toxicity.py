@@ -26,7 +26,7 @@ from bazaar.llm.words import ASCII_LOWER, _BYTE_VALUES, Runs, _byte_powers, byte
 #: Letters: a-z after lower-casing, and every byte of a character beyond ASCII.
 LETTERS = byte_class(bytes([*range(97, 123), *range(128, 256)]))
 NGRAM_BYTES = (3, 4, 5, 6)
-BUCKETS = 1 << 20
+BUCKETS = 1 << 20  # the upper 20 bits of a hash
 #: N-grams in fewer training documents get no vector; they would only learn single texts by heart.
 LEAST_DOCUMENTS = 8
 PASSAGE_WORDS = 16
@@ -59,7 +59,7 @@ def _word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[n
         owner.append(word)
     owner = np.concatenate(owner)
     order = np.argsort(owner, kind="stable")
-    return (np.concatenate(grams)[order] >> np.uint64(40)).astype(np.int64) & (BUCKETS - 1), np.bincount(owner, minlength=len(start))
+    return (np.concatenate(grams)[order] >> np.uint64(44)).astype(np.int32), np.bincount(owner, minlength=len(start))
 
 
 def _passages(words) -> tuple[np.ndarray, np.ndarray]:
@@ -100,11 +100,11 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
     total = np.add.reduceat(size[word_of], first)
     # only n-grams of several documents get a vector
     doc_words = np.unique(np.repeat(np.arange(len(rows)), np.diff(np.append(first[bounds[:-1]], n_words))) * len(size) + word_of)
-    gram_word = np.repeat(np.arange(len(size)), size)
+    gram_word = np.repeat(np.arange(len(size), dtype=np.int32), size)
     documents = np.bincount(gram, np.bincount(doc_words % len(size), minlength=len(size))[gram_word], BUCKETS)
     known = np.flatnonzero(documents >= LEAST_DOCUMENTS)
     keep = documents[gram] >= LEAST_DOCUMENTS
-    gram, gram_word = np.searchsorted(known, gram[keep]), gram_word[keep]
+    gram, gram_word = np.searchsorted(known, gram[keep]).astype(np.int32), gram_word[keep]
     held = np.bincount(gram_word, minlength=len(size))
     start_of = np.cumsum(held) - held
 
