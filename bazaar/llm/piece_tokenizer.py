@@ -32,8 +32,8 @@ from bazaar.llm.tables import read_corpus_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-REMEMBERED_PARTS = 500_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PARTS = 250_000
+REMEMBERED_PAIRS = 200_000
 
 # Raised digits and fractions go with the marks, as in "m²."
 LETTERS, DIGITS, MARKS = r"[^\W\d_¹²³¼½¾]+", r"\d+", rf"(?:[^{SPACE}\w]|[_¹²³¼½¾])+"

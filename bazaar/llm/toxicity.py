@@ -28,7 +28,7 @@ LETTERS = byte_class(bytes([*range(97, 123), *range(128, 256)]))
 NGRAM_BYTES = (3, 4, 5, 6)
 BUCKETS = 1 << 20  # the upper 20 bits of a hash
 #: N-grams in fewer training documents get no vector; they would only learn single texts by heart.
-LEAST_DOCUMENTS = 8
+LEAST_DOCUMENTS = 16
 PASSAGE_WORDS = 16
 TRAINING_DOCUMENTS = 4_000
 
@@ -74,7 +74,8 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
 
     ``weight`` gives each document's share in the loss.
     """
-    hashes, grams, sizes, firsts, bounds, kept = [], [], [], [], [0], []
+    word_ids, grams, sizes, firsts, bounds, kept = [], [], [], [], [0], []
+    documents = np.zeros(BUCKETS)  # that hold each n-gram
     n_words = n_passages = 0
     for row, stop, data, offsets in text_chunks(texts):
         data = ASCII_LOWER[data]
@@ -82,7 +83,9 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         values, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         g, n = _word_grams(data, words.start[first], words.end[first])
         passage, by_doc = _passages(words)
-        hashes.append(inverse + sum(map(len, sizes)))
+        held_by = np.bincount(np.unique(words.doc * len(values) + inverse) % max(1, len(values)), minlength=len(values))
+        documents += np.bincount(g, np.repeat(held_by, n), BUCKETS)
+        word_ids.append((inverse + sum(map(len, sizes))).astype(np.int32))
         grams.append(g)
         sizes.append(n)
         firsts.append(passage + n_words)
@@ -93,20 +96,21 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         n_passages += len(passage)
     if not kept or not sum(map(len, kept)):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    word_of, gram, size, first = map(np.concatenate, (hashes, grams, sizes, firsts))
-    rows = np.concatenate(kept)
-    bounds = np.array(bounds)
-    ends = np.append(first[1:], n_words)
-    total = np.add.reduceat(size[word_of], first)
     # only n-grams of several documents get a vector
-    doc_words = np.unique(np.repeat(np.arange(len(rows)), np.diff(np.append(first[bounds[:-1]], n_words))) * len(size) + word_of)
-    gram_word = np.repeat(np.arange(len(size), dtype=np.int32), size)
-    documents = np.bincount(gram, np.bincount(doc_words % len(size), minlength=len(size))[gram_word], BUCKETS)
     known = np.flatnonzero(documents >= LEAST_DOCUMENTS)
-    keep = documents[gram] >= LEAST_DOCUMENTS
-    gram, gram_word = np.searchsorted(known, gram[keep]).astype(np.int32), gram_word[keep]
-    held = np.bincount(gram_word, minlength=len(size))
+    place = np.full(BUCKETS, -1, np.int32)
+    place[known] = np.arange(len(known))
+    held = []  # n-grams with a vector, by word
+    for i, (g, n) in enumerate(zip(grams, sizes)):
+        keep = place[g] >= 0
+        held.append(np.bincount(np.repeat(np.arange(len(n)), n)[keep], minlength=len(n)))
+        grams[i] = place[g[keep]]
+    word_of, gram, size, held, first, rows = map(np.concatenate, (word_ids, grams, sizes, held, firsts, kept))
     start_of = np.cumsum(held) - held
+    filled = np.flatnonzero(held)
+    bounds = np.array(bounds)
+    ends = np.append(first[1:], n_words)
+    total = np.add.reduceat(size[word_of], first)
 
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.01, (len(known), dimensions))
@@ -116,7 +120,9 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
     target, share = toxic[rows].astype(float), weight[rows] / weight[rows].sum()
     speed = [np.full_like(table, 1e-8), np.full_like(head, 1e-8), np.full_like(bias, 1e-8)]
     for _ in range(rounds):
-        by_word = np.bincount(gram_word, (table @ (head[:, 1] - head[:, 0]))[gram], len(size))
+        by_word = np.zeros(len(size), np.float32)
+        if len(filled):
+            by_word[filled] = np.add.reduceat((table @ (head[:, 1] - head[:, 0])).astype(np.float32)[gram], start_of[filled])
         margin = np.add.reduceat(by_word[word_of], first) / total
         # the most toxic passage of each document
         top = np.maximum.reduceat(margin, bounds[:-1])

@@ -1,6 +1,6 @@
 """Words and word n-grams of whole Arrow text columns, hashed with numpy.
 
-Texts are handled in chunks of a few megabytes, all documents of a chunk at
+Texts are handled in chunks of about a megabyte, all documents of a chunk at
 once, so the cost is a few array operations per byte whatever the document
 lengths. Hashes are 64-bit polynomial sums: the hash of any run of words is a
 difference of two running sums, so a run of any length costs the same.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
