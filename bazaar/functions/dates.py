@@ -44,7 +44,7 @@ _D = "[0-9]{1,2}"
 _Y = "[0-9]{4}"
 _ABBR = "(?:" + "|".join(MONTH_ABBREVIATIONS) + ")"
 _ANY_MONTH = "(?:" + "|".join(MONTH_ABBREVIATIONS + MONTH_NAMES) + ")"
-_TIME = "[0-9]{1,2}:[0-9]{2}:[0-9]{2}"
+_TIME = "[0-9]{1,2}:[0-9]{2}:[0-5][0-9]"
 
 # Shape of each layout family; tokens are the value split at - / . : , and spaces.
 YEAR_FIRST = f"^{_Y}-{_D}-{_D}$|^{_Y}/{_D}/{_D}$"

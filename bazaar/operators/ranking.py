@@ -1,77 +1,38 @@
 """Row positions in a total order without funnelling rows into one task.
 
 ``row_number()`` over an unpartitioned window moves every row into a single
-partition. ``with_position`` instead cuts the leading sort key into
-buckets at approximate quantiles (a few numbers, computed once and used as
-literals, so every pass assigns the same bucket), numbers rows inside each
-bucket with a window partitioned by bucket, and adds the number of rows in
-all earlier buckets. Only one count per bucket travels, and it is
-broadcast back. A bucket holds all rows with the same leading key, so the
-bucket order agrees with the full sort order.
+partition. ``with_position`` range-partitions the rows by the whole sort
+order, sorts each partition and writes the table once. Positions then follow
+from the place inside the partition plus the rows of all partitions before,
+of which only one count per partition travels. The range takes every sort
+column into account, so rows that share the leading value, such as all
+orders of one day, still spread over many tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUANTILE_ACCURACY = 10_000
+from bazaar.session import materialize
 
 
-def _as_number(c: Column, dtype: str) -> Column:
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(F.to_timestamp(c)) if dtype == "timestamp_ntz" else F.unix_micros(c)
-    if dtype == "date":
-        return F.unix_date(c)
-    return c.cast("double")
-
-
-def with_position(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    *,
-    descending: bool = False,
-    buckets: int | None = None,
-    name: str = "position",
-) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[Column], *, name: str = "position") -> DataFrame:
     """``df`` plus a 1-based bigint ``name`` column following ``order``.
 
-    ``key`` is the leading (numeric, date or timestamp) sort column and
-    ``descending`` its direction; ``order`` is the full sort order, ending
-    with a unique column so positions are repeatable. Null keys sort first
-    ascending and last descending, as Spark sorts them. Bucket numbers come
-    from a binary search over the bounds (``Bucketizer``), so the cost per
-    row grows with the logarithm of the bucket count.
+    ``order`` must end with a unique column, so positions are repeatable.
+    The result reads a table in position order under the checkpoint folder.
     """
-    spark = df.sparkSession
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value = _as_number(F.col(key), df.schema[key].dataType.simpleString())
-    probs = [i / n for i in range(1, n)]
-    row = df.select(F.percentile_approx(value, probs, QUANTILE_ACCURACY).alias("b")).first()
-    bounds = sorted(set(float(b) for b in (row["b"] or [])))
-    splits = [-math.inf, *bounds, math.inf]
-    last = len(splits) - 2
-    with_value = df.withColumn("_key_value", value.cast("double"))
-    if bounds:
-        bucketizer = Bucketizer(splits=splits, inputCol="_key_value", outputCol="_ascending", handleInvalid="keep")
-        bucketed = bucketizer.transform(with_value)
-    else:  # at most one distinct key: a single bucket
-        bucketed = with_value.withColumn("_ascending", F.lit(0.0))
-    ascending = F.col("_ascending").cast("int")
-    if descending:
-        bucket = F.when(F.col("_key_value").isNull(), F.lit(last + 1)).otherwise(F.lit(last) - ascending)
-    else:
-        bucket = F.when(F.col("_key_value").isNull(), F.lit(-1)).otherwise(ascending)
-    tagged = bucketed.withColumn("_bucket", bucket).drop("_key_value", "_ascending")
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    numbered = tagged.withColumn("_local", local)
-    out = numbered.join(F.broadcast(offsets), "_bucket")
-    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
+    tasks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # the id counts up from partition * 2**33
+    placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()), "positions")
+    part = F.shiftright("_place", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    out = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")  # one row per task
+    position = F.col("_offset") + F.col("_place") - F.shiftleft("_part", 33) + 1
+    return out.select(*df.columns, position.cast("bigint").alias(name))

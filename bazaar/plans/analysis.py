@@ -17,6 +17,7 @@ from bazaar.functions.numbers import cents_to_amount, round_even, to_cents
 from bazaar.operators import metrics as M
 from bazaar.operators.impute import Histogram, stacked_value_counts
 from bazaar.operators.ranking import with_position
+from bazaar.session import materialize
 from bazaar.operators.stats import bucketed_quantiles, mode_from_counts
 from bazaar.sources.tables import tidy_orders
 
@@ -193,7 +194,7 @@ def outliers(df: DataFrame, value: str = "net_amount", key: str = "order_id") ->
     """Rows strictly above the upper fence, with their rank (largest first)."""
     upper = fence(df, value).select("upper_fence")
     above = df.crossJoin(F.broadcast(upper)).where(F.col(value) > F.col("upper_fence")).drop("upper_fence")
-    return with_position(above, value, [F.col(value).desc(), F.col(key).asc()], descending=True)
+    return with_position(above, [F.col(value).desc(), F.col(key).asc()])
 
 
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +323,7 @@ def metric_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_record(df: DataFrame) -> DataFrame:
     """The 16-field summary: KPIs, winners, correlation, outliers, top-5 maps."""
-    bundle = M.grouped_metrics(df)
+    bundle = materialize(M.grouped_metrics(df), "grouped-metrics")
     net = bucketed_quantiles(df, ["net_amount"], NET_QUANTILES)
     win = winners(bundle).groupBy().pivot("metric", list(WINNER_OF)).agg(F.first("winner"))
     top = top_five(bundle)
@@ -380,7 +381,7 @@ def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clean rows with their position by order date, then order id."""
-    return with_position(tidy_orders(spark, data_dir), "order_date", [F.col("order_date").asc(), F.col("order_id").asc()])
+    return with_position(tidy_orders(spark, data_dir), [F.col("order_date").asc(), F.col("order_id").asc()])
 
 
 # SQL twins (DuckDB, over views named like the tables) ---------------------

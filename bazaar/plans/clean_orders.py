@@ -21,14 +21,14 @@ from bazaar.operators.joins import small_side
 from bazaar.functions import sql as S
 from bazaar.plans.cleaning import clean_ctes_sql, clean_orders_table, order_amounts
 from bazaar.plans.raw_lines import KEPT_LINES_SQL
-from bazaar.session import materialize, spread
+from bazaar.session import materialize
 from bazaar.sources import sinks
 from bazaar.sources.tables import city_states, order_rows, value_aliases
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines to one clean row per surviving order (24 columns)."""
-    raw = spread(order_rows(spark, data_dir))
+    raw = order_rows(spark, data_dir)
     return clean_orders_table(raw, value_aliases(spark, data_dir), city_states(spark, data_dir))
 
 
@@ -103,7 +103,7 @@ def incomplete_lines(kept: DataFrame) -> DataFrame:
 
 
 def incomplete_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incomplete_lines(dedup_by_key(spread(order_rows(spark, data_dir)), "order_id"))
+    return incomplete_lines(dedup_by_key(order_rows(spark, data_dir), "order_id"))
 
 
 def state_mismatches(clean: DataFrame, cities: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def raw_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     filled with table-wide exact medians, rounding and amounts; no line is
     dropped for missing ids or dates.
     """
-    kept = dedup_by_key(spread(order_rows(spark, data_dir)), "order_id")
+    kept = dedup_by_key(order_rows(spark, data_dir), "order_id")
     lines = kept.select(
         "_seq",
         "product_category",

@@ -44,12 +44,12 @@ def order_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panels(df: DataFrame) -> DataFrame:
-    """All five panels as one long table (panel, label, x, y, color).
+    """All five panels as one long table (panel, label, x, y, color, discount_pct).
 
     category_revenue: label and revenue; monthly_trend: month, position and
     revenue; payment_share: method, orders and share percent; order_value:
     histogram bins (x lower edge, y count) and the scaled density curve
-    (label 'density'); age_vs_value: the sampled orders' age, net value and tier.
+    (label 'density'); age_vs_value: the sampled orders' age, net value, tier and discount (null elsewhere).
     """
     cat = M.revenue_by(df, "product_category").select(
         F.lit("category_revenue").alias("panel"), F.col("product_category").alias("label"),
@@ -74,8 +74,9 @@ def panels(df: DataFrame) -> DataFrame:
     sample = D.hash_sample(df, "order_id", SAMPLE_SIZE, SAMPLE_SEED).select(
         F.lit("age_vs_value").alias("panel"), F.col("order_id").alias("label"),
         F.col("age").cast("double").alias("x"), F.col("net_amount").alias("y"), F.col("customer_tier").alias("color"),
+        F.col("discount_pct"),
     )
-    return cat.unionByName(month).unionByName(pay).unionByName(hist).unionByName(dens).unionByName(sample)
+    return cat.unionByName(month).unionByName(pay).unionByName(hist).unionByName(dens).unionByName(sample, allowMissingColumns=True)
 
 
 def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:

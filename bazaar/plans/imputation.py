@@ -19,7 +19,6 @@ from bazaar.functions import sql as S
 from bazaar.plans.cleaning import CUSTOMER_MODE_COLUMNS, CityStates, drop_missing_required as keep_complete
 from bazaar.plans.cleaning import impute_cascade as cascade
 from bazaar.plans.cleaning import cascade_ctes_sql, standardized_ctes_sql, standardized_lines
-from bazaar.session import spread
 from bazaar.sources.tables import city_states, order_rows, value_aliases
 
 GLOBAL_MODE_COLUMNS = ("city", "payment_method", "channel", "customer_tier", "gender")
@@ -44,7 +43,7 @@ CASCADE_COLUMNS = (
 
 
 def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardized_lines(spread(order_rows(spark, data_dir)), value_aliases(spark, data_dir))
+    return standardized_lines(order_rows(spark, data_dir), value_aliases(spark, data_dir))
 
 
 def fill_state_from_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def drop_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
     The four required values are never filled, so the kept set is the same
     before and after imputation; the cleaning job still filters last.
     """
-    kept = dedup_by_key(spread(order_rows(spark, data_dir)), "order_id")
+    kept = dedup_by_key(order_rows(spark, data_dir), "order_id")
     lines = kept.select(
         "_seq",
         null_if_missing("order_id").alias("order_id"),

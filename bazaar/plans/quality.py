@@ -19,7 +19,6 @@ from bazaar.functions.text import is_missing, match_key, null_if_missing
 from bazaar.operators.canonical import canonicalize, lookup_key, lookup_table
 from bazaar.operators.dedup import dedup_by_key
 from bazaar.plans.raw_lines import KEPT_LINES_SQL
-from bazaar.session import spread
 from bazaar.sources.tables import order_rows, value_aliases
 
 DAY_MICROS = 86_400_000_000
@@ -66,7 +65,7 @@ def rejection_reasons(kept: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def rejected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = dedup_by_key(spread(order_rows(spark, data_dir)), "order_id")
+    kept = dedup_by_key(order_rows(spark, data_dir), "order_id")
     return rejection_reasons(kept, value_aliases(spark, data_dir))
 
 
@@ -83,7 +82,7 @@ def unmapped(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unmapped(spread(order_rows(spark, data_dir)), value_aliases(spark, data_dir))
+    return unmapped(order_rows(spark, data_dir), value_aliases(spark, data_dir))
 
 
 CONFLICT_COLUMNS = {"gender": "n_gender", "city": "n_city", "state": "n_state", "customer_tier": "n_tier"}
@@ -104,7 +103,7 @@ def attribute_conflicts(kept: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = dedup_by_key(spread(order_rows(spark, data_dir)), "order_id")
+    kept = dedup_by_key(order_rows(spark, data_dir), "order_id")
     return attribute_conflicts(kept, value_aliases(spark, data_dir))
 
 
@@ -129,7 +128,7 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arrival_lags(spread(order_rows(spark, data_dir)))
+    return arrival_lags(order_rows(spark, data_dir))
 
 
 # SQL twins (DuckDB, over views named like the tables) ---------------------
@@ -201,7 +200,7 @@ def alias_coverage(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each alias of each vocabulary is used by the raw lines."""
-    return alias_coverage(spread(order_rows(spark, data_dir)), value_aliases(spark, data_dir))
+    return alias_coverage(order_rows(spark, data_dir), value_aliases(spark, data_dir))
 
 
 VOCABULARY_COVERAGE_SQL = (

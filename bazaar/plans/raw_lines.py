@@ -18,12 +18,11 @@ from bazaar.functions import text as tx
 from bazaar.operators import dedup
 from bazaar.operators.canonical import canonicalize
 from bazaar.plans.cleaning import age_group, order_amounts
-from bazaar.session import spread
 from bazaar.sources.tables import order_rows, value_aliases
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(order_rows(spark, data_dir))
+    return order_rows(spark, data_dir)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

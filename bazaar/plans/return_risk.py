@@ -9,6 +9,8 @@ saved so later batches can be scored without refitting.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from bazaar.session import scratch_path
 from bazaar.sources.tables import tidy_orders
 
+log = logging.getLogger(__name__)
+
 CUTOFF_MONTH = "2024-07"
 CATEGORICAL_FEATURES = ("channel", "customer_tier", "product_category", "payment_method", "gender", "city", "age_group")
 NUMERIC_FEATURES = ("age", "quantity", "unit_price", "discount_pct", "rating", "net_amount")
@@ -55,8 +59,22 @@ def score_returns(model: PipelineModel, orders: DataFrame, cutoff: str = CUTOFF_
     return scored.select("order_id", vector_to_array("probability")[1].alias("p_return"))
 
 
-def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = tidy_orders(spark, data_dir)
-    model = fit_return_model(orders)
-    model.write().overwrite().save(scratch_path(spark, "return-risk-model"))
-    return score_returns(model, orders)
+def save_return_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit on the orders of ``data_dir`` and save the model in ``path``, a new folder."""
+    fit_return_model(tidy_orders(spark, data_dir)).write().save(path)
+
+
+def score_with_saved_model(orders: DataFrame, path: str, cutoff: str = CUTOFF_MONTH) -> DataFrame:
+    """(order_id, p_return) by the model that ``save_return_model`` wrote to ``path``."""
+    return score_returns(PipelineModel.load(path), orders, cutoff)
+
+
+def return_risk_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save the model, then score recent orders with it as saved.
+
+    Without a ``model_path`` the model lies in a new folder under the checkpoint folder, which is logged.
+    """
+    path = model_path or scratch_path(spark, "return-risk-model")
+    save_return_model(spark, data_dir, path)
+    log.info("return-risk model saved in %s", path)
+    return score_with_saved_model(tidy_orders(spark, data_dir), path)

@@ -56,16 +56,3 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the checkpoint folder (for streaming state)."""
     return f"{checkpoint_root(spark)}/bazaar-{_run_id}/{label}-{next(_counter):04d}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the session has cores.
-
-    A small input stored as one row group reads as a single partition and
-    would run its row-wise cleaning on one core; a large input already has
-    enough partitions and is returned untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from bazaar import retail as R
 from bazaar.functions.text import null_if_missing
 from bazaar.operators.joins import small_side
+from bazaar.operators.ranking import with_position
 from bazaar.sources.tables import order_csv_lines
 
 BYTE_ORDER_MARK = "\ufeff"
 # One field after a leading comma: runs of plain characters, quoted
 # segments, or an unterminated quote running to the end of the line.
-FIELD = r',((?:[^,"]|"[^"]*"|"[^"]*$)*)'
+# Possessive repeats never step back, so a field may have any length.
+FIELD = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -102,23 +104,43 @@ def csv_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(order_csv_lines(spark, data_dir))
 
 
+def as_raw_orders(parsed: DataFrame) -> DataFrame:
+    """Parsed CSV records in the form of the raw order table.
+
+    ``_seq`` follows file name and line number, so the first record of an
+    order is the one that stands first in the files. ``ingested_at`` is the
+    time of this load and ``batch_id`` its arrival slot (yyyymmddNN).
+    """
+    now = F.current_timestamp()
+    slot = F.concat(F.date_format(now, "yyyyMMdd"), F.lpad(F.floor(F.hour(now) / 6).cast("string"), 2, "0"))
+    placed = with_position(parsed, [F.col("source_file"), F.col("line_no")], name="_seq")
+    return placed.select("_seq", *R.RAW_COLUMNS, "source_file", slot.cast("bigint").alias("batch_id"), now.alias("ingested_at"))
+
+
 def write_ingest_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write parsed rows as a raw order table, the quarantine and the per-file report."""
+    """Write parsed rows as a raw order table, the quarantine and the per-file report.
+
+    The order table is ``order_rows.parquet`` in ``out_dir``; with the
+    vocabulary tables beside it, the cleaning jobs read that folder.
+    """
     from bazaar.sources import sinks
 
     lines = order_csv_lines(spark, data_dir)
-    paths = {n: f"{out_dir}/{n}" for n in ("order_rows", "quarantine", "load_report")}
-    sinks.write_table(parse_order_lines(lines), paths["order_rows"])
+    paths = {"order_rows": f"{out_dir}/order_rows.parquet", "quarantine": f"{out_dir}/quarantine", "load_report": f"{out_dir}/load_report"}
+    sinks.write_table(as_raw_orders(parse_order_lines(lines)), paths["order_rows"])
     sinks.write_table(quarantined_lines(lines), paths["quarantine"])
-    sinks.write_small_csv(load_report(lines), paths["load_report"])
+    sinks.write_sorted_csv(load_report(lines), paths["load_report"], ["source_file"])
     return paths
 
 
 # SQL twins (DuckDB, over views named like the tables) ---------------------
 
 
+_FIELD_RE2 = FIELD.replace("++", "+").replace("*+", "*")
+
+
 def _fields_sql(line: str) -> str:
-    split = f"regexp_extract_all(',' || {line}, '{FIELD}', 1)"
+    split = f"regexp_extract_all(',' || {line}, '{_FIELD_RE2}', 1)"
     unquote = "CASE WHEN regexp_full_match(f, '(?s)\".*\"') THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END"
     return f"list_transform({split}, lambda f: {unquote})"
 

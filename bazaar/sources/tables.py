@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,10 +11,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; fails loudly when it is absent."""
-    path = table_path(data_dir, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"input table not found: {path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:

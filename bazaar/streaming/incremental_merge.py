@@ -6,33 +6,24 @@ lines, rounding and amounts). Orders already in the clean table are kept
 as they are: new rows are found with an anti join on ``order_id`` and
 appended. A batch's rows are written into their own ``batch=<id>`` folder
 with overwrite, so a replayed batch cannot insert twice, and the anti join
-skips the batch's own earlier attempt.
+skips the batch's own earlier attempt. An order whose first line was
+unusable enters with the first later batch that brings a usable line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bazaar.plans.cleaning import clean_orders_table
 from bazaar.session import scratch_path
 from bazaar.sources.tables import city_states, table_path, value_aliases
-from bazaar.streaming.sources import raw_order_stream
-
-
-def _existing(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
-    """Order ids merged by earlier batches (None before the first write)."""
-    try:
-        merged = spark.read.parquet(table)
-    except AnalysisException:
-        return None
-    return merged.where(F.col("batch") < before_batch).select("order_id")
+from bazaar.streaming.sources import raw_order_stream, written_before
 
 
 def merge_batch(clean_new: DataFrame, existing: DataFrame | None) -> DataFrame:
     """New clean rows whose order id is not in the clean table yet."""
-    return clean_new if existing is None else clean_new.join(existing, "order_id", "left_anti")
+    return clean_new if existing is None else clean_new.join(existing.select("order_id"), "order_id", "left_anti")
 
 
 def run_incremental_merge(
@@ -42,7 +33,7 @@ def run_incremental_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_orders_table(batch, aliases, cities)
-        new = merge_batch(cleaned, _existing(spark, table, batch_id))
+        new = merge_batch(cleaned, written_before(spark, table, batch_id))
         new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     (

@@ -1,62 +1,30 @@
 """Streaming keep-first: emit each order's first raw line exactly once.
 
 Lines arrive in load-sequence order, so the first micro-batch that holds an
-order id also holds its smallest ``_seq``. A keyed stateful operator
-(``applyInPandasWithState``) remembers which ids were already emitted; the
-state store and the file sink's commit log live under the checkpoint
-folder, so a stopped and restarted query neither repeats nor loses output.
-Lines without an order id go to a quarantine sink instead.
+order id also holds its smallest ``_seq``. Each micro-batch keeps the first
+line per id, drops ids that earlier batches wrote, and writes the rest into
+its own ``batch=<id>`` folder. A replayed batch overwrites that folder, so a
+stop at any point neither repeats nor loses an order. Lines without an
+order id go to a quarantine table in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions import sql as S
 from bazaar.functions.text import is_missing
+from bazaar.operators.dedup import dedup_by_key
 from bazaar.session import scratch_path
 from bazaar.sources.tables import table_path
-from bazaar.streaming.sources import raw_order_stream
-
-STATE_SCHEMA = "emitted boolean"
-
-
-def _ship_by_value() -> None:
-    """Send this module's grouped function to Python workers by value.
-
-    The workers then need only pandas, not this package on their path.
-    """
-    import sys
-
-    from pyspark import cloudpickle
+from bazaar.streaming.sources import raw_order_stream, written_before
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _first_line(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    state.update((True,))
-    yield rows.loc[[rows["_seq"].idxmin()]]
-
-
-def first_lines(stream: DataFrame) -> DataFrame:
-    """The first line of every non-missing raw order id, once per id."""
-    _ship_by_value()
-    keyed = stream.where(~is_missing("order_id"))
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _first_line,
-        outputStructType=stream.schema,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def first_lines(lines: DataFrame, written: DataFrame | None) -> DataFrame:
+    """The first line of every non-missing order id that has not been written yet."""
+    first = dedup_by_key(lines.where(~is_missing("order_id")), "order_id")
+    return first if written is None else first.join(written.select("order_id"), "order_id", "left_anti").select(*lines.columns)
 
 
 def run_keep_first(
@@ -73,21 +41,19 @@ def run_keep_first(
     arrive, or after a stop at any point, continues where the last
     committed micro-batch ended.
     """
-    stream = raw_order_stream(spark, source, files_per_batch)
-    writers = [
-        first_lines(stream)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", f"{checkpoint}/first-lines")
-        .outputMode("append"),
-        stream.where(is_missing("order_id"))
-        .writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .outputMode("append"),
-    ]
-    for w in writers:
-        w.trigger(availableNow=True).start().awaitTermination()
+
+    def write(lines: DataFrame, batch: int) -> None:
+        first_lines(lines, written_before(spark, output, batch)).write.mode("overwrite").parquet(f"{output}/batch={batch}")
+        lines.where(is_missing("order_id")).write.mode("overwrite").parquet(f"{quarantine}/batch={batch}")
+
+    (
+        raw_order_stream(spark, source, files_per_batch)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
 
 
 def stream_raw_orders_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

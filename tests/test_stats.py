@@ -95,7 +95,7 @@ def test_positions_match_a_full_sort(spark):
     rng = np.random.default_rng(3)
     values = rng.integers(0, 50, 500).astype(float).tolist()
     df = orders(spark, values).repartition(5)
-    got = {r.order_id: r.position for r in with_position(df, "net_amount", [F.col("net_amount").desc(), F.col("order_id")], descending=True).collect()}
+    got = {r.order_id: r.position for r in with_position(df, [F.col("net_amount").desc(), F.col("order_id")]).collect()}
     want = sorted(((-v, f"O{i:03d}") for i, v in enumerate(values)))
     assert got == {oid: i + 1 for i, (_, oid) in enumerate(want)}
 
