@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Lets Spark remove a query's shuffle files when it ends; a written table never needs them again.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _counter = itertools.count()
 _run_id = uuid.uuid4().hex[:12]
 
@@ -49,7 +52,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/bazaar-{_run_id}/{label}-{next(_counter):04d}"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.parquet(path)
 
 
