@@ -146,7 +146,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
 def _score_batches(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop, data, offsets in text_chunks(batch.column("text"), 1 << 20):
+            for row, stop, data, offsets in text_chunks(batch.column("text"), 1 << 19):
                 data = ASCII_LOWER[data]
                 words = split_words(data, offsets, LETTERS)
                 _, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
