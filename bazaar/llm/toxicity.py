@@ -158,7 +158,7 @@ def _score_batches(model: ToxicityModel):
                     value = np.add.reduceat(by_word[inverse], passage) / np.add.reduceat(size[inverse], passage)
                     filled = np.diff(by_doc) > 0
                     margin[filled] = np.maximum.reduceat(value, by_doc[:-1][filled])
-                score = 1 / (1 + np.exp(-np.clip(margin + model.bias, -700, 700)))
+                score = np.where(np.isfinite(margin), 1 / (1 + np.exp(-np.clip(margin + model.bias, -700, 700))), 0.0)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, stop - row), pa.array(score)], names=["doc_id", "score"])
 
     return run
