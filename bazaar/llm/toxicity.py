@@ -95,7 +95,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         n_words += len(words.hash)
         n_passages += len(passage)
     if not kept or not sum(map(len, kept)):
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -700.0)  # nothing learned: nothing is toxic
     # only n-grams of several documents get a vector
     known = np.flatnonzero(documents >= LEAST_DOCUMENTS)
     place = np.full(BUCKETS, -1, np.int32)
