@@ -146,7 +146,7 @@ def _key_batches(ngram: int, frequent: np.ndarray, boundary: int, percent: int):
                         subsets = mix(own)[_subset_table(len(own), c)].sum(axis=1, dtype=np.uint64)
                         keys.append(mix(subsets + mix(np.array([c], np.uint64))))
                         owner.append(np.full(len(subsets), d))
-                        places.append(np.zeros(len(subsets), np.int64))
+                        places.append(np.full(len(subsets), -1))
                 owner = np.concatenate(owner)
                 order = np.argsort(owner, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=stop - row))]).astype(np.int32)
@@ -198,13 +198,30 @@ def _compare_batches(percent: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
-    return (
+def _verified(rows: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
+    """Links (a, b) among pairs that meet in lists: a, b, their set sizes n and m, and the place of the common key in a.
+
+    Two sets share all common n-grams up to the end of the shorter list of
+    keys, so the number of common keys bounds their intersection. Only pairs
+    that can still reach the threshold are compared in full.
+    """
+    missing = f"ceil({percent} * (n + m) / {100 + percent}) - greatest(ceil({percent} * n / 100), ceil({percent} * m / 100)) + 1"
+    pairs = materialize(
+        rows.where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+        .groupBy("a", "b", "n", "m")
+        .agg(F.count_if(F.col("place") >= 0).alias("common"), F.min("place").alias("low"))
+        .where(f"low < 0 or common >= {missing}")  # a common subset is enough
+        .select("a", "b"),
+        "candidate-pairs",
+    )
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches(ngram), "doc_id long, shingles binary"), "sets")
+    return materialize(
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .select("a", "b", "set_a", "set_b")
-        .mapInArrow(_compare_batches(percent), "a long, b long")
+        .mapInArrow(_compare_batches(percent), "a long, b long"),
+        "similar-pairs",
     )
 
 
@@ -243,31 +260,22 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     shared_keys = materialize(
         postings.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-keys"
     )
-    lists = materialize(
-        postings.join(shared_keys, "key").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "inverted-lists"
-    )
-    sets = materialize(docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_set_batches(ngram), "doc_id long, shingles binary"), "sets")
-
-    heads = materialize(lists.groupBy("key").agg(F.min("doc_id").alias("head")), "list-heads")
-    alike = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    sizes = classes.select(F.col("class_id").alias("head"), F.col("n_shingles").alias("m"))
-    to_head = lists.join(heads, "key").where("doc_id <> head").select("doc_id", "n", "head").distinct().join(sizes, "head").where(alike)
-    star = materialize(_verified(to_head.select(F.col("doc_id").alias("a"), F.col("head").alias("b")), sets, percent), "head-links")
+    # written in between, so that only rows with a shared key are dealt out by document
+    shared = materialize(postings.join(shared_keys, "key"), "shared-postings")
+    lists = materialize(shared.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "inverted-lists")
+
+    heads = materialize(lists.groupBy("key").agg(F.min("doc_id").alias("b")), "list-heads")
+    sizes = classes.select(F.col("class_id").alias("b"), F.col("n_shingles").alias("m"))
+    to_head = lists.withColumnRenamed("doc_id", "a").join(heads, "key").where("a <> b").join(sizes, "b")
+    star = _verified(to_head, docs, ngram, percent)
     groups = materialize(connected_components(star), "head-groups")
 
-    grouped = lists.join(groups, "doc_id", "left").withColumn("grp", F.coalesce("component_id", "doc_id")).drop("component_id")
+    grouped = lists.join(groups, "doc_id", "left").select("key", "place", F.col("doc_id").alias("a"), "n", F.coalesce("component_id", "doc_id").alias("grp"))
     mixed = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
     rest = materialize(grouped.join(mixed, "key", "left_semi"), "mixed-lists")
-    other = rest.select("key", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("grp").alias("grp_b"))
-    # what two sets can share from the first common n-gram on must reach the least overlap
-    enough = f"(100 + {percent}) * least(n - place, m - place_b) >= {percent} * (n + m)"
-    across = (
-        rest.join(other, "key")
-        .where(f"doc_id < b and grp <> grp_b and {alike} and {enough}")
-        .select(F.col("doc_id").alias("a"), "b")
-        .distinct()
-    )
-    links = _verified(across, sets, percent).union(star)
+    other = rest.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("grp").alias("grp_b"))
+    across = rest.join(other, "key").where(f"a < b and grp <> grp_b and 100 * least(n, m) >= {percent} * greatest(n, m)")
+    links = _verified(across, docs, ngram, percent).union(star)
     found = connected_components(links).withColumnRenamed("doc_id", "class_id")
     member = keyed.select("doc_id", "n_shingles", "digest_a", "digest_b").join(classes, ["n_shingles", "digest_a", "digest_b"], "left")
     return member.join(found, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"))
