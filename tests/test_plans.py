@@ -39,7 +39,8 @@ def test_scans_read_only_needed_columns(spark):
     assert schemas and all(set(s.split(",")) <= {"product_category:string", "net_amount:double"} for s in schemas)
 
 
-def test_whole_table_positions_use_partitioned_windows(spark):
+def test_whole_table_positions_never_gather_rows(spark):
+    """The only window runs over one count per partition, never over the rows."""
     text = plan_text(analysis.sort_orders(spark, data_dir("sf0.001")))
-    windows = [line for line in text.splitlines() if "Window [row_number()" in line]
-    assert windows and all("_bucket" in line for line in windows)
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("sum(_rows" in line for line in windows)
