@@ -19,14 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import read_corpus_table
-from bazaar.llm.words import ASCII_LOWER, byte_class, split_words, text_chunks
+from bazaar.llm.words import byte_class, split_words, text_chunks
 from bazaar.session import materialize
 
-#: Digits, letters a-z after lower-casing, and every byte of a character beyond ASCII.
+#: Digits, letters a-z (texts are in lower case), and every byte of a character beyond ASCII.
 LETTERS_AND_DIGITS = byte_class(bytes([*range(48, 58), *range(97, 123), *range(128, 256)]))
 RANK = 256
 #: A passage is three steps of this many words.
@@ -60,8 +61,8 @@ class Items:
 
 def _text_words(texts: pa.Array) -> list[np.ndarray]:
     out = []
-    for _, _, data, offsets in text_chunks(texts):
-        words = split_words(ASCII_LOWER[data], offsets, LETTERS_AND_DIGITS)
+    for _, _, data, offsets in text_chunks(pc.utf8_lower(texts)):
+        words = split_words(data, offsets, LETTERS_AND_DIGITS)
         out += np.split(words.hash, words.first[1:-1])
     return out
 
@@ -81,8 +82,8 @@ def _frequency_batches(items: Items):
         counts, documents = np.zeros(len(items.vocabulary), np.int64), 0
         for batch in batches:
             documents += len(batch)
-            for _, _, data, offsets in text_chunks(batch.column("text")):
-                words = split_words(ASCII_LOWER[data], offsets, LETTERS_AND_DIGITS)
+            for _, _, data, offsets in text_chunks(pc.utf8_lower(batch.column("text"))):
+                words = split_words(data, offsets, LETTERS_AND_DIGITS)
                 at, index = items.lookup(words.hash)
                 once = np.unique(words.doc[at] * len(counts) + index)
                 counts += np.bincount(once % len(counts), minlength=len(counts))
@@ -148,8 +149,8 @@ def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_wo
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             found: dict[tuple[int, int], tuple] = {}
-            for row, _, data, offsets in text_chunks(batch.column("text"), 1 << 20):
-                words = split_words(ASCII_LOWER[data], offsets, LETTERS_AND_DIGITS)
+            for row, _, data, offsets in text_chunks(pc.utf8_lower(batch.column("text")), 1 << 20):
+                words = split_words(data, offsets, LETTERS_AND_DIGITS)
                 at, index = items.lookup(words.hash)
                 telling = idf[index] > 0
                 steps = -(-np.diff(words.first) // STEP_WORDS)
