@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _counter = itertools.count()
 _run_id = uuid.uuid4().hex[:12]
+#: Folder of every intermediate table that this process has written and not released.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,7 +61,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove intermediate tables that nothing reads any more.
+
+    Takes DataFrames just as ``materialize`` returned them and removes only the
+    folders it wrote for them; any other DataFrame is left alone. Whatever was
+    computed from the tables must have been written or collected before.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path is not None:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -12,6 +12,7 @@ from bazaar import retail as R
 from bazaar.operators.dedup import dedup_by_key
 from bazaar.plans.analysis import summary_record, write_eda_outputs
 from bazaar.plans.dashboard import write_dashboard_data
+from bazaar.session import materialize, release
 from bazaar.sources import sinks
 from bazaar.sources.csv_files import read_clean_orders, read_raw_orders
 from folders import data_dir
@@ -83,3 +84,14 @@ def test_ingest_outputs(spark):
     report = spark.read.option("header", True).option("inferSchema", True).csv(paths["load_report"])
     totals = report.agg(F.sum("parsed_rows").alias("p"), F.sum("quarantined_lines").alias("q")).first()
     assert rows.count() == totals.p and spark.read.parquet(paths["quarantine"]).count() == totals.q
+
+
+def test_release_removes_only_intermediate_tables(spark, tmp_path):
+    given = str(tmp_path / "given")
+    spark.range(3).write.parquet(given)
+    own = spark.read.parquet(given)
+    table = materialize(own, "released")
+    (folder,) = {os.path.dirname(f.removeprefix("file://")) for f in table.inputFiles()}
+    release(own, table, table)
+    assert not os.path.exists(folder)
+    assert own.count() == 3
