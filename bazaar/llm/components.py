@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.session import materialize
+from bazaar.session import materialize, release
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -41,7 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
-        edges = materialize(lower, "links")
+        before, edges = edges, materialize(lower, "links")
+        release(before, upper)
         now = _fingerprint(edges)
         if now == seen:
             break

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from bazaar.llm.components import connected_components
 from bazaar.llm.tables import read_corpus_table
 from bazaar.llm.words import ASCII_LOWER, Runs, mix, split_words, text_chunks
-from bazaar.session import materialize
+from bazaar.session import materialize, release
 
 NGRAM_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -216,13 +216,15 @@ def _verified(rows: DataFrame, docs: DataFrame, ngram: int, percent: int) -> Dat
     )
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches(ngram), "doc_id long, shingles binary"), "sets")
-    return materialize(
+    similar = materialize(
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .select("a", "b", "set_a", "set_b")
         .mapInArrow(_compare_batches(percent), "a long, b long"),
         "similar-pairs",
     )
+    release(pairs, sets)
+    return similar
 
 
 def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -244,6 +246,7 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     often = survey.where(~F.col("is_size") & (F.col("n") >= max(20, FREQUENT_SHARE * total))).select("value")
     frequent = np.sort(np.array([r.value for r in often.collect()], np.int64).view(np.uint64))
     boundary = choose_boundary(by_size, percent)
+    release(survey)
 
     keyed = materialize(
         docs.mapInArrow(
@@ -256,13 +259,21 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     classes = materialize(
         keyed.where("n_shingles > 0").groupBy("n_shingles", "digest_a", "digest_b").agg(F.min("doc_id").alias("class_id")), "set-classes"
     )
+    members = materialize(
+        keyed.select("doc_id", "n_shingles", "digest_a", "digest_b")
+        .join(classes, ["n_shingles", "digest_a", "digest_b"], "left")
+        .select("doc_id", "n_shingles", "class_id"),
+        "set-members",
+    )
     postings = keyed.select("doc_id", F.col("n_shingles").alias("n"), F.explode("keys").alias("k")).select("k.key", "k.place", "doc_id", "n")
     shared_keys = materialize(
         postings.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-keys"
     )
     # written in between, so that only rows with a shared key are dealt out by document
     shared = materialize(postings.join(shared_keys, "key"), "shared-postings")
+    release(keyed, shared_keys)
     lists = materialize(shared.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "inverted-lists")
+    release(shared)
 
     heads = materialize(lists.groupBy("key").agg(F.min("doc_id").alias("b")), "list-heads")
     sizes = classes.select(F.col("class_id").alias("b"), F.col("n_shingles").alias("m"))
@@ -273,12 +284,13 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     grouped = lists.join(groups, "doc_id", "left").select("key", "place", F.col("doc_id").alias("a"), "n", F.coalesce("component_id", "doc_id").alias("grp"))
     mixed = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
     rest = materialize(grouped.join(mixed, "key", "left_semi"), "mixed-lists")
+    release(lists, heads, groups)
     other = rest.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("grp").alias("grp_b"))
     across = rest.join(other, "key").where(f"a < b and grp <> grp_b and 100 * least(n, m) >= {percent} * greatest(n, m)")
-    links = _verified(across, docs, ngram, percent).union(star)
-    found = connected_components(links).withColumnRenamed("doc_id", "class_id")
-    member = keyed.select("doc_id", "n_shingles", "digest_a", "digest_b").join(classes, ["n_shingles", "digest_a", "digest_b"], "left")
-    return member.join(found, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"))
+    more = _verified(across, docs, ngram, percent)
+    found = connected_components(more.union(star)).withColumnRenamed("doc_id", "class_id")
+    release(rest, classes, star, more)
+    return members.join(found, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"))
 
 
 def one_document_per_group(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import read_corpus_table
-from bazaar.session import materialize
+from bazaar.session import materialize, release
 
 #: Shorter lines must be equal: one edit in five words leaves them 80 % alike.
 LEAST_WORDS_FOR_EDITS = 5
@@ -63,6 +63,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .select(F.struct("doc_id", "l.line_no").alias("place"), F.split("l.line", " ").alias("words")),
         "lines-with-neighbours",
     )
+    release(halves, shared)
     variants = materialize(
         near.select("place", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("gone")).select(
             "place", "gone", F.xxhash64(_without(F.col("words"), F.col("gone"))).alias("key")
@@ -92,10 +93,11 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("p.place", F.col("p.gone").alias("partner_gone"), "gone")).alias("m"))
         .select("place", F.col("m.gone").alias("gone"), F.col("m.place").alias("partner"), "m.partner_gone")
     )
+    pairs = materialize(pairs, "line-pairs")
+    release(variants, met)
     other = near.select(F.col("place").alias("partner"), F.col("words").alias("partner_words"))
     return (
-        materialize(pairs, "line-pairs")
-        .join(near, "place")
+        pairs.join(near, "place")
         .join(other, "partner")
         .where(_without(F.col("words"), F.col("gone")) == _without(F.col("partner_words"), F.col("partner_gone")))
         .select("place")
