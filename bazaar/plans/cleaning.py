@@ -18,9 +18,10 @@ Stages (each a DataFrame transformation, planned and optimised by Spark):
 4. drop lines lacking ids or dates (after imputation, so dropped lines
    still count in every statistic), round, derive amounts and labels.
 
-The standardised lines and the per-key statistics are written under the
-session's checkpoint folder and read back, which cuts lineage for the
-several passes that read them.
+The standardised lines, the per-key statistics and the level-1 result are
+written under the session's checkpoint folder and read back, which cuts
+lineage for the several passes that read them. The first two are removed once
+the level-1 result is written.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ from bazaar.operators.impute import (
     stacked_value_counts,
 )
 from bazaar.operators.joins import broadcast_rows_limit, has_at_most, keyed_stats_join
-from bazaar.session import materialize
+from bazaar.session import materialize, release
 
 CUSTOMER_MODE_COLUMNS = (
     "customer_name",
@@ -155,8 +156,9 @@ def impute_cascade(std: DataFrame, city_states: DataFrame, *, checkpoint: bool =
         "discount_pct",
         "rating",
     )
-    # Step 3: state from the (now filled) city.
-    level1 = cs.fill_state(level1)
+    # Step 3: state from the (now filled) city. Written, so that the joins run once for both later passes.
+    level1 = keep(cs.fill_state(level1), "level-1-lines")
+    release(lines, by_customer, by_product)
 
     # Steps 4, 6 (few-valued keys) and 7 from one stacked histogram.
     counts = keep(
