@@ -8,7 +8,7 @@ number of orders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.numbers import cents_to_amount, round_even, to_cents
@@ -78,8 +78,9 @@ def grouped_metrics(df: DataFrame) -> DataFrame:
     """All seven grouped series from one scan, as (series, label, value, position).
 
     One ``GROUPING SETS`` aggregate over the six label columns computes every
-    sum and count; ``grouping_id`` tells a real null label from a rolled-up
-    one, and null labels are dropped.
+    sum and count; each of its few rows then gives the values of the series
+    that belong to its label column. ``grouping_id`` tells a real null label
+    from a rolled-up one, and null labels are dropped.
     """
     labels = ["order_month", "product_category", "city", "payment_method", "channel", "customer_tier"]
     sets = [[F.col(c)] for c in labels]
@@ -93,31 +94,30 @@ def grouped_metrics(df: DataFrame) -> DataFrame:
         F.sum(F.rint(F.col("rating") * F.lit(10.0)).cast("bigint")).alias("_rating_s"),
         F.count("rating").alias("_rating_n"),
     )
-    # grouping_id has one bit per label column, the first column highest.
-    n = len(labels)
-
-    def only(c: str) -> Column:
-        bit = n - 1 - labels.index(c)
-        return (F.col("_gid") == F.lit((1 << n) - 1 - (1 << bit))) & F.col(c).isNotNull()
-
     revenue = cents_to_amount(F.coalesce(F.col("_cents"), F.lit(0)))
-    pieces = []
-    for name, label, kind in SERIES:
-        part = agg.where(only(label))
-        if kind in ("revenue", "revenue_by_label"):
-            value = revenue
-        elif kind == "share":
-            value = round_even(F.col("_rows") * F.lit(100.0) / F.sum("_rows").over(Window.partitionBy()), 2)
-        elif kind == "rate":
-            value = round_even(F.try_divide(F.col("_ret_s").cast("double"), F.col("_ret_n").cast("double")) * F.lit(100.0), 2)
-        elif kind == "aov":
-            value = round_even(F.try_divide(F.col("_cents").cast("double") / F.lit(100.0), F.col("_net_n").cast("double")), 2)
-        else:
-            value = round_even(F.try_divide(F.col("_rating_s").cast("double") / F.lit(10.0), F.col("_rating_n").cast("double")), 2)
-        series = part.select(F.col(label).alias("label"), value.alias("value"))
-        series = ranked(series, "label", "value", by_label=(kind == "revenue_by_label"))
-        pieces.append(series.select(F.lit(name).alias("series"), "label", "value", "position"))
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out
+    values = {
+        "revenue_by_label": revenue,
+        "revenue": revenue,
+        "share": F.col("_rows").cast("double"),  # becomes a percentage once the series' total is known
+        "rate": round_even(F.try_divide(F.col("_ret_s").cast("double"), F.col("_ret_n").cast("double")) * F.lit(100.0), 2),
+        "aov": round_even(F.try_divide(F.col("_cents").cast("double") / F.lit(100.0), F.col("_net_n").cast("double")), 2),
+        "rating": round_even(F.try_divide(F.col("_rating_s").cast("double") / F.lit(10.0), F.col("_rating_n").cast("double")), 2),
+    }
+    # grouping_id has one bit per label column, the first column highest; the grouped column's bit is 0.
+    n = len(labels)
+    entries = [
+        F.struct(
+            F.lit(name).alias("series"),
+            F.lit(kind).alias("kind"),
+            F.lit((1 << n) - 1 - (1 << (n - 1 - labels.index(label)))).alias("_set"),
+            F.col(label).alias("label"),
+            values[kind].alias("value"),
+        )
+        for name, label, kind in SERIES
+    ]
+    long = agg.select("_gid", F.inline(F.array(*entries))).where((F.col("_gid") == F.col("_set")) & F.col("label").isNotNull())
+    share = round_even(F.col("value") * F.lit(100.0) / F.sum("value").over(Window.partitionBy("series")), 2)
+    long = long.withColumn("value", F.when(F.col("kind") == "share", share).otherwise(F.col("value")))
+    by_value = F.when(F.col("kind") != "revenue_by_label", F.col("value"))
+    position = F.row_number().over(Window.partitionBy("series").orderBy(by_value.desc(), F.col("label").asc()))
+    return long.select("series", "label", "value", position.cast("bigint").alias("position"))

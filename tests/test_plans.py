@@ -44,3 +44,8 @@ def test_whole_table_positions_never_gather_rows(spark):
     text = plan_text(analysis.sort_orders(spark, data_dir("sf0.001")))
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows and all("sum(_rows" in line for line in windows)
+
+
+def test_grouped_metrics_scan_the_orders_once(spark):
+    text = plan_text(analysis.grouped_metrics_bundle(spark, data_dir("sf0.001")))
+    assert text.count("FileScan") == 1
