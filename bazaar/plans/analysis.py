@@ -110,46 +110,36 @@ def _pair_r(tag: str) -> Column:
 
 
 def correlations(df: DataFrame, columns=R.ANALYSIS_NUMERIC_COLUMNS) -> DataFrame:
-    """64-row Pearson matrix (column_a, column_b, r) from one aggregate.
+    """Pearson matrix (column_a, column_b, r), each pair over the rows where both are given.
 
-    Exact integer sums per column (count, sum, sum of squares) are shared by
-    all pairs; each pair adds its cross-product sum plus corrections for rows
-    where only one side is null, which cost nothing when there are no nulls.
+    Rows are summed by which of the columns are null, so one sum per column
+    and per pair serves every pair; the few null patterns are added up per
+    pair afterwards. All sums are exact.
     """
-    aggs = []
-    for c in columns:
-        x = _cents(c)
-        aggs += [F.count(c).alias(f"{c}__n"), F.sum(x).alias(f"{c}__s1"), F.sum(x * x).alias(f"{c}__s2")]
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    for a, b in pairs:
-        xa, xb = _cents(a), _cents(b)
-        aggs.append(F.sum(xa * xb).alias(f"{a}__{b}__sxy"))
-        for one, other, x in ((a, b, xa), (b, a, xb)):
-            lone = F.col(one).isNotNull() & F.col(other).isNull()
-            aggs += [
-                F.count_if(lone).alias(f"{one}__no_{other}__n"),
-                F.sum(F.when(lone, x)).alias(f"{one}__no_{other}__s1"),
-                F.sum(F.when(lone, x * x)).alias(f"{one}__no_{other}__s2"),
-            ]
-    sums = df.agg(*aggs)
-
-    def part(one: str, other: str | None, what: str) -> Column:
-        total = F.coalesce(F.col(f"{one}__{what}").cast(_DEC), F.lit(0).cast(_DEC))
-        if other is None:
-            return total
-        return total - F.coalesce(F.col(f"{one}__no_{other}__{what}").cast(_DEC), F.lit(0).cast(_DEC))
-
-    entries = []
-    for c in columns:
-        r = _r(part(c, None, "n"), part(c, None, "s1"), part(c, None, "s1"), part(c, None, "s2"), part(c, None, "s2"), part(c, None, "s2"))
-        entries.append(F.struct(F.lit(c).alias("column_a"), F.lit(c).alias("column_b"), r.alias("r")))
-    for a, b in pairs:
-        n = part(a, b, "n")
-        sxy = F.coalesce(F.col(f"{a}__{b}__sxy"), F.lit(0).cast(_DEC))
-        r = _r(n, part(a, b, "s1"), part(b, a, "s1"), part(a, b, "s2"), part(b, a, "s2"), sxy)
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-        entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
-    return sums.select(F.inline(F.array(*entries)))
+    null_bits = sum((F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
+    cents = df.select(null_bits.alias("_nulls"), *[F.rint(F.col(c) * F.lit(100.0)).cast("decimal(18,0)").alias(c) for c in columns])
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    patterns = cents.groupBy("_nulls").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(columns)],
+        *[F.sum(F.col(columns[i]) * F.col(columns[j])).alias(f"_p{i}_{j}") for i, j in pairs],
+    )
+    terms = {"n": "_n", "sx": "_s{i}", "sy": "_s{j}", "sxx": "_p{i}_{i}", "syy": "_p{j}_{j}", "sxy": "_p{i}_{j}"}
+    entries = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(j).alias("j"),
+            F.lit(1 << i | 1 << j).alias("_used"),
+            *[F.col(source.format(i=i, j=j)).cast(_DEC).alias(term) for term, source in terms.items()],
+        )
+        for i, j in pairs
+    ]
+    given = patterns.select("_nulls", F.inline(F.array(*entries))).where(F.col("_nulls").bitwiseAND(F.col("_used")) == 0)
+    sums = given.groupBy("i", "j").agg(*[F.sum(t).alias(t) for t in terms])
+    found = sums.select("i", "j", _r(*[F.col(t) for t in terms]).alias("r"))
+    cells = [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    matrix = df.sparkSession.createDataFrame(cells, "column_a string, column_b string, i int, j int")
+    return matrix.join(F.broadcast(found), ["i", "j"], "left").select("column_a", "column_b", "r")  # one row per pair
 
 
 def _r(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
