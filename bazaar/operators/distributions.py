@@ -4,7 +4,7 @@ Histograms count rows per bin with a map-side combined aggregate and add
 the empty bins from a generated bin list. The kernel density is summed over
 distinct values (each weighted by its count) against a broadcast grid of
 points, so its cost is distinct values x points, not rows x points; the
-approximate variant first snaps values to a bin grid fine enough for a
+approximate variant first shares values out over a grid fine enough for a
 stated error bound. Samples are drawn by hashing a seed with the row key,
 which gives the same rows whatever the partitioning.
 """
@@ -138,35 +138,35 @@ def kernel_density(df: DataFrame, value: str, points: int = DENSITY_POINTS, bins
     return _kde(weighted, value, bounds, points, bins)
 
 
-# Largest slope of the standard normal density, 1 / sqrt(2 pi e).
-_MAX_SLOPE = 1.0 / math.sqrt(2.0 * math.pi * math.e)
+#: Bin edges per bandwidth of the approximate density.
+EDGES_PER_BANDWIDTH = 10
 
 
 def approximate_kernel_density(
-    df: DataFrame, value: str, rel_error: float = 0.01, points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS
+    df: DataFrame, value: str, points: int = DENSITY_POINTS, bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
-    """KDE from values snapped to the centres of fine equal bins.
+    """KDE from values shared out between the two nearest edges of a grid.
 
-    Snapping moves a value by at most half a bin width d, which changes
-    any density by at most d / (2 h^2) x max|phi'|. The bin count is chosen
-    so this stays below ``rel_error`` / 4 of the lower bound 1 / (range +
-    8 h) on the curve's largest value, so the work is bins x points however
-    many rows there are.
+    An edge gets the more of a row the nearer it lies (linear binning), which
+    replaces the kernel by straight lines between edges. With edges d apart
+    that moves a density by at most 0.21 (d / h)^2 of the curve's peak, 0.21
+    percent here. The number of edges is ten times the range over the
+    bandwidth: a few thousand for a million rows, growing with the fifth root of the rows.
     """
     bounds = _density_bounds(df, value)
-    spread = F.col("hi") - F.col("lo")
-    need = F.lit(4.0 * _MAX_SLOPE / (2.0 * rel_error)) * spread * (spread + F.lit(8.0) * F.col("h")) / (F.col("h") * F.col("h"))
-    sized = bounds.select("*", F.greatest(F.ceil(need), F.lit(1)).cast("double").alias("_bins"))
-    width = spread / F.col("_bins")
-    snapped_bin = F.least(F.floor((F.col(value) - F.col("lo")) / width), F.col("_bins") - 1)
-    weighted = (
+    width = F.col("h") / F.lit(float(EDGES_PER_BANDWIDTH))
+    place = (F.col(value) - F.col("lo")) / width
+    cells = (
         df.where(F.col(value).isNotNull())
-        .crossJoin(F.broadcast(sized))
-        .groupBy(snapped_bin.alias("_b"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"), F.first("_bins").alias("_bins"), F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-        .select((F.col("lo") + (F.col("_b") + 0.5) * (F.col("hi") - F.col("lo")) / F.col("_bins")).alias(value), "w")
+        .crossJoin(F.broadcast(bounds.select("lo", "h")))  # one row
+        .groupBy("lo", "h", F.floor(place).alias("_cell"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum(place - F.floor(place)).alias("_right"))
     )
-    return _kde(weighted, value, bounds, points, bins)
+    edges = F.array(
+        F.struct((F.col("lo") + F.col("_cell") * width).alias(value), (F.col("_rows") - F.col("_right")).alias("w")),
+        F.struct((F.col("lo") + (F.col("_cell") + 1) * width).alias(value), F.col("_right").alias("w")),
+    )
+    return _kde(cells.select(F.inline(edges)), value, bounds, points, bins)
 
 
 def hash_sample(df: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
