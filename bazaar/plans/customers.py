@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bazaar.functions import sql as S
 from bazaar.functions.numbers import cents_to_amount, round_even, to_cents
 from bazaar.operators import metrics as M
+from bazaar.operators.ranking import with_position
+from bazaar.session import materialize
 from bazaar.sources.tables import tidy_orders
 
 
@@ -89,6 +91,89 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(tidy_orders(spark, data_dir))
 
 
+def purchase_intervals(orders: DataFrame) -> DataFrame:
+    """One row per order but a customer's first: the order before it and the calendar days between.
+
+    Orders are numbered by customer and time over the whole table and joined
+    to their neighbour by number, so one customer's orders spread over many tasks.
+    """
+    columns = ["customer_id", "order_date", "order_id"]
+    placed = with_position(orders.select(*columns, "customer_tier"), [F.col(c) for c in columns])
+    before = placed.select(
+        (F.col("position") + 1).alias("position"),
+        F.col("customer_id").alias("_customer_before"),
+        F.col("order_id").alias("previous_order_id"),
+        F.col("order_date").alias("_date_before"),
+    )
+    pairs = placed.join(before, "position").where(F.col("customer_id") == F.col("_customer_before"))
+    days = F.datediff(F.to_date("order_date"), F.to_date("_date_before")).cast("bigint")
+    return pairs.select("customer_id", "customer_tier", "previous_order_id", "order_id", days.alias("days"))
+
+
+def summarize_intervals(intervals: DataFrame) -> DataFrame:
+    """Number, range, quartiles and mean of the intervals per customer and per tier of the later order.
+
+    Equal intervals are counted first, so a group is never larger than the number of days on record.
+    """
+    levels = F.array(
+        F.struct(F.lit("customer").alias("level"), F.col("customer_id").alias("label")),
+        F.struct(F.lit("tier").alias("level"), F.col("customer_tier").alias("label")),
+    )
+    counts = intervals.select("days", F.inline(levels)).groupBy("level", "label", "days").agg(F.count(F.lit(1)).alias("_n"))
+    mean = F.sum(F.col("days") * F.col("_n")).cast("double") / F.sum("_n").cast("double")
+    return counts.groupBy("level", "label").agg(
+        F.sum("_n").alias("intervals"),
+        F.min("days").alias("min_days"),
+        *[F.percentile("days", F.lit(q), F.col("_n")).alias(name) for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))],
+        F.max("days").alias("max_days"),
+        round_even(mean, 2).alias("avg_days"),
+    )
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers wait between orders; the single intervals are written as a table on the way."""
+    return summarize_intervals(materialize(purchase_intervals(tidy_orders(spark, data_dir)), "purchase-intervals"))
+
+
+def fifths(df: DataFrame, measure: str, key: str) -> Column:
+    """Score from 1 to 5 of a non-null measure: 1 + floor(5 * rows with a smaller value / all rows).
+
+    A score rises at four values only, those at each fifth of the sorted
+    rows; they are looked up by position, so equal values score alike.
+    """
+    rows = df.count()
+    ranks = [-(-fifth * rows // 5) for fifth in range(1, 5)]
+    placed = with_position(df.select(measure, key), [F.col(measure), F.col(key)])
+    at = {r["position"]: r[measure] for r in placed.where(F.col("position").isin(ranks)).collect()}  # four rows at most
+    return sum(((F.col(measure) > F.lit(at[r])).cast("bigint") for r in ranks if r in at), F.lit(1).cast("bigint"))
+
+
+def rfm_scores(orders: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every customer, each scored from 1 (worst) to 5."""
+    latest = orders.agg(F.to_date(F.max("order_date")).alias("_latest"))
+    customers = orders.groupBy("customer_id").agg(
+        F.to_date(F.max("order_date")).alias("_last"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum(to_cents("net_amount")), F.lit(0)).alias("_cents"),
+    )
+    days = F.datediff("_latest", "_last").cast("bigint")
+    customers = customers.crossJoin(F.broadcast(latest)).select("customer_id", "orders", "_cents", (-days).alias("_freshness"))
+    customers = materialize(customers, "customer-measures")
+    return customers.select(
+        "customer_id",
+        (-F.col("_freshness")).alias("recency_days"),
+        "orders",
+        cents_to_amount("_cents").alias("total_spend"),
+        fifths(customers, "_freshness", "customer_id").alias("recency_score"),
+        fifths(customers, "orders", "customer_id").alias("frequency_score"),
+        fifths(customers, "_cents", "customer_id").alias("spend_score"),
+    )
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm_scores(tidy_orders(spark, data_dir))
+
+
 # SQL twins (DuckDB, over views named like the tables) ---------------------
 
 _MONTHLY_SQL = f"""SELECT order_month, CAST(coalesce(sum({S.to_cents('net_amount')}), 0) AS DOUBLE) / 100.0 AS revenue,
@@ -126,3 +211,25 @@ SELECT k.cohort, k.months_since, CAST(s.cohort_size AS BIGINT) AS cohort_size, C
   {S.round_even('100.0 * CAST(k.active_customers AS DOUBLE) / CAST(s.cohort_size AS DOUBLE)', 2)} AS retention_pct
 FROM k JOIN s ON k.cohort = s.cohort
 """
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH o AS (SELECT customer_id, customer_tier, date_diff('day', CAST(lag(order_date) OVER w AS DATE), CAST(order_date AS DATE)) AS days
+  FROM tidy_orders WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)),
+l AS (SELECT 'customer' AS level, customer_id AS label, days FROM o WHERE days IS NOT NULL
+      UNION ALL SELECT 'tier', customer_tier, days FROM o WHERE days IS NOT NULL)
+SELECT level, label, CAST(count(*) AS BIGINT) AS intervals, CAST(min(days) AS BIGINT) AS min_days,
+  CAST(quantile_cont(days, 0.25) AS DOUBLE) AS p25, CAST(quantile_cont(days, 0.5) AS DOUBLE) AS p50,
+  CAST(quantile_cont(days, 0.75) AS DOUBLE) AS p75, CAST(max(days) AS BIGINT) AS max_days,
+  {S.round_even('CAST(sum(days) AS DOUBLE) / CAST(count(*) AS DOUBLE)', 2)} AS avg_days
+FROM l GROUP BY level, label
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (SELECT customer_id, date_diff('day', CAST(max(order_date) AS DATE), (SELECT CAST(max(order_date) AS DATE) FROM tidy_orders)) AS recency_days,
+  count(*) AS orders, coalesce(sum({S.to_cents('net_amount')}), 0) AS cents FROM tidy_orders GROUP BY customer_id)
+SELECT customer_id, CAST(recency_days AS BIGINT) AS recency_days, CAST(orders AS BIGINT) AS orders, CAST(cents AS DOUBLE) / 100.0 AS total_spend,
+  CAST(1 + (5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // (count(*) OVER ()) AS BIGINT) AS recency_score,
+  CAST(1 + (5 * (rank() OVER (ORDER BY orders) - 1)) // (count(*) OVER ()) AS BIGINT) AS frequency_score,
+  CAST(1 + (5 * (rank() OVER (ORDER BY cents) - 1)) // (count(*) OVER ()) AS BIGINT) AS spend_score
+FROM c
+"""

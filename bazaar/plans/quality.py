@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from bazaar import retail as R
 from bazaar.functions import sql as S
 from bazaar.functions.dates import parse_mixed_date
-from bazaar.functions.numbers import extract_number
+from bazaar.functions.numbers import cents_to_amount, extract_number, to_cents
 from bazaar.functions.text import is_missing, match_key, null_if_missing
 from bazaar.operators.canonical import canonicalize, lookup_key, lookup_table
 from bazaar.operators.dedup import dedup_by_key
+from bazaar.plans.clean_orders import clean_orders
+from bazaar.plans.cleaning import clean_ctes_sql
 from bazaar.plans.raw_lines import KEPT_LINES_SQL
 from bazaar.sources.tables import order_rows, value_aliases
 
@@ -32,36 +34,27 @@ def _stack(df: DataFrame, columns) -> DataFrame:
 def rejection_reasons(kept: DataFrame, aliases: DataFrame) -> DataFrame:
     """(column_name, reason, rows) over the 17 raw columns other than the ids.
 
-    Cells are unpivoted by kind (label, date, number, name), so each rule is
-    written once and every label needs only one vocabulary join.
+    Lines are unpivoted once; each cell is judged by the rule of its column's
+    kind (label, date, number, name), and all labels share one vocabulary join.
     """
-    missing = F.when(is_missing("value"), F.lit("missing"))
-
-    labels = _stack(kept, R.KEY_COLUMNS)
+    column, x = F.col("column_name"), F.col("_number")
+    is_label, is_number = column.isin(*R.KEY_COLUMNS), column.isin(*R.NUMERIC_COLUMNS)
+    cells = _stack(kept, [c for c in R.RAW_COLUMNS if c not in ("order_id", "customer_id")])
     table = lookup_table(aliases, kept)
-    probe = lookup_key(F.col("column_name"), match_key(F.col("value")))
-    labels = labels.join(table, probe == table["lookup_key"], "left")
-    label_reason = missing.when(F.col("canonical").isNull(), F.lit("unmapped"))
-
-    dates = _stack(kept, R.DATE_COLUMNS)
-    date_reason = missing.when(parse_mixed_date(F.col("value")).isNull(), F.lit("unparsed"))
-
-    nums = _stack(kept, R.NUMERIC_COLUMNS).withColumn("_x", extract_number(F.col("value")))
+    probe = F.when(is_label, lookup_key(column, match_key(F.col("value"))))
+    cells = cells.join(table, probe == table["lookup_key"], "left")
+    cells = cells.withColumn("_number", F.when(is_number, extract_number(F.col("value"))))
     low = F.create_map(*[e for c, (lo, _) in R.NUMERIC_RANGES.items() for e in (F.lit(c), F.lit(lo))])
     high = F.create_map(*[e for c, (_, hi) in R.NUMERIC_RANGES.items() for e in (F.lit(c), F.lit(hi))])
-    in_range = F.col("_x").between(low[F.col("column_name")], high[F.col("column_name")])
-    num_reason = missing.when(F.col("_x").isNull(), F.lit("unparsed")).when(~in_range, F.lit("out_of_range"))
-
-    names = _stack(kept, R.NAME_COLUMNS)
-    reasons = (
-        labels.select("column_name", label_reason.alias("reason"))
-        .unionByName(dates.select("column_name", date_reason.alias("reason")))
-        .unionByName(nums.select("column_name", num_reason.alias("reason")))
-        .unionByName(names.select("column_name", missing.alias("reason")))
-    )
-    return reasons.where(F.col("reason").isNotNull()).groupBy("column_name", "reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
+    unparsed_date = column.isin(*R.DATE_COLUMNS) & parse_mixed_date(F.col("value")).isNull()
+    reason = (
+        F.when(is_missing("value"), F.lit("missing"))
+        .when(is_label & F.col("canonical").isNull(), F.lit("unmapped"))
+        .when(unparsed_date | (is_number & x.isNull()), F.lit("unparsed"))
+        .when(is_number & ~x.between(low[column], high[column]), F.lit("out_of_range"))
     )
+    counts = cells.groupBy("column_name", reason.alias("reason")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return counts.where(F.col("reason").isNotNull())
 
 
 def rejected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +204,43 @@ VOCABULARY_COVERAGE_SQL = (
     + "SELECT va.vocabulary, va.alias, va.canonical, CAST(coalesce(keyed.n, 0) AS BIGINT) AS lines\n"
     + "FROM va LEFT JOIN keyed ON keyed.column_name = va.vocabulary AND keyed.match_key = va.alias"
 )
+
+
+def late_revenue(clean: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per order month: revenue in all, and of orders that arrived over 7 and over 30 days late.
+
+    ``kept`` holds the raw line that each clean order was made from.
+    """
+    arrivals = kept.select(null_if_missing("order_id").alias("order_id"), "ingested_at")
+    orders = clean.select("order_id", "order_month", "order_date", to_cents("net_amount").alias("_cents")).join(arrivals, "order_id")
+    lag = F.unix_micros("ingested_at") - wall_micros(F.col("order_date"))
+
+    def revenue(days: int | None) -> Column:
+        cents = F.col("_cents") if days is None else F.when(lag > F.lit(days * DAY_MICROS), F.col("_cents"))
+        return cents_to_amount(F.coalesce(F.sum(cents), F.lit(0)))
+
+    return orders.groupBy("order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        revenue(None).alias("revenue"),
+        revenue(7).alias("late_revenue"),
+        revenue(30).alias("very_late_revenue"),
+    )
+
+
+def late_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue a report would miss a week, or a month, after the orders."""
+    return late_revenue(clean_orders(spark, data_dir), dedup_by_key(order_rows(spark, data_dir), "order_id"))
+
+
+LATE_LINE_IMPACT_SQL = (
+    "WITH "
+    + clean_ctes_sql()
+    + f""",
+first_lines AS ({KEPT_LINES_SQL}),
+lagged AS (SELECT c.order_month, {S.to_cents('c.net_amount')} AS cents, epoch_us(l.ingested_at) - epoch_us(c.order_date) AS lag
+  FROM clean c JOIN first_lines l ON c.order_id = l.order_id)
+SELECT order_month, CAST(count(*) AS BIGINT) AS orders, CAST(coalesce(sum(cents), 0) AS DOUBLE) / 100.0 AS revenue,
+  CAST(coalesce(sum(cents) FILTER (WHERE lag > {7 * DAY_MICROS}), 0) AS DOUBLE) / 100.0 AS late_revenue,
+  CAST(coalesce(sum(cents) FILTER (WHERE lag > {30 * DAY_MICROS}), 0) AS DOUBLE) / 100.0 AS very_late_revenue
+FROM lagged GROUP BY order_month"""
+)
