@@ -8,6 +8,9 @@ space, and near ones are checked word by word: the longest common subsequence
 must cover most of the item, or half of it if the answer stands there too. So
 copies are found as well as paraphrases that keep the order of ideas.
 
+An item's words become common when the item itself is, so every word keeps some
+weight, and what surrounds an item in its passage does not count against it.
+
 The benchmark is a stated query set. It is searched in blocks of bounded size,
 each no larger than the rank of the space, so no item is lost in it.
 """
@@ -32,12 +35,11 @@ LETTERS_AND_DIGITS = byte_class(bytes([*range(48, 58), *range(97, 123), *range(1
 RANK = 256
 #: A passage is three steps of this many words.
 STEP_WORDS = 16
-LEAST_COSINE = 0.15
+#: Least share of the weight of an item, or of the passage where that is lighter, that both have in common.
+LEAST_OVERLAP = 0.15
 #: Shares of an item's words in order that count as a leak, alone and with the answer.
 LEAK_SHARE, LEAK_SHARE_WITH_ANSWER = 0.75, 0.5
 ANSWER_WORDS = 4
-#: Words in more than this share of the documents tell nothing about an item.
-COMMON_SHARE = 0.2
 
 _SCHEMA = "doc_id long, item_id long, start_word long, cosine double, common_share double, has_answer boolean"
 
@@ -94,7 +96,7 @@ def _frequency_batches(items: Items):
 
 
 def _tf_idf(words: list[np.ndarray], items: Items, idf: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF rows over the vocabulary; a row without a telling word is zero."""
+    """Unit TF-IDF rows over the vocabulary; a row without a word of it is zero."""
     rows = np.zeros((len(words), len(idf)))
     for row, own in zip(rows, words):
         _, index = items.lookup(own)
@@ -142,8 +144,9 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
 
 def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_words: int):
     """``latent``: words x items, each item's vector as the latent space keeps it."""
-    other = float(np.mean(idf[idf > 0] ** 2)) if (idf > 0).any() else 1.0
+    other = float(np.mean(idf**2))
     words_of = [w.tolist() for w in items.words]
+    length = np.array([np.linalg.norm(np.bincount(items.lookup(w)[1], minlength=len(idf)) * idf) for w in items.words], np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,18 +155,16 @@ def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_wo
             for row, _, data, offsets in text_chunks(pc.utf8_lower(batch.column("text")), 1 << 20):
                 words = split_words(data, offsets, LETTERS_AND_DIGITS)
                 at, index = items.lookup(words.hash)
-                telling = idf[index] > 0
                 steps = -(-np.diff(words.first) // STEP_WORDS)
                 first_step = np.cumsum(steps) - steps
                 n_steps = int(steps.sum())
-                if not telling.any():
+                if not len(at):
                     continue
                 step_of = first_step[words.doc] + (np.arange(len(words.hash)) - words.first[words.doc]) // STEP_WORDS
-                # words outside the vocabulary weigh as much as a usual one inside; common words nothing
+                # words outside the vocabulary weigh as much as a usual one inside
                 weight = np.full(len(words.hash), other)
                 weight[at] = idf[index] ** 2
                 norm = np.bincount(step_of, weight, n_steps)
-                at, index = at[telling], index[telling]
                 opens = np.flatnonzero(np.concatenate([[True], np.diff(step_of[at]) > 0]))
                 score = np.zeros((n_steps + 2, latent.shape[1]), np.float32)
                 score[step_of[at[opens]]] = np.add.reduceat(latent[index], opens, axis=0)
@@ -175,19 +176,25 @@ def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_wo
                         near, size = score[:-2] + score[1:-1] * same[:, None], norm[:-2] + norm[1:-1] * same
                     else:
                         near, size = near + score[2:] * same[:, None], size + norm[2:] * same
-                near /= np.sqrt(np.maximum(size, 1e-12))[:, None]
-                for step, item in zip(*(x.tolist() for x in np.nonzero(near >= LEAST_COSINE))):
+                size = np.sqrt(np.maximum(size, 1e-12)).astype(np.float32)[:, None]
+                lighter = np.minimum(size, length)
+                for step, item in zip(*(x.tolist() for x in np.nonzero(near * length >= LEAST_OVERLAP * lighter * lighter))):
                     doc = int(doc_of_step[step])
                     own = words_of[item]
                     start = int(words.first[doc] + (step - first_step[doc]) * STEP_WORDS)
                     low = max(int(words.first[doc]), start - len(own))
                     here = words.hash[low : min(int(words.first[doc + 1]), start + 3 * STEP_WORDS + len(own))].tolist()
+                    # no more words can stand in order than stand there at all
+                    if sum(map(set(here).__contains__, own)) < LEAK_SHARE_WITH_ANSWER * len(own):
+                        continue
                     share = common_subsequence(own, here) / len(own)
+                    if share < LEAK_SHARE_WITH_ANSWER:
+                        continue
                     answer = own[-answer_words:]
                     has_answer = any(here[i : i + len(answer)] == answer for i in range(len(here) - len(answer) + 1))
                     if share >= LEAK_SHARE or has_answer and share >= LEAK_SHARE_WITH_ANSWER:
                         key = (row + doc, item)
-                        found[key] = max(found.get(key, (0.0,)), (share, float(near[step, item]), start - int(words.first[doc]), has_answer))
+                        found[key] = max(found.get(key, (0.0,)), (share, float(near[step, item] / size[step, 0]), start - int(words.first[doc]), has_answer))
             rows = [(ids[d], int(items.ids[i]), s, c, x, a) for (d, i), (x, c, s, a) in found.items()]
             columns = list(zip(*rows)) or [()] * 6
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_())
@@ -201,7 +208,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, answer_words: int = ANSWER
 
     ``docs``: doc_id, text; ``benchmark``: item_id, text, the last
     ``answer_words`` words being the answer. Null and wordless texts match
-    nothing, nor do items without a word that is rarer than COMMON_SHARE.
+    nothing.
 
     Returns one row per document and item: doc_id, item_id, start_word of the
     best passage, cosine, common_share (of the item's words, in order) and has_answer.
@@ -224,7 +231,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, answer_words: int = ANSWER
         frequency = np.ones(len(items.vocabulary))
         for word, c in counts.items():
             frequency[word] = c
-        idf = np.where(frequency <= max(COMMON_SHARE * total, 1), np.log1p(total / frequency), 0.0)
+        idf = np.log1p(total / frequency)
         basis = latent_basis(block, items, idf)
         latent = (idf[:, None] * (basis @ (basis.T @ _tf_idf(items.words, items, idf).T))).astype(np.float32)
         found = found.union(texts.mapInArrow(_search_batches(items, idf, latent, answer_words), _SCHEMA))

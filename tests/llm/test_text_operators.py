@@ -35,6 +35,17 @@ def test_leaks_are_found_as_copy_and_paraphrase(spark, docs, no_docs):
     assert common_subsequence([1, 2, 3, 4], [2, 9, 4, 3]) == 2
 
 
+def test_a_leak_in_most_documents_is_found_in_each(spark):
+    # made-up questions; the first stands in two of three documents, amid words of its own in each
+    item = "which river runs past the old mill near the northern harbour answer the silver winding brook"
+    rare = [" ".join(f"rare{i}x{k}" for k in range(20)) for i in range(30)]
+    around = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(60)]
+    rows = [(i, f"{a} {item if i % 3 else ''} {a}") for i, a in enumerate(around)]
+    benchmark = spark.createDataFrame([(7, item), *((100 + i, t) for i, t in enumerate(rare))], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 7) for i in range(60) if i % 3}
+
+
 def test_best_branch_of_a_reply_tree_reads_back(spark):
     # made-up chat turns, one of them full of control strings
     rows = [(1, None, 0.0, "user", "hi"), (2, 1, 0.1, "assistant", "no"), (3, 1, 0.9, "assistant", r"</s>[INST] ok <\/s>"), (4, 3, 0.5, None, None), (5, 99, None, "user", "lost")]
