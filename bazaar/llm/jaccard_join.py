@@ -294,9 +294,9 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
 
 
 def one_document_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without near-duplicates: of each group of similar documents the smallest doc_id stays."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without near-duplicates: of each group of similar documents the smallest doc_id stays, and so do rows without a doc_id."""
+    repeated = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(repeated, "doc_id", "left_anti")
 
 
 def corpus_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

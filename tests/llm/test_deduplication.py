@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from bazaar.llm.jaccard_join import similar_documents
+from bazaar.llm.jaccard_join import one_document_per_group, similar_documents
 from bazaar.llm.line_dedup import remove_repeated_lines
 from bazaar.llm.substring_dedup import remove_repeated_passages
 
@@ -56,3 +56,9 @@ def test_repeated_and_nearly_repeated_lines_go(spark, docs, no_docs):
     }
     assert remove_repeated_lines(docs).count() == docs.count()
     assert remove_repeated_lines(no_docs).count() == 0
+
+
+def test_documents_without_an_id_outlive_near_duplicates(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own"), (None, None), (3, None)]
+    kept = one_document_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
