@@ -1,11 +1,12 @@
 """Licence notices in documents, by an exact set-similarity join with notice templates.
 
-Blocks are lines. A block matches a template when it holds at least the given
-share of the template's distinct words. Template words are ordered by how many
-blocks of the corpus hold them, rarest first. A matching block must hold one of
-a template's first few words in that order (prefix filter), must have enough
-words (length filter), and from the first common word on enough of the template
-must be left (positional filter). What passes is compared in full.
+Blocks are lines, and runs of words somewhat longer than the template, wherever
+the notice is wrapped. A block matches a template when it holds at least the
+given share of the template's distinct words. Template words are ordered by how
+many documents hold them, rarest first. A document with a matching block must
+hold one of a template's first few words in that order (prefix filter), and
+enough of its words in all (length filter). The blocks of what passes are
+compared in full.
 
 Short licence names are found as phrases as well. Everything is made of
 DataFrame expressions.
@@ -42,6 +43,8 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 CONTAINMENT = 0.8
+#: Length of a run of words, as a multiple of the template's own.
+RUN_LENGTH = 1.25
 
 _NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,40 +86,42 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     )
 
 
-def _word_set(text: Column) -> Column:
-    lowered = F.translate(F.trim(F.regexp_replace(text, _NOT_A_WORD, " ")), _UPPER, _LOWER)
-    return F.array_distinct(F.split(lowered, " "))
+def _words(text: Column) -> Column:
+    return F.split(F.translate(F.trim(F.regexp_replace(text, _NOT_A_WORD, " ")), _UPPER, _LOWER), " ")
 
 
 def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Blocks that hold at least ``containment`` of a template's words: doc_id, line_no, label, share."""
+    """Templates of which a block holds at least ``containment`` of the words: doc_id, label, share in the best block."""
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(templates)], "template int, label string, text string")
-    known = [(r.template, r.label, list(r.words)) for r in known.select("template", "label", _word_set(F.col("text")).alias("words")).collect()]
+    known = [(r.template, r.label, list(r.words)) for r in known.select("template", "label", _words(F.col("text")).alias("words")).collect()]
     vocabulary = sorted({w for _, _, words in known for w in words})
-    blocks = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # the global order: in how many blocks each template word stands; a bounded list
+    # the global order: in how many documents each template word stands; a bounded list
     wanted = F.array(*[F.lit(w) for w in vocabulary])
-    held = blocks.select(F.explode(F.array_intersect(_word_set(F.col("line")), wanted)).alias("word"))
+    held = docs.select(F.explode(F.array_intersect(wanted, _words(F.col("text")))).alias("word"))
     frequency = {r.word: r.n for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
     prefixes: set[str] = set()
     rows = []
     for template, label, words in known:
-        ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+        ordered = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
         least = ceil(containment * len(ordered) - 1e-9)
         prefixes.update(ordered[: len(ordered) - least + 1])
-        rows.append((template, label, ordered, least))
-    table = spark.createDataFrame(rows, "template int, label string, ordered array<string>, least int")
-    by_word = table.select("template", "label", "ordered", "least", F.posexplode("ordered").alias("place", "word")).where(F.col("place") <= F.size("ordered") - F.col("least"))
-    # most lines hold none of these words as a substring; those that do are split into words
-    near = blocks.where(F.col("line").rlike("(?i)" + "|".join(sorted(prefixes)))).select("doc_id", "line_no", _word_set(F.col("line")).alias("words"))
-    shared = F.size(F.array_intersect("ordered", "words"))
+        rows.append((template, label, ordered, least, ceil(RUN_LENGTH * len(words))))
+    table = spark.createDataFrame(rows, "template int, label string, ordered array<string>, least int, run int")
+    # most documents hold none of these words as a substring; those that do are split into words
+    near = docs.where(F.col("text").rlike("(?i)" + "|".join(sorted(prefixes)))).select("doc_id", "text", _words(F.col("text")).alias("words"))
+    near = near.withColumn("held", F.array_intersect(wanted, "words"))
+    # as many rows as there are templates; a document with too few of the words in all has no matching block
+    passed = near.join(F.broadcast(table), (F.size("held") >= F.col("least")) & (F.size(F.array_intersect("ordered", "held")) >= F.col("least")))
+    shared = lambda words: F.size(F.array_intersect("ordered", words))
+    # the best run of words begins with a word of the template
+    starts = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains("ordered", w), i + 1)), lambda i: i.isNotNull())
+    runs = F.array_max(F.transform(starts, lambda i: shared(F.slice("words", i, F.col("run")))))
+    lines = F.array_max(F.transform(F.split("text", "\n"), lambda line: shared(_words(line))))
     return (
-        near.select("doc_id", "line_no", "words", F.explode("words").alias("word"))
-        .join(F.broadcast(by_word), "word")  # as many rows as the templates have words
-        .where((F.size("words") >= F.col("least")) & (F.size("ordered") - F.col("place") >= F.col("least")))
-        .where(shared >= F.col("least"))
-        .select("doc_id", "line_no", "label", (shared / F.size("ordered")).alias("share"))
+        passed.select("doc_id", "label", "least", F.size("ordered").alias("n"), F.greatest(runs, lines).alias("shared"))
+        .where("shared >= least")
+        .select("doc_id", "label", (F.col("shared") / F.col("n")).alias("share"))
     )
 
 
@@ -130,7 +135,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, n_base (places of phrases), first_word and
     last_word (smallest and largest start of a phrase, else null), base_labels,
     labels (with those of templates) and score: 1 with a phrase, else the
-    largest share of a template's words in one line, 0 where none matches.
+    largest share of a template's words in one block, 0 where none matches.
     """
     matches = template_matches(docs).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     found = phrase_places(docs).join(materialize(matches, "license-matches"), "doc_id", "left")

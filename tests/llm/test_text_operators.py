@@ -99,3 +99,12 @@ def test_licence_phrases_and_templates(spark, no_docs):
     assert got[2][1:6] == (0, None, None, "", "bsd") and 0.8 <= got[2][6] < 1
     assert got[3] == (0, 0, None, None, "", "", 0.0) and got[4][1] == 0
     assert scan_licenses(no_docs).count() == 0
+
+
+def test_wrapped_licence_notices_are_found(spark):
+    mit = "# Permission is hereby granted, free of charge, to any person obtaining a copy\n#\n# of this software and associated documentation\n# files"
+    bsd = "x\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n"
+    mpl = "\n".join("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0".split())
+    scattered = mit.replace("\n", "\n" + "other words " * 40 + "\n")
+    docs = spark.createDataFrame([(1, mit), (2, bsd), (3, mpl), (4, scattered)], "doc_id long, text string")
+    assert {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()} == {1: ("mit", 1.0), 2: ("bsd", 1.0), 3: ("mpl", 1.0), 4: ("", 0.0)}
