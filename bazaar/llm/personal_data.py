@@ -6,8 +6,8 @@ strongly: of all places of a term, the share that lies within a few words of an
 entity, against the same share for any word. Terms above the disclosure
 threshold become spans of their own and are generalised with the entities.
 
-Counts cover the whole corpus. Only terms near at least a fixed share of all
-entities are weighed, which bounds their number whatever the corpus size.
+Counts cover the whole corpus and every term. However many terms disclose
+something, they stay in a table, which is joined with the words of the documents.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import log2
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ KINDS = ("email", "ip", "card", "phone")
 TERM_KIND = "term"
 #: Words on either side of an entity that count as near.
 REACH = 3
-#: Least share of all entities, and least number of them, that a weighed term is near to.
-ENTITY_SHARE, LEAST_ENTITIES = 0.0005, 20
+#: Least number of places near an entity that a term is judged by.
+LEAST_PLACES = 20
 #: Least share of a term's places near an entity, and least information (bits) that the term gives about one.
 DISCLOSURE_SHARE, DISCLOSURE_BITS = 0.5, 2.0
+#: Disclosing terms are told from most other words by this many upper bits of a checksum.
+FILTER_BITS = 20
 
 _DIGIT = re.compile("[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -88,45 +91,66 @@ def _near_words(text: str, entities: list[tuple[str, int, int]]) -> set[tuple[in
     return {(a, b) for a, b in near if not any(a < end and start < b for _, start, end in entities)}
 
 
-def _context_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Terms near entities with their counts; the term null counts the entities."""
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each term stands near an entity, and anywhere; the term null counts entities and words."""
     for batch in batches:
-        counts: Counter = Counter()
+        near: Counter = Counter()
+        words: Counter = Counter()
         for text in batch.column("text").to_pylist():
-            if text and (entities := find_entities(text)):
-                counts[None] += len(entities)
-                counts.update(text[a:b].lower() for a, b in _near_words(text, entities))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["term", "n"])
-
-
-def _place_batches(terms: list[str]):
-    """How often each of the terms stands anywhere; the term null counts all words."""
-    wanted = frozenset(terms)
+            if text:
+                words.update(_WORD.findall(text))
+                if entities := find_entities(text):
+                    near[None] += len(entities)
+                    near.update(text[a:b].lower() for a, b in _near_words(text, entities))
+        places: Counter = Counter({None: words.total()})
+        for word, n in words.items():
+            places[word.lower()] += n
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(places), pa.string()), pa.array([near[t] for t in places], pa.int64()), pa.array(list(places.values()), pa.int64())],
+            names=["term", "near", "n"],
+        )
+
+
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """Terms whose presence gives an entity away, in lower case: one column, term."""
+    counts = docs.select("text").mapInArrow(_count_batches, "term string, near long, n long").groupBy("term").agg(F.sum("near").alias("near"), F.sum("n").alias("n"))
+    counts = counts.withColumn("share", F.col("near") / F.greatest("near", "n"))
+    judged = materialize(counts.where(f"term is null or near >= {LEAST_PLACES} and share >= {DISCLOSURE_SHARE}"), "term-counts")
+    total = judged.where("term is null").first()
+    usual = min(1.0, 2 * REACH * total.near / total.n) if total and total.n else 1.0
+    return judged.where(F.col("term").isNotNull() & (F.col("share") >= usual * 2**DISCLOSURE_BITS)).select("term")
+
+
+def _word_batches(marked: np.ndarray):
+    """The distinct words of each text that may be disclosing terms, with the text's key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter = Counter()
-            for text in batch.column("text").to_pylist():
-                words = Counter(_WORD.findall(text.lower())) if text else {}
-                counts[None] += sum(words.values())
-                for term in wanted.intersection(words):
-                    counts[term] += words[term]
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["term", "n"])
+            keys, terms = [], []
+            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist()):
+                own = {w.lower() for w in set(_WORD.findall(text or ""))}
+                own = [w for w in own if marked[crc32(w.encode()) >> 32 - FILTER_BITS]]
+                keys += [key] * len(own)
+                terms += own
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(terms, pa.string())], names=["text_key", "term"])
 
     return run
 
 
-def disclosing_terms(docs: DataFrame) -> list[str]:
-    """Terms whose presence gives an entity away; at most 2 * REACH / ENTITY_SHARE are weighed."""
-    texts = docs.select("text")
-    near = materialize(texts.mapInArrow(_context_batches, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")), "entity-context")
-    entities = (near.where("term is null").first() or {"n": 0})["n"]
-    weighed = {r.term: r.n for r in near.where(F.col("term").isNotNull() & (F.col("n") >= max(LEAST_ENTITIES, ENTITY_SHARE * entities))).collect()}
-    if not weighed:
-        return []
-    places = {r.term: r.n for r in texts.mapInArrow(_place_batches(list(weighed)), "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    usual = min(1.0, 2 * REACH * entities / places[None])
-    return sorted(t for t, n in weighed.items() if (share := n / max(n, places.get(t, 0))) >= DISCLOSURE_SHARE and log2(share / usual) >= DISCLOSURE_BITS)
+def _with_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """doc_id and text of every row, and the array ``terms`` of the given terms in it, null without any."""
+    rows = docs.select("doc_id", "text")
+    # at most 2 ** FILTER_BITS numbers, however many terms there are
+    slots = terms.select(F.shiftright(F.crc32(F.col("term").cast("binary")), 32 - FILTER_BITS).alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    if not len(slots):
+        return rows.withColumn("terms", F.lit(None).cast("array<string>"))
+    marked = np.zeros(1 << FILTER_BITS, bool)
+    marked[slots] = True
+    # equal texts hold equal terms, so their hash serves as a key where doc_id is null or repeated
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    words = rows.select("text_key", "text").mapInArrow(_word_batches(marked), "text_key long, term string")
+    held = materialize(words.join(terms, "term").groupBy("text_key").agg(F.collect_set("term").alias("terms")), "held-terms")
+    return rows.join(held, "text_key", "left").select("doc_id", "text", "terms")
 
 
 def _written(spans: list[tuple[str, int, int]]) -> str:
@@ -143,16 +167,14 @@ def sanitise(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*out, text[free:]])
 
 
-def _span_batches(terms: list[str], with_text: bool):
-    disclosing = re.compile(r"(?<![^\W_])(?:" + "|".join(map(re.escape, terms)) + r")(?![^\W_])", re.IGNORECASE) if terms else None
-
+def _span_batches(with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
+            for text, terms in zip(batch.column("text"), batch.column("terms")):
+                text, terms = text.as_py() or "", frozenset(terms.as_py() or ())
                 base = find_entities(text)
-                spans = base + ([(TERM_KIND, *m.span()) for m in disclosing.finditer(text)] if disclosing else [])
+                spans = base + ([(TERM_KIND, *m.span()) for m in _WORD.finditer(text) if m[0].lower() in terms] if terms else [])
                 counts = Counter(kind for kind, _, _ in base)
                 row = [*(counts[k] for k in KINDS), hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans)]
                 rows.append([*row, sanitise(text, spans)] if with_text else row)
@@ -173,7 +195,7 @@ def find_personal_data(docs: DataFrame, with_text: bool = True) -> DataFrame:
     kind:start:end, disclosing terms last) and, if asked for, the sanitised text.
     """
     schema = "doc_id long, " + ", ".join(f"n_{k} long" for k in KINDS) + ", base_sha256 string, spans string" + ", text string" * with_text
-    return docs.select("doc_id", "text").mapInArrow(_span_batches(disclosing_terms(docs), with_text), schema)
+    return _with_terms(docs, disclosing_terms(docs)).mapInArrow(_span_batches(with_text), schema)
 
 
 def corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,12 @@ def test_wrapped_licence_notices_are_found(spark):
     scattered = mit.replace("\n", "\n" + "other words " * 40 + "\n")
     docs = spark.createDataFrame([(1, mit), (2, bsd), (3, mpl), (4, scattered)], "doc_id long, text string")
     assert {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs).collect()} == {1: ("mit", 1.0), 2: ("bsd", 1.0), 3: ("mpl", 1.0), 4: ("", 0.0)}
+
+
+def test_a_rare_disclosing_term_is_found_among_many_entities(spark):
+    # made-up addresses: 60,000 in all, 22 of them beside the made-up code name
+    many = ("u@mail.example " + "word " * 26) * 1000
+    rows = [(i, many) for i in range(60)] + [(None, f"Zorvex u{i}@mail.example " + "word " * 26) for i in range(22)] + [(100, "what zorvex did")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert [r.text for r in found.where("doc_id = 100").collect()] == ["what [TERM] did"]
+    assert found.where("doc_id is null and text like '[TERM] [EMAIL] word%'").count() == 22 and found.count() == len(rows)
