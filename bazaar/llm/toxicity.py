@@ -27,8 +27,9 @@ from bazaar.llm.words import ASCII_LOWER, _BYTE_VALUES, Runs, _byte_powers, byte
 LETTERS = byte_class(bytes([*range(97, 123), *range(128, 256)]))
 NGRAM_BYTES = (3, 4, 5, 6)
 BUCKETS = 1 << 20  # the upper 20 bits of a hash
-#: N-grams in fewer training documents get no vector; they would only learn single texts by heart.
-LEAST_DOCUMENTS = 16
+#: An n-gram whose number of toxic documents is z standard deviations off the usual counts z^2 / (z^2 + SHRINKAGE).
+#: So a few documents are enough where all are toxic, and single texts are not learned by heart.
+SHRINKAGE = 30
 PASSAGE_WORDS = 16
 TRAINING_DOCUMENTS = 4_000
 
@@ -75,7 +76,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
     ``weight`` gives each document's share in the loss.
     """
     word_ids, grams, sizes, firsts, bounds, kept = [], [], [], [], [0], []
-    documents = np.zeros(BUCKETS)  # that hold each n-gram
+    documents, toxic_documents = np.zeros((2, BUCKETS))  # that hold each n-gram
     n_words = n_passages = 0
     for row, stop, data, offsets in text_chunks(texts):
         data = ASCII_LOWER[data]
@@ -83,8 +84,9 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         values, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
         g, n = _word_grams(data, words.start[first], words.end[first])
         passage, by_doc = _passages(words)
-        held_by = np.bincount(np.unique(words.doc * len(values) + inverse) % max(1, len(values)), minlength=len(values))
-        documents += np.bincount(g, np.repeat(held_by, n), BUCKETS)
+        doc, word = np.divmod(np.unique(words.doc * len(values) + inverse), max(1, len(values)))
+        documents += np.bincount(g, np.repeat(np.bincount(word, minlength=len(values)), n), BUCKETS)
+        toxic_documents += np.bincount(g, np.repeat(np.bincount(word, toxic[row + doc], len(values)), n), BUCKETS)
         word_ids.append((inverse + sum(map(len, sizes))).astype(np.int32))
         grams.append(g)
         sizes.append(n)
@@ -96,8 +98,10 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         n_passages += len(passage)
     if not kept or not sum(map(len, kept)):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -700.0)  # nothing learned: nothing is toxic
-    # only n-grams of several documents get a vector
-    known = np.flatnonzero(documents >= LEAST_DOCUMENTS)
+    known = np.flatnonzero(documents)
+    usual = toxic.mean()
+    evidence = (toxic_documents[known] - usual * documents[known]) ** 2 / (usual * (1 - usual) * documents[known] + 1)
+    trust = evidence / (evidence + SHRINKAGE)
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
     held = []  # n-grams with a vector, by word
@@ -122,7 +126,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
     for _ in range(rounds):
         by_word = np.zeros(len(size), np.float32)
         if len(filled):
-            by_word[filled] = np.add.reduceat((table @ (head[:, 1] - head[:, 0])).astype(np.float32)[gram], start_of[filled])
+            by_word[filled] = np.add.reduceat((trust * (table @ (head[:, 1] - head[:, 0]))).astype(np.float32)[gram], start_of[filled])
         margin = np.add.reduceat(by_word[word_of], first) / total
         # the most toxic passage of each document
         top = np.maximum.reduceat(margin, bounds[:-1])
@@ -132,14 +136,14 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         doc, w = _ranges(first[passage], ends[passage] - first[passage])
         w = word_of[w]
         word, g = _ranges(start_of[w], held[w])
-        pull = np.bincount(gram[g], (slope / total[passage])[doc][word], len(known))
+        pull = trust * np.bincount(gram[g], (slope / total[passage])[doc][word], len(known))
         toward = table.T @ pull
         steps = [np.outer(pull, head[:, 1] - head[:, 0]), np.stack([-toward, toward], 1), np.array([-slope.sum(), slope.sum()])]
         for value, step, seen in zip((table, head, bias), steps, speed):
             seen += step * step
             value -= rate * step / np.sqrt(seen)
     out = np.zeros(BUCKETS, np.float32)
-    out[known] = table @ (head[:, 1] - head[:, 0])
+    out[known] = trust * (table @ (head[:, 1] - head[:, 0]))
     return ToxicityModel(out, float(bias[1] - bias[0]))
 
 
@@ -172,13 +176,20 @@ def held_out(doc_id: Column) -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Train on at most ``most`` labelled documents that are not held out, half of them toxic where there are enough.
 
-    The choice follows a hash of doc_id. Null labels and texts are not used.
-    The loss weighs both classes by their true shares.
+    The choice follows a hash of doc_id and takes turns between the languages
+    (column lang, if there is one), so that small ones are represented. Null
+    labels and texts are not used. The loss weighs both classes by their true shares.
     """
     usable = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     counts = {r.toxic: r.n for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = usable.where("toxic = 1").orderBy(*order).limit(most // 2).union(usable.where("toxic = 0").orderBy(*order).limit(most // 2))
+    if "lang" in docs.columns:
+        languages = docs.where("text is not null").groupBy("doc_id").agg(F.coalesce(F.min("lang"), F.lit("")).alias("lang"))
+        usable = usable.join(languages, "doc_id")
+        usable = usable.join(usable.groupBy("toxic", "lang").agg(F.count("*").alias("n")), ["toxic", "lang"])
+        # of n evenly spread numbers the k-th smallest is about k / n: its turn is k in every language
+        order = [F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("n").cast("double"), "doc_id"]
+    chosen = usable.where("toxic = 1").orderBy(*order).limit(most // 2).union(usable.where("toxic = 0").orderBy(*order).limit(most // 2)).select("doc_id", "toxic")
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toArrow()
     toxic = np.array(sample["toxic"].to_pylist(), np.int64)
     weight = np.ones(len(toxic))

@@ -117,3 +117,19 @@ def test_a_rare_disclosing_term_is_found_among_many_entities(spark):
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     assert [r.text for r in found.where("doc_id = 100").collect()] == ["what [TERM] did"]
     assert found.where("doc_id is null and text like '[TERM] [EMAIL] word%'").count() == 22 and found.count() == len(rows)
+
+
+def test_toxicity_learns_rare_insults_and_small_languages(spark):
+    rng = random.Random(6)
+    plain = {lang: ["".join(rng.choice(letters) for _ in range(6)) for _ in range(300)] for lang, letters in (("a", "aeioulnrst"), ("b", "bcdfghjkmp"))}
+    # made-up insults: "grobnax" stands in 12 of 400 texts; "quyzzek" only in the small language b
+    few = [(i, " ".join(rng.choices(plain["a"], k=20)) + " grobnax" * (i < 12), int(i < 12), "a") for i in range(400)]
+    many = [(i, " ".join(rng.choices(plain["a"], k=20)) + " grobnax" * (i % 2), i % 2, "a") for i in range(3000)]
+    many += [(i, " ".join(rng.choices(plain["b"], k=20)) + " quyzzek" * (i % 2), i % 2, "b") for i in range(3000, 3060)]
+    for rows, most, insult, lang in ((few, 4000, "grobnax", "a"), (many, 80, "quyzzek", "b")):
+        table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+        model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"), most)
+        words = " ".join(plain[lang][:9])
+        fresh = spark.createDataFrame([(1, f"{words} {insult}"), (2, words)], "doc_id long, text string")
+        score = {r.doc_id: r.score for r in toxicity.score_toxicity(fresh, model).collect()}
+        assert score[1] > 0.5 > score[2]
