@@ -1,4 +1,4 @@
-"""Documents that hold benchmark items, by latent semantic retrieval.
+"""Documents that hold benchmark items, by TF-IDF retrieval.
 
 Benchmark items become TF-IDF vectors over their own words, weighted by how
 many documents of the whole corpus hold each word. A randomised singular value
@@ -12,7 +12,8 @@ An item's words become common when the item itself is, so every word keeps some
 weight, and what surrounds an item in its passage does not count against it.
 
 The benchmark is a stated query set. It is searched in blocks of bounded size,
-each no larger than the rank of the space, so no item is lost in it.
+each no larger than the rank of the space. So the space keeps every item's
+TF-IDF vector whole, and no item is lost in it.
 """
 
 from __future__ import annotations
