@@ -1,6 +1,6 @@
-"""Removal of long passages that also stand elsewhere, by relative Lempel-Ziv parsing.
+"""Removal of long passages that also stand elsewhere, by equal windows of words.
 
-Every document is factored against the whole corpus as reference. The
+Every document is compared with the whole corpus as reference. The
 reference index is distributed: each window of ``window`` words belongs to the
 block of its anchor, the n-gram with the smallest hash in the window, so equal
 windows always meet in the same block and a document is compared only with
