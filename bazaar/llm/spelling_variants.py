@@ -38,7 +38,7 @@ def latin_words(data: np.ndarray, offsets: np.ndarray):
     return split_words(np.where(keep, data, np.uint8(32)), offsets), data
 
 
-def _count_batches(least_letters: int, most_held: int = 1 << 19):
+def _count_batches(least_letters: int, most_held: int = 1 << 18):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[bytes] = Counter()
 
@@ -48,7 +48,7 @@ def _count_batches(least_letters: int, most_held: int = 1 << 19):
             return out
 
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column("text"), 1 << 22):
+            for _, _, data, offsets in text_chunks(batch.column("text")):
                 words, data = latin_words(data, offsets)
                 _, first, n = np.unique(words.hash, return_index=True, return_counts=True)
                 start, end = words.start[first], words.end[first]
