@@ -148,8 +148,8 @@ def fifths(df: DataFrame, measure: str, key: str) -> Column:
     return sum(((F.col(measure) > F.lit(at[r])).cast("bigint") for r in ranks if r in at), F.lit(1).cast("bigint"))
 
 
-def rfm_scores(orders: DataFrame) -> DataFrame:
-    """Recency, frequency and spend of every customer, each scored from 1 (worst) to 5."""
+def customer_measures(orders: DataFrame) -> DataFrame:
+    """Per customer, written once: orders, spend in cents and freshness (minus the days since the latest order of all)."""
     latest = orders.agg(F.to_date(F.max("order_date")).alias("_latest"))
     customers = orders.groupBy("customer_id").agg(
         F.to_date(F.max("order_date")).alias("_last"),
@@ -158,7 +158,12 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     )
     days = F.datediff("_latest", "_last").cast("bigint")
     customers = customers.crossJoin(F.broadcast(latest)).select("customer_id", "orders", "_cents", (-days).alias("_freshness"))
-    customers = materialize(customers, "customer-measures")
+    return materialize(customers, "customer-measures")
+
+
+def rfm_scores(orders: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every customer, each scored from 1 (worst) to 5."""
+    customers = customer_measures(orders)
     return customers.select(
         "customer_id",
         (-F.col("_freshness")).alias("recency_days"),
