@@ -3,17 +3,16 @@
 Benchmark items become TF-IDF vectors over their own words, weighted by how
 many documents of the whole corpus hold each word. A randomised singular value
 decomposition, summed over the benchmark's partitions, gives their latent
-space. Every passage of every document is compared with all items in that
-space, and near ones are checked word by word: the longest common subsequence
+space. A passage of a document is compared in that space with the items that it
+shares some rare words with, and near ones are checked word by word: the longest common subsequence
 must cover most of the item, or half of it if the answer stands there too. So
 copies are found as well as paraphrases that keep the order of ideas.
 
 An item's words become common when the item itself is, so every word keeps some
 weight, and what surrounds an item in its passage does not count against it.
 
-The benchmark is a stated query set. It is searched in blocks of bounded size,
-each no larger than the rank of the space. So the space keeps every item's
-TF-IDF vector whole, and no item is lost in it.
+The benchmark is a stated query set. It is searched in blocks of bounded size.
+The space of a block keeps most of every item's vector, so no item is lost in it.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import read_corpus_table
-from bazaar.llm.words import byte_class, split_words, text_chunks
+from bazaar.llm.words import byte_class, ranges, split_words, text_chunks
 from bazaar.session import materialize
 
 #: Digits, letters a-z (texts are in lower case), and every byte of a character beyond ASCII.
@@ -41,6 +40,10 @@ LEAST_OVERLAP = 0.15
 #: Shares of an item's words in order that count as a leak, alone and with the answer.
 LEAK_SHARE, LEAK_SHARE_WITH_ANSWER = 0.75, 0.5
 ANSWER_WORDS = 4
+#: Rare words of an item that a passage must hold before the two are compared.
+LEAST_RARE_WORDS = 3
+#: Share of every item's weight that the latent space keeps at least.
+KEPT_WEIGHT = 0.9
 
 _SCHEMA = "doc_id long, item_id long, start_word long, cosine double, common_share double, has_answer boolean"
 
@@ -110,6 +113,7 @@ def latent_basis(benchmark: DataFrame, items: Items, idf: np.ndarray, rank: int
 
     Randomised range finder: every partition adds up A'(A G) over its own items
     for a common random G; the sums are as small as the vocabulary times the rank.
+    The space gets as few dimensions as keep ``KEPT_WEIGHT`` of every item.
     """
     rank = min(rank, len(items.ids), len(idf))
     basis = np.random.default_rng(1).normal(size=(len(idf), rank))
@@ -127,7 +131,10 @@ def latent_basis(benchmark: DataFrame, items: Items, idf: np.ndarray, rank: int
     for _ in range(power_steps + 1):
         parts = benchmark.select("text").coalesce(8).mapInArrow(sketch(basis), "part binary").toLocalIterator()
         basis = np.linalg.qr(sum(np.frombuffer(p.part).reshape(basis.shape) for p in parts))[0]
-    return basis
+    items_in_space = basis.T @ _tf_idf(items.words, items, idf).T
+    turned, _, _ = np.linalg.svd(items_in_space, full_matrices=False)
+    kept = np.cumsum((turned.T @ items_in_space) ** 2, axis=0).min(axis=1)
+    return (basis @ turned)[:, : int(np.searchsorted(kept, KEPT_WEIGHT * kept[-1])) + 1]
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -143,11 +150,32 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def _rare_words(items: Items, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """An inverted index from words to the items that they are rare words of.
+
+    A passage with a share s of an item's n words holds at least k of its
+    n - s * n + k rarest ones, so only those are indexed: first posting of each
+    word, item and number of places per posting, and k for every item.
+    """
+    postings, needed = [], []
+    for i, own in enumerate(items.words):
+        index = np.searchsorted(items.vocabulary, own)
+        least = -(-len(own) * LEAK_SHARE_WITH_ANSWER // 1)
+        k = min(LEAST_RARE_WORDS, least)
+        word, times = np.unique(index[np.argsort(-idf[index], kind="stable")][: int(len(own) - least + k)], return_counts=True)
+        postings.append(np.stack([word, np.full(len(word), i), times]))
+        needed.append(k)
+    word, item, times = np.concatenate(postings, axis=1)
+    order = np.argsort(word, kind="stable")
+    return np.searchsorted(word[order], np.arange(len(idf) + 1)), item[order], times[order], np.array(needed, np.float32)
+
+
 def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_words: int):
     """``latent``: words x items, each item's vector as the latent space keeps it."""
     other = float(np.mean(idf**2))
     words_of = [w.tolist() for w in items.words]
-    length = np.array([np.linalg.norm(np.bincount(items.lookup(w)[1], minlength=len(idf)) * idf) for w in items.words], np.float32)
+    length = np.array([np.linalg.norm(np.bincount(items.lookup(w)[1], minlength=len(idf)) * idf) for w in items.words])
+    first_posting, posting_item, posting_times, needed = _rare_words(items, idf)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,30 +184,33 @@ def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_wo
             for row, _, data, offsets in text_chunks(pc.utf8_lower(batch.column("text")), 1 << 20):
                 words = split_words(data, offsets, LETTERS_AND_DIGITS)
                 at, index = items.lookup(words.hash)
-                steps = -(-np.diff(words.first) // STEP_WORDS)
-                first_step = np.cumsum(steps) - steps
-                n_steps = int(steps.sum())
                 if not len(at):
                     continue
-                step_of = first_step[words.doc] + (np.arange(len(words.hash)) - words.first[words.doc]) // STEP_WORDS
-                # words outside the vocabulary weigh as much as a usual one inside
+                steps = -(-np.diff(words.first) // STEP_WORDS)
+                first_step = np.cumsum(steps) - steps
+                doc_of_step = np.repeat(np.arange(len(steps)), steps)
+                start_of = words.first[doc_of_step] + (np.arange(len(doc_of_step)) - first_step[doc_of_step]) * STEP_WORDS
+                end_of = np.minimum(start_of + 3 * STEP_WORDS, words.first[doc_of_step + 1])  # a passage ends with its document
+                # rare words of each item in each step, then in each passage
+                hit, posting = ranges(first_posting[index], first_posting[index + 1] - first_posting[index])
+                step_of = np.searchsorted(start_of, at[hit], "right") - 1
+                rare = np.bincount(step_of * len(words_of) + posting_item[posting], posting_times[posting], len(start_of) * len(words_of)).astype(np.float32).reshape(-1, len(words_of))
+                passage = rare.copy()
+                for ahead in (1, 2):
+                    same = doc_of_step[ahead:] == doc_of_step[:-ahead]
+                    passage[:-ahead] += rare[ahead:] * same[:, None]
+                step, item = np.nonzero(passage >= needed)
+                # the weight that a passage and an item have in common; words outside the vocabulary weigh as much as a usual one inside
                 weight = np.full(len(words.hash), other)
                 weight[at] = idf[index] ** 2
-                norm = np.bincount(step_of, weight, n_steps)
-                opens = np.flatnonzero(np.concatenate([[True], np.diff(step_of[at]) > 0]))
-                score = np.zeros((n_steps + 2, latent.shape[1]), np.float32)
-                score[step_of[at[opens]]] = np.add.reduceat(latent[index], opens, axis=0)
-                norm = np.append(norm, [0, 0])
-                doc_of_step = np.append(np.repeat(np.arange(len(steps)), steps), [-1, -2])
-                for ahead in (1, 2):  # a passage ends with its document
-                    same = doc_of_step[:-2] == doc_of_step[ahead : ahead + n_steps]
-                    if ahead == 1:
-                        near, size = score[:-2] + score[1:-1] * same[:, None], norm[:-2] + norm[1:-1] * same
-                    else:
-                        near, size = near + score[2:] * same[:, None], size + norm[2:] * same
-                size = np.sqrt(np.maximum(size, 1e-12)).astype(np.float32)[:, None]
-                lighter = np.minimum(size, length)
-                for step, item in zip(*(x.tolist() for x in np.nonzero(near * length >= LEAST_OVERLAP * lighter * lighter))):
+                total = np.append(0, np.cumsum(weight))
+                size = np.sqrt(np.maximum(total[end_of[step]] - total[start_of[step]], 1e-12))
+                low = np.searchsorted(at, start_of[step])
+                pair, word = ranges(low, np.searchsorted(at, end_of[step]) - low)
+                near = np.bincount(pair, latent[index[word], item[pair]], len(step))
+                lighter = np.minimum(size, length[item])
+                alike = near * length[item] >= LEAST_OVERLAP * lighter * lighter
+                for step, item, cosine in zip(step[alike].tolist(), item[alike].tolist(), (near / size)[alike].tolist()):
                     doc = int(doc_of_step[step])
                     own = words_of[item]
                     start = int(words.first[doc] + (step - first_step[doc]) * STEP_WORDS)
@@ -195,7 +226,7 @@ def _search_batches(items: Items, idf: np.ndarray, latent: np.ndarray, answer_wo
                     has_answer = any(here[i : i + len(answer)] == answer for i in range(len(here) - len(answer) + 1))
                     if share >= LEAK_SHARE or has_answer and share >= LEAK_SHARE_WITH_ANSWER:
                         key = (row + doc, item)
-                        found[key] = max(found.get(key, (0.0,)), (share, float(near[step, item] / size[step, 0]), start - int(words.first[doc]), has_answer))
+                        found[key] = max(found.get(key, (0.0,)), (share, cosine, start - int(words.first[doc]), has_answer))
             rows = [(ids[d], int(items.ids[i]), s, c, x, a) for (d, i), (x, c, s, a) in found.items()]
             columns = list(zip(*rows)) or [()] * 6
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_())

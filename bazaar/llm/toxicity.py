@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import read_corpus_table
-from bazaar.llm.words import ASCII_LOWER, _BYTE_VALUES, Runs, _byte_powers, byte_class, split_words, text_chunks
+from bazaar.llm.words import ASCII_LOWER, _BYTE_VALUES, Runs, _byte_powers, byte_class, ranges, split_words, text_chunks
 
 #: Letters: a-z after lower-casing, and every byte of a character beyond ASCII.
 LETTERS = byte_class(bytes([*range(97, 123), *range(128, 256)]))
@@ -32,6 +32,8 @@ BUCKETS = 1 << 20  # the upper 20 bits of a hash
 SHRINKAGE = 30
 PASSAGE_WORDS = 16
 TRAINING_DOCUMENTS = 4_000
+#: Bytes of text to train on, half of them toxic; a text longer than a sixteenth of this is not used for training.
+TRAINING_BYTES = 64 << 20
 
 
 @dataclass
@@ -42,12 +44,6 @@ class ToxicityModel:
     bias: float
 
 
-def _ranges(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers start, start + 1, ... of every range, and the range each belongs to."""
-    owner = np.repeat(np.arange(len(start)), count)
-    return owner, start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-
-
 def _word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """N-gram buckets of the given words, word by word, and how many each word has (one at least: the word itself)."""
     runs = Runs(_BYTE_VALUES[data], _byte_powers)
@@ -55,7 +51,7 @@ def _word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[n
     grams = [runs.hash(start, end) * np.uint64(3)]
     owner = [np.arange(len(start))]
     for n in NGRAM_BYTES:
-        word, at = _ranges(start, np.maximum(length - n + 1, 0))
+        word, at = ranges(start, np.maximum(length - n + 1, 0))
         grams.append(runs.hash(at, at + n))
         owner.append(word)
     owner = np.concatenate(owner)
@@ -66,10 +62,15 @@ def _word_grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[n
 def _passages(words) -> tuple[np.ndarray, np.ndarray]:
     """First word of every passage, and the first passage of every document (one more entry than documents)."""
     count = -(-np.diff(words.first) // PASSAGE_WORDS)
-    doc, within = _ranges(np.zeros(len(count), np.int64), count)
+    doc, within = ranges(np.zeros(len(count), np.int64), count)
     return words.first[doc] + within * PASSAGE_WORDS, np.concatenate([[0], np.cumsum(count)])
 
 
+def _nothing_learned() -> ToxicityModel:
+    """Nothing is toxic."""
+    return ToxicityModel(np.zeros(BUCKETS, np.float32), -700.0)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: int = 8, rounds: int = 100, rate: float = 1.0, seed: int = 1) -> ToxicityModel:
     """Fit embeddings and softmax jointly by full-batch gradients; texts without a word are left out.
 
@@ -97,7 +98,7 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         n_words += len(words.hash)
         n_passages += len(passage)
     if not kept or not sum(map(len, kept)):
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), -700.0)  # nothing learned: nothing is toxic
+        return _nothing_learned()
     known = np.flatnonzero(documents)
     usual = toxic.mean()
     evidence = (toxic_documents[known] - usual * documents[known]) ** 2 / (usual * (1 - usual) * documents[known] + 1)
@@ -117,7 +118,8 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
     total = np.add.reduceat(size[word_of], first)
 
     rng = np.random.default_rng(seed)
-    table = rng.normal(0, 0.01, (len(known), dimensions))
+    trust = trust.astype(np.float32)
+    table = rng.normal(0, 0.01, (len(known), dimensions)).astype(np.float32)
     head = np.zeros((dimensions, 2))
     head[:, 1] = rng.normal(0, 0.1, dimensions)
     bias = np.zeros(2)
@@ -126,22 +128,23 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
     for _ in range(rounds):
         by_word = np.zeros(len(size), np.float32)
         if len(filled):
-            by_word[filled] = np.add.reduceat((trust * (table @ (head[:, 1] - head[:, 0]))).astype(np.float32)[gram], start_of[filled])
+            by_word[filled] = np.add.reduceat((trust * (table @ (head[:, 1] - head[:, 0]).astype(np.float32)))[gram], start_of[filled])
         margin = np.add.reduceat(by_word[word_of], first) / total
         # the most toxic passage of each document
         top = np.maximum.reduceat(margin, bounds[:-1])
         at = np.flatnonzero(margin == np.repeat(top, np.diff(bounds)))
         passage = at[np.searchsorted(at, bounds[:-1])]
         slope = share * (1 / (1 + np.exp(-(top + bias[1] - bias[0]))) - target)
-        doc, w = _ranges(first[passage], ends[passage] - first[passage])
+        doc, w = ranges(first[passage], ends[passage] - first[passage])
         w = word_of[w]
-        word, g = _ranges(start_of[w], held[w])
-        pull = trust * np.bincount(gram[g], (slope / total[passage])[doc][word], len(known))
+        word, g = ranges(start_of[w], held[w])
+        pull = trust * np.bincount(gram[g], (slope / total[passage])[doc][word], len(known)).astype(np.float32)
         toward = table.T @ pull
-        steps = [np.outer(pull, head[:, 1] - head[:, 0]), np.stack([-toward, toward], 1), np.array([-slope.sum(), slope.sum()])]
+        steps = [np.outer(pull, (head[:, 1] - head[:, 0]).astype(np.float32)), np.stack([-toward, toward], 1), np.array([-slope.sum(), slope.sum()])]
         for value, step, seen in zip((table, head, bias), steps, speed):
             seen += step * step
-            value -= rate * step / np.sqrt(seen)
+            step *= rate / np.sqrt(seen)
+            value -= step
     out = np.zeros(BUCKETS, np.float32)
     out[known] = trust * (table @ (head[:, 1] - head[:, 0]))
     return ToxicityModel(out, float(bias[1] - bias[0]))
@@ -173,29 +176,50 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Train on at most ``most`` labelled documents that are not held out, half of them toxic where there are enough.
+def _train_batches(counts: dict[int, int]):
+    """Train on all rows of the task; returns the model as one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [pa.Table.from_batches([b]) for b in batches]
+        if not rows:
+            return
+        sample = pa.concat_tables(rows).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        toxic = sample["toxic"].to_numpy().astype(np.int64)
+        weight = np.ones(len(toxic))
+        for c in (0, 1):
+            weight[toxic == c] = counts.get(c, 0) / max(1, (toxic == c).sum())
+        model = train(sample["text"], toxic, weight)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weight.tobytes()], pa.binary()), pa.array([model.bias])], names=["weight", "bias"])
+
+    return run
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES) -> ToxicityModel:
+    """Train on at most ``most`` labelled documents and ``most_bytes`` of text, half of them toxic where there are enough.
 
-    The choice follows a hash of doc_id and takes turns between the languages
-    (column lang, if there is one), so that small ones are represented. Null
-    labels and texts are not used. The loss weighs both classes by their true shares.
+    Held-out documents are not used. The choice follows a hash of doc_id and
+    takes turns between the languages (column lang, if there is one), so that
+    small ones are represented. Null labels and texts are not used. The loss
+    weighs both classes by their true shares. One task trains; only the weights
+    come back.
     """
     usable = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     counts = {r.toxic: r.n for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    order = [F.xxhash64("doc_id"), "doc_id"]
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).cast("double")
     if "lang" in docs.columns:
         languages = docs.where("text is not null").groupBy("doc_id").agg(F.coalesce(F.min("lang"), F.lit("")).alias("lang"))
         usable = usable.join(languages, "doc_id")
         usable = usable.join(usable.groupBy("toxic", "lang").agg(F.count("*").alias("n")), ["toxic", "lang"])
         # of n evenly spread numbers the k-th smallest is about k / n: its turn is k in every language
-        order = [F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("n").cast("double"), "doc_id"]
-    chosen = usable.where("toxic = 1").orderBy(*order).limit(most // 2).union(usable.where("toxic = 0").orderBy(*order).limit(most // 2)).select("doc_id", "toxic")
-    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toArrow()
-    toxic = np.array(sample["toxic"].to_pylist(), np.int64)
-    weight = np.ones(len(toxic))
-    for c in (0, 1):
-        weight[toxic == c] = counts.get(c, 0) / max(1, (toxic == c).sum())
-    return train(sample["text"], toxic, weight)
+        turn = turn * F.col("n")
+    ranked = usable.select("doc_id", "toxic", turn.alias("turn"))
+    chosen = [ranked.where(F.col("toxic") == c).orderBy("turn", "doc_id").limit(most // 2) for c in (1, 0)]
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= most_bytes // 16)
+    so_far = Window.partitionBy("toxic").orderBy("turn", "doc_id", "text")
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
+    sample = sample.where(F.col("bytes") <= most_bytes // 2).select("doc_id", "text", "toxic").repartition(1)
+    model = sample.mapInArrow(_train_batches(counts), "weight binary, bias double").first()
+    return ToxicityModel(np.frombuffer(model.weight, np.float32), model.bias) if model else _nothing_learned()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -32,6 +32,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+def ranges(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers start, start + 1, ... of every range, and the range each belongs to."""
+    owner = np.repeat(np.arange(len(start)), count)
+    return owner, start[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+
+
 class _Powers:
     """Powers of an odd base and of its inverse modulo 2**64, grown on demand."""
 
