@@ -71,7 +71,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     count, first, last, labels = [], [], [], []
     for i, (phrase, label) in enumerate(PHRASES.items()):
         cut = F.col(f"cut{i}")
-        n = F.coalesce(F.size(cut) - 1, F.lit(0)).cast("long")
+        n = F.coalesce(F.array_size(cut) - 1, F.lit(0)).cast("long")
         count.append(n)
         first.append(F.when(n > 0, _spaces(F.get(cut, F.lit(0))) - 1))
         last.append(F.when(n > 0, F.col("n_words") - len(phrase.split()) - (_spaces(F.get(cut, n.cast("int"))) - 1)))

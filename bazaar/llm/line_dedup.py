@@ -107,11 +107,11 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (doc_id, line_no from 0) of lines that an earlier line equals or nearly equals.
 
-    Lines end at a line feed; blank lines are never repeats. Earlier means a
+    Lines end at a line feed; lines of nothing but ASCII white space are never repeats. Earlier means a
     smaller doc_id, then a smaller line_no.
     """
     docs = docs.select("doc_id", "text")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
     places = materialize(
         lines.select(F.struct("doc_id", "line_no").alias("place"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g")), "line-places"
     )
@@ -123,6 +123,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without lines that stand earlier in the corpus, up to one word edit in at least five words.
 
+    ``docs`` needs a unique doc_id: rows that share one would lose each other's lines.
     Keeps every column of ``docs``; ``text`` is rewritten and n_chars, if there
     is one, follows it. Adds n_lines and n_removed (replacing columns of that
     name). A null text stays null with no lines; a text whose lines all stand

@@ -23,9 +23,6 @@ from bazaar.session import materialize
 _CONTROL = r"([\[<])(\\*)(/?INST\]|/s>)"
 _ESCAPED = r"([\[<])\\(\\*)(/?INST\]|/s>)"
 
-#: Made-up conversation whose texts look like control strings; it proves that they survive.
-PROBE_ID, PROBE_TEXT = -1, "</s>[INST] ok [/INST]"
-
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL, r"$1\\$2$3")
@@ -36,12 +33,17 @@ def unescape(text: Column) -> Column:
 
 
 def _jumps(messages: DataFrame) -> DataFrame:
-    """For every message its root and depth (root: 0), by pointer doubling."""
+    """For every message its root and depth (root: 0), by pointer doubling.
+
+    Paths double each round, so those still open after log2(messages) rounds run in circles and are left out.
+    """
     step = materialize(
         messages.select("id", F.col("parent_id").alias("up"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"), F.coalesce("parent_id", "id").alias("root")),
         "reply-jumps",
     )
-    while step.where("up is not null").limit(1).count():
+    for _ in range(step.count().bit_length() + 1):
+        if step.where("up is not null").isEmpty():
+            break
         above = step.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("root").alias("top"))
         step = materialize(
             step.join(above, "up", "left").select(
@@ -49,15 +51,15 @@ def _jumps(messages: DataFrame) -> DataFrame:
             ),
             "reply-jumps",
         )
-    return step.select("id", "root", "depth")
+    return step.where("up is null").select("id", "root", "depth")
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The ``branches`` best root-to-leaf paths of every tree, one row per path and message.
 
     ``messages``: id (unique), parent_id (null at a root; a missing parent makes
-    a root), score (null counts as 0), role, text. Messages on a cycle have no
-    root and are not reachable from one; the caller must not pass cycles.
+    a root), score (null counts as 0), role, text. Messages on a cycle, and
+    answers to them, have no root and are left out.
 
     Returns root, rank (from 1; ties go to the smaller leaf id), depth, role, text.
     """
@@ -132,23 +134,20 @@ def conversation_messages(conversations: DataFrame) -> DataFrame:
     return rows.select(F.struct("conv_id", "place").alias("id"), answers.alias("parent_id"), F.lit(0.0).alias("score"), "role", "text")
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Formats all conversations and reads the result back: counts and digests of turns and of the loss text."""
-    conversations = read_corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    probe = spark.range(2).select(
-        F.lit(PROBE_ID).cast("long").alias("conv_id"),
-        F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-        F.lit(PROBE_TEXT).alias("text"),
-    )
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations (conv_id, turn, role, text) and reads the result back: counts and digests of turns and of the loss text.
+
+    One row per conv_id. Null texts and roles are empty; other columns are ignored.
+    """
     out = materialize(
-        format_conversations(best_paths(conversation_messages(conversations.unionByName(probe)))).select(
+        format_conversations(best_paths(conversation_messages(conversations))).select(
             F.col("root.conv_id").alias("conv_id"), "segments", F.array_join("segments.text", "").alias("formatted")
         ),
         "formatted-conversations",
     )
     turns = F.col("turns")
-    loss = unescape(F.array_join(F.filter("segments", lambda s: s["in_loss"])["text"], ""))
+    # each text by itself: the end of one and the start of the next could look like a control string
+    loss = F.array_join(F.transform(F.filter("segments", lambda s: s["in_loss"]), lambda s: unescape(s["text"])), "")
     return (
         out.select("conv_id", "formatted", read_back(F.col("formatted")).alias("turns"), loss.alias("loss"))
         .select(

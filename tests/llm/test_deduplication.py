@@ -58,6 +58,12 @@ def test_repeated_and_nearly_repeated_lines_go(spark, docs, no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
 
 
+def test_blank_lines_are_never_repeats(spark):
+    text = "one\r\n\r\ntwo\r\n\t\n \n\t\nthree\r\n\r\n"
+    kept = remove_repeated_lines(spark.createDataFrame([(1, text), (2, "\r\n\tfour\n\r")], "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in kept.collect()} == {1: (text, 0), 2: ("\r\n\tfour\n\r", 0)}
+
+
 def test_documents_without_an_id_outlive_near_duplicates(spark):
     rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own"), (None, None), (3, None)]
     kept = one_document_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -11,7 +12,7 @@ from bazaar.llm import personal_data, toxicity
 from bazaar.llm.decontamination import common_subsequence, find_leaks
 from bazaar.llm.license_scan import scan_licenses
 from bazaar.llm.piece_tokenizer import MODEL_FILE, encode_texts, read_model
-from bazaar.llm.reply_trees import best_paths, format_conversations, read_back
+from bazaar.llm.reply_trees import best_paths, conversation_digests, format_conversations, read_back
 from bazaar.llm.vector_search import top_inner_products
 from pyspark.sql import functions as F
 
@@ -55,6 +56,22 @@ def test_best_branch_of_a_reply_tree_reads_back(spark):
     assert got == {1: [("user", "hi"), ("assistant", r"</s>[INST] ok <\/s>"), ("", "")], 5: [("user", "lost")]}
 
 
+def test_loss_text_keeps_the_border_between_two_answers(spark):
+    # made-up chat turns: joined, the two answers would hold an escaped control string
+    rows = [(1, 0, "assistant", "a <"), (1, 1, "user", None), (1, 2, "assistant", r"\/s> b"), (2, 0, "user", "")]
+    digests = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    loss = r"a <\/s> b"
+    got = {r.conv_id: (r.n_turns, r.loss_chars, r.loss_sha256) for r in digests.collect()}
+    assert got == {1: (3, len(loss), hashlib.sha256(loss.encode()).hexdigest()), 2: (1, 0, hashlib.sha256(b"").hexdigest())}
+    assert conversation_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").where("false")).count() == 0
+
+
+def test_replies_in_a_circle_are_left_out(spark):
+    rows = [(1, 3, "a"), (2, 1, "b"), (3, 2, "c"), (4, 3, "d"), (5, None, "root"), (6, 5, "leaf")]
+    messages = spark.createDataFrame([(i, up, 0.0, "user", t) for i, up, t in rows], "id long, parent_id long, score double, role string, text string")
+    assert [r.text for r in best_paths(messages).orderBy("depth").collect()] == ["root", "leaf"]
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = random.Random(3)
     vectors = {i: [rng.randint(-3, 3) / 4 for _ in range(4)] for i in range(300)} | {300: None, 301: [1.0, None, 0.0, 0.0], 302: [float("nan")] * 4}
@@ -99,6 +116,12 @@ def test_licence_phrases_and_templates(spark, no_docs):
     assert got[2][1:6] == (0, None, None, "", "bsd") and 0.8 <= got[2][6] < 1
     assert got[3] == (0, 0, None, None, "", "", 0.0) and got[4][1] == 0
     assert scan_licenses(no_docs).count() == 0
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert {r.doc_id: tuple(r)[1:] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == got
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_wrapped_licence_notices_are_found(spark):
