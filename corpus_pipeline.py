@@ -8,6 +8,7 @@ folder and reads it again, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.llm.decontamination import without_leaks
 from bazaar.llm.jaccard_join import one_document_per_group
@@ -25,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that stand earlier in the corpus go; documents that had nothing else go with them."""
-    kept = remove_repeated_lines(docs).where("n_removed = 0 or trim(translate(text, '\n', ' ')) <> ''")
+    kept = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return kept.select(*docs.columns)
 
 
