@@ -38,8 +38,10 @@ from bazaar.session import materialize, release
 NGRAM_WORDS = 5
 THRESHOLD_PERCENT = 80
 
-#: N-grams in at least this share of documents count as frequent and go last in the global order.
-FREQUENT_SHARE = 0.002
+#: N-grams seen this often in chunks that hold them more than once are frequent and go last in the global order.
+FREQUENT_DOCUMENTS = 16
+#: As many frequent n-grams as every task can hold (8 MB), the most frequent ones; any choice gives the same links.
+MOST_FREQUENT = 1 << 20
 #: Assumed share of documents of like size in an inverted list, for the cost of scanning it.
 LIST_SHARE = 0.001
 #: Most subsets that one small set may list.
@@ -96,21 +98,21 @@ def _distinct_shingles(data, offsets, ngram: int, frequent: np.ndarray):
 
 
 def _survey_batches(ngram: int):
-    """Set sizes, and n-grams that several documents of a chunk share, with their counts."""
+    """Numbers of documents by set size, and by n-gram where several documents of a chunk share it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64)
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column("text")):
+            for _, _, data, offsets in text_chunks(batch.column("text"), 1 << 22):
                 _, hashes, sizes = _distinct_shingles(data, offsets, ngram, none)
                 values, counts = np.unique(hashes, return_counts=True)
-                often = counts >= max(3, FREQUENT_SHARE * len(sizes))
+                values, counts = values[counts > 1], counts[counts > 1]
                 size, documents = np.unique(sizes, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([np.zeros(often.sum(), bool), np.ones(len(size), bool)])),
-                        pa.array(np.concatenate([values[often].view(np.int64), size.astype(np.int64)])),
-                        pa.array(np.concatenate([counts[often], documents]).astype(np.int64)),
+                        pa.array(np.repeat([False, True], [len(values), len(size)])),
+                        pa.array(np.concatenate([values.view(np.int64), size.astype(np.int64)])),
+                        pa.array(np.concatenate([counts, documents]).astype(np.int64)),
                     ],
                     names=["is_size", "value", "n"],
                 )
@@ -239,12 +241,12 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    survey = materialize(docs.select("text").mapInArrow(_survey_batches(ngram), "is_size boolean, value long, n long").groupBy("is_size", "value").agg(F.sum("n").alias("n")), "set-survey")
-    # both lists are bounded: set sizes below 60, and n-grams in a fixed share of the documents
+    counts = docs.select("text").mapInArrow(_survey_batches(ngram), "is_size boolean, value long, n long").groupBy("is_size", "value").agg(F.sum("n").alias("n"))
+    survey = materialize(counts.where(F.col("is_size") & (F.col("value") < 80) | (F.col("n") >= FREQUENT_DOCUMENTS)), "set-survey")
+    # both lists are bounded, whatever the number of documents
     by_size = {r.value: r.n for r in survey.where("is_size and value < 80").collect()}
-    total = survey.where("is_size").agg(F.sum("n")).first()[0] or 0
-    often = survey.where(~F.col("is_size") & (F.col("n") >= max(20, FREQUENT_SHARE * total))).select("value")
-    frequent = np.sort(np.array([r.value for r in often.collect()], np.int64).view(np.uint64))
+    often = survey.where("not is_size").orderBy(F.desc("n"), "value").limit(MOST_FREQUENT).select("value")
+    frequent = np.sort(often.toArrow()["value"].to_numpy().view(np.uint64))
     boundary = choose_boundary(by_size, percent)
     release(survey)
 
@@ -275,9 +277,9 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     lists = materialize(shared.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "inverted-lists")
     release(shared)
 
-    heads = materialize(lists.groupBy("key").agg(F.min("doc_id").alias("b")), "list-heads")
-    sizes = classes.select(F.col("class_id").alias("b"), F.col("n_shingles").alias("m"))
-    to_head = lists.withColumnRenamed("doc_id", "a").join(heads, "key").where("a <> b").join(sizes, "b")
+    head = F.min(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"))).alias("head")
+    heads = materialize(lists.groupBy("key").agg(head).select("key", "head.*"), "list-heads")
+    to_head = lists.withColumnRenamed("doc_id", "a").join(heads, "key").where("a <> b")
     star = _verified(to_head, docs, ngram, percent)
     groups = materialize(connected_components(star), "head-groups")
 
