@@ -32,6 +32,7 @@ BUCKETS = 1 << 20  # the upper 20 bits of a hash
 SHRINKAGE = 30
 PASSAGE_WORDS = 16
 TRAINING_DOCUMENTS = 4_000
+UPDATE_ROWS = 1 << 15
 #: Bytes of text to train on, half of them toxic; a text longer than a sixteenth of this is not used for training.
 TRAINING_BYTES = 64 << 20
 
@@ -66,6 +67,12 @@ def _passages(words) -> tuple[np.ndarray, np.ndarray]:
     return words.first[doc] + within * PASSAGE_WORDS, np.concatenate([[0], np.cumsum(count)])
 
 
+def _descend(value: np.ndarray, step: np.ndarray, seen: np.ndarray, rate: float) -> None:
+    """One gradient step in place, scaled by the steps seen so far."""
+    seen += step * step
+    value -= rate * step / np.sqrt(seen)
+
+
 def _nothing_learned() -> ToxicityModel:
     """Nothing is toxic."""
     return ToxicityModel(np.zeros(BUCKETS, np.float32), -700.0)
@@ -119,7 +126,8 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
 
     rng = np.random.default_rng(seed)
     trust = trust.astype(np.float32)
-    table = rng.normal(0, 0.01, (len(known), dimensions)).astype(np.float32)
+    table = rng.standard_normal((len(known), dimensions), np.float32)
+    table *= 0.01
     head = np.zeros((dimensions, 2))
     head[:, 1] = rng.normal(0, 0.1, dimensions)
     bias = np.zeros(2)
@@ -140,13 +148,13 @@ def train(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, dimensions: in
         word, g = ranges(start_of[w], held[w])
         pull = trust * np.bincount(gram[g], (slope / total[passage])[doc][word], len(known)).astype(np.float32)
         toward = table.T @ pull
-        steps = [np.outer(pull, (head[:, 1] - head[:, 0]).astype(np.float32)), np.stack([-toward, toward], 1), np.array([-slope.sum(), slope.sum()])]
-        for value, step, seen in zip((table, head, bias), steps, speed):
-            seen += step * step
-            step *= rate / np.sqrt(seen)
-            value -= step
+        apart = (head[:, 1] - head[:, 0]).astype(np.float32)
+        for i in range(0, len(known), UPDATE_ROWS):  # in place, so that the table is never held twice
+            _descend(table[i : i + UPDATE_ROWS], np.outer(pull[i : i + UPDATE_ROWS], apart), speed[0][i : i + UPDATE_ROWS], rate)
+        _descend(head, np.stack([-toward, toward], 1), speed[1], rate)
+        _descend(bias, np.array([-slope.sum(), slope.sum()]), speed[2], rate)
     out = np.zeros(BUCKETS, np.float32)
-    out[known] = trust * (table @ (head[:, 1] - head[:, 0]))
+    out[known] = trust * (table @ (head[:, 1] - head[:, 0]).astype(np.float32))
     return ToxicityModel(out, float(bias[1] - bias[0]))
 
 
@@ -184,6 +192,7 @@ def _train_batches(counts: dict[int, int]):
         if not rows:
             return
         sample = pa.concat_tables(rows).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows.clear()
         toxic = sample["toxic"].to_numpy().astype(np.int64)
         weight = np.ones(len(toxic))
         for c in (0, 1):
