@@ -14,8 +14,9 @@ by the number of documents of each size. Small sets close to the boundary are
 in the inverted lists too, so no pair across it is lost.
 
 A list is not expanded into all pairs. Its members are first compared with its
-smallest member; documents linked that way form groups, and only members of
-different groups are compared after that. All comparisons are exact.
+smallest member; documents linked that way form groups. After that, only members
+of different groups are compared, and these meet only in the first keys that they
+share with other groups. All comparisons are exact.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
@@ -200,22 +201,18 @@ def _compare_batches(percent: int):
     return run
 
 
-def _verified(rows: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """Links (a, b) among pairs that meet in lists: a, b, their set sizes n and m, and the place of the common key in a.
+def _least_common_keys(percent: int) -> str:
+    """SQL for the fewest keys that linked sets of sizes n and m have in common in inverted lists.
 
     Two sets share all common n-grams up to the end of the shorter list of
-    keys, so the number of common keys bounds their intersection. Only pairs
-    that can still reach the threshold are compared in full.
+    keys, so the number of common keys bounds their intersection.
     """
-    missing = f"ceil({percent} * (n + m) / {100 + percent}) - greatest(ceil({percent} * n / 100), ceil({percent} * m / 100)) + 1"
-    pairs = materialize(
-        rows.where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-        .groupBy("a", "b", "n", "m")
-        .agg(F.count_if(F.col("place") >= 0).alias("common"), F.min("place").alias("low"))
-        .where(f"low < 0 or common >= {missing}")  # a common subset is enough
-        .select("a", "b"),
-        "candidate-pairs",
-    )
+    return f"ceil({percent} * (n + m) / {100 + percent}) - greatest(ceil({percent} * n / 100), ceil({percent} * m / 100)) + 1"
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, ngram: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets reach the threshold."""
+    pairs = materialize(pairs, "candidate-pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches(ngram), "doc_id long, shingles binary"), "sets")
     similar = materialize(
@@ -280,16 +277,38 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
     head = F.min(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"))).alias("head")
     heads = materialize(lists.groupBy("key").agg(head).select("key", "head.*"), "list-heads")
     to_head = lists.withColumnRenamed("doc_id", "a").join(heads, "key").where("a <> b")
-    star = _verified(to_head, docs, ngram, percent)
+    to_head = (
+        to_head.where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+        .groupBy("a", "b", "n", "m")
+        .agg(F.count_if(F.col("place") >= 0).alias("common"), F.min("place").alias("low"))
+        .where(f"low < 0 or common >= {_least_common_keys(percent)}")  # a common subset is enough
+    )
+    star = _similar(to_head.select("a", "b"), docs, ngram, percent)
     groups = materialize(connected_components(star), "head-groups")
 
     grouped = lists.join(groups, "doc_id", "left").select("key", "place", F.col("doc_id").alias("a"), "n", F.coalesce("component_id", "doc_id").alias("grp"))
     mixed = grouped.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high").select("key")
-    rest = materialize(grouped.join(mixed, "key", "left_semi"), "mixed-lists")
+    # All that documents of two groups share stands in these lists. Linked ones share several keys, so they also meet
+    # in one that has as many of its document's keys from there on; keys further back need not be paired.
+    onwards = Window.partitionBy("a").orderBy("place").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    n_left = F.count_if(F.col("place") >= 0).over(onwards).alias("n_left")
+    rest = materialize(grouped.join(mixed, "key", "left_semi").select("*", n_left), "mixed-lists")
     release(lists, heads, groups)
-    other = rest.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("grp").alias("grp_b"))
-    across = rest.join(other, "key").where(f"a < b and grp <> grp_b and 100 * least(n, m) >= {percent} * greatest(n, m)")
-    more = _verified(across, docs, ngram, percent)
+    other = rest.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("grp").alias("grp_b"), F.col("n_left").alias("n_left_b"))
+    across = rest.join(other, "key").where(
+        f"a < b and grp <> grp_b and 100 * least(n, m) >= {percent} * greatest(n, m)"
+        f" and (place < 0 or least(n_left, n_left_b) >= {_least_common_keys(percent)})"
+    )
+    keys = materialize(rest.groupBy("a").agg(F.collect_list(F.when(F.col("place") >= 0, F.col("key"))).alias("keys_a")), "shared-keys")
+    across = (
+        across.groupBy("a", "b", "n", "m")
+        .agg(F.min("place").alias("low"))
+        .join(keys, "a")
+        .join(keys.select(F.col("a").alias("b"), F.col("keys_a").alias("keys_b")), "b")
+        .where(f"low < 0 or size(array_intersect(keys_a, keys_b)) >= {_least_common_keys(percent)}")
+    )
+    more = _similar(across.select("a", "b"), docs, ngram, percent)
+    release(keys)
     found = connected_components(more.union(star)).withColumnRenamed("doc_id", "class_id")
     release(rest, classes, star, more)
     return members.join(found, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"))
