@@ -39,8 +39,10 @@ from bazaar.session import materialize, release
 NGRAM_WORDS = 5
 THRESHOLD_PERCENT = 80
 
-#: N-grams seen this often in chunks that hold them more than once are frequent and go last in the global order.
+#: N-grams seen this often in stretches of text that hold them more than once are frequent and go last in the global order.
 FREQUENT_DOCUMENTS = 16
+#: Length of such a stretch. Only its n-grams are held together; words are split in smaller chunks.
+SURVEY_BYTES = 1 << 22
 #: As many frequent n-grams as every task can hold (8 MB), the most frequent ones; any choice gives the same links.
 MOST_FREQUENT = 1 << 20
 #: Assumed share of documents of like size in an inverted list, for the cost of scanning it.
@@ -98,25 +100,38 @@ def _distinct_shingles(data, offsets, ngram: int, frequent: np.ndarray):
     return doc, hashes, np.bincount(doc, minlength=len(offsets) - 1)
 
 
+def _counted(hashes: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+    """Numbers of documents by n-gram, where there are several, and by set size."""
+    values, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    values, counts = values[counts > 1], counts[counts > 1]
+    size, documents = np.unique(np.concatenate(sizes), return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.repeat([False, True], [len(values), len(size)])),
+            pa.array(np.concatenate([values.view(np.int64), size.astype(np.int64)])),
+            pa.array(np.concatenate([counts, documents]).astype(np.int64)),
+        ],
+        names=["is_size", "value", "n"],
+    )
+
+
 def _survey_batches(ngram: int):
-    """Numbers of documents by set size, and by n-gram where several documents of a chunk share it."""
+    """Numbers of documents by set size, and by n-gram where several documents in a stretch of texts share it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64)
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column("text"), 1 << 22):
-                _, hashes, sizes = _distinct_shingles(data, offsets, ngram, none)
-                values, counts = np.unique(hashes, return_counts=True)
-                values, counts = values[counts > 1], counts[counts > 1]
-                size, documents = np.unique(sizes, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat([False, True], [len(values), len(size)])),
-                        pa.array(np.concatenate([values.view(np.int64), size.astype(np.int64)])),
-                        pa.array(np.concatenate([counts, documents]).astype(np.int64)),
-                    ],
-                    names=["is_size", "value", "n"],
-                )
+            hashes, sizes, n_bytes = [], [], 0
+            for _, _, data, offsets in text_chunks(batch.column("text")):
+                _, found, size = _distinct_shingles(data, offsets, ngram, none)
+                hashes.append(found)
+                sizes.append(size)
+                n_bytes += len(data)
+                if n_bytes >= SURVEY_BYTES:
+                    yield _counted(hashes, sizes)
+                    hashes, sizes, n_bytes = [], [], 0
+            if sizes:
+                yield _counted(hashes, sizes)
 
     return run
 
