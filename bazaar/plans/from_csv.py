@@ -43,7 +43,7 @@ def write_order_analysis(orders: DataFrame, out_dir: str) -> DataFrame:
     sinks.write_json_record(record, f"{out_dir}/summary")
     sinks.write_small_csv(analysis.describe(orders), f"{out_dir}/numeric_summary")
     sinks.write_small_csv(analysis.correlations(orders), f"{out_dir}/correlation_matrix")
-    sinks.write_table(analysis.outliers(orders), f"{out_dir}/outliers")
+    sinks.write_table(analysis.outliers(orders).orderBy("position"), f"{out_dir}/outliers")
     sinks.write_small_csv(analysis.M.grouped_metrics(orders), f"{out_dir}/grouped_metrics")
     sinks.write_small_csv(dashboard.panels(orders), f"{out_dir}/dashboard")
     return record

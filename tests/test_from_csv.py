@@ -56,3 +56,6 @@ def test_from_files_to_summary(spark, tmp_path):
     record = from_csv.write_order_analysis(written, str(tmp_path / "report")).first()
     assert record.row_count == written.count()
     assert record == analysis.summary_record(written).first()
+    files = sorted((tmp_path / "report" / "outliers").glob("part-*.parquet"))
+    positions = [r.position for f in files for r in spark.read.parquet(str(f)).select("position").collect()]
+    assert positions and positions == sorted(positions)
