@@ -8,7 +8,9 @@ with a hash aggregate that combines map-side, so a group holding a large
 share of all rows (say, every line without an order id) shrinks to one
 (key, seq) pair per input partition before anything moves. The kept rows are
 then picked with a semi join on the unique sequence number, which spreads
-evenly over the cluster whatever the key distribution.
+evenly over the cluster whatever the key distribution. That join deals both
+sides out by sequence number at every size: one number per order is too much
+to send to every task, and the rows need no sorting for it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from bazaar.functions.text import null_if_missing
 
 def _keep_first(df: DataFrame, keys: Sequence, order_col: str) -> DataFrame:
     firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-    return df.join(firsts.select(order_col), order_col, "left_semi")
+    return df.join(firsts.select(order_col).hint("shuffle_hash"), order_col, "left_semi")
 
 
 def dedup_exact(df: DataFrame, columns: Sequence[str], order_col: str = "_seq") -> DataFrame:

@@ -40,6 +40,14 @@ def test_keep_first_dedup(spark):
     assert (counts.total_rows, counts.exact_duplicates, counts.key_duplicates, counts.kept_rows) == (7, 1, 2, 4)
 
 
+def test_kept_lines_are_not_sent_to_every_task(spark):
+    """There is one per order, however small Spark takes the list to be."""
+    df = raw_frame(spark, [(1, {"order_id": "O1"}), (2, {"order_id": "O1"})])
+    for kept in (dedup_by_key(df, "order_id"), dedup_exact(df, R.RAW_COLUMNS)):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_exact_duplicates_treat_tokens_as_one_value(spark):
     rows = [(1, {"order_id": "O1", "city": None}), (2, {"order_id": "O1", "city": "NA"}), (3, {"order_id": "O1", "city": "na"})]
     assert sorted(r._seq for r in dedup_exact(raw_frame(spark, rows), R.RAW_COLUMNS).collect()) == [1, 3]
