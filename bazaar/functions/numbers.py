@@ -20,8 +20,7 @@ def extract_number(c: str | Column) -> Column:
     without digits gives null. Ranges are not checked here.
     """
     text = F.replace(null_if_missing(c), F.lit(","), F.lit(""))
-    found = F.regexp_extract(text, FIRST_NUMBER, 0)
-    return F.when(found != "", found.try_cast("double"))
+    return F.regexp_extract(text, FIRST_NUMBER, 0).try_cast("double")  # nothing found: '', which casts to null
 
 
 def coerce_number(c: str | Column) -> Column:

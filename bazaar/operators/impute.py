@@ -1,7 +1,7 @@
 """Group-aware and table-wide imputation.
 
-* Per-key statistics (mode, exact median) come from one aggregate per key,
-  combined map-side, and are attached back with ``keyed_stats_join``.
+* Per-key statistics (mode, exact median) come from one aggregate per key
+  and are attached with ``keyed_stats_join`` to the rows that miss a value.
 * Table-wide and few-valued-key statistics come from a *stacked value
   histogram*: every (statistic, key, value) is counted in a single pass and
   the statistics are read off that small table, so one scan serves any
@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.operators.joins import keyed_stats_join, small_side
+from bazaar.operators.joins import broadcast_rows_limit, has_at_most, hot_key_rows, keyed_stats_join, small_side
 from bazaar.operators.stats import mode_from_counts, quantiles_from_counts
+from bazaar.session import materialize
 
 
 def group_statistics(
@@ -30,11 +31,53 @@ def group_statistics(
 
     A mode is the most frequent non-null value with the smallest winning
     ties; a median is the mean of the two middle values for an even count.
+
+    The value counts behind them are far larger than a row, so rows of ordinary
+    keys are brought together as they are and counted there. Only keys with
+    very many rows are counted where the rows lie, and their counts added up.
+    ``df`` is read up to three times.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.mode(c, True).alias(f"{prefix}{c}") for c in modes]
     aggs += [F.median(c).alias(f"{prefix}{c}") for c in medians]
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    rows = df.where(F.col(key).isNotNull()).select(key, *dict.fromkeys(c for c in (*modes, *medians) if c != key))
+    hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_key_rows(df)).select(key)
+    if has_at_most(hot, 0):
+        return rows.repartition(key).groupBy(key).agg(*aggs)
+    if not has_at_most(hot, broadcast_rows_limit(df)):
+        return rows.groupBy(key).agg(*aggs)
+    ordinary = rows.join(F.broadcast(hot), key, "left_anti").repartition(key).groupBy(key).agg(*aggs)
+    return ordinary.unionByName(rows.join(F.broadcast(hot), key, "left_semi").groupBy(key).agg(*aggs))
+
+
+@dataclass(frozen=True)
+class GroupFill:
+    """Fill ``columns`` from ``stats``, which holds them with ``prefix``, one row per ``key``."""
+
+    key: str
+    columns: Sequence[str]
+    stats: DataFrame
+    prefix: str
+
+
+def fill_by_groups(df: DataFrame, fills: Sequence[GroupFill], *, checkpoint: bool = True) -> DataFrame:
+    """Fill nulls from the statistics of several groupings; a column belongs to one of them.
+
+    Rows that miss none of the columns are not joined with anything. ``df`` is
+    read once for them and again for the others, so it should be a written table.
+    """
+    source = {c: f"{f.prefix}{c}" for f in fills for c in f.columns}
+    lacking = F.lit(False)
+    for c in source:
+        lacking = lacking | F.col(c).isNull()
+    part = df.where(lacking)
+    for i, f in enumerate(fills):
+        part = keyed_stats_join(part, f.stats, f.key, "_rows").drop("_rows")
+        # The next join may read its input in several parts, which would repeat a join that moves rows.
+        if checkpoint and i + 1 < len(fills) and not has_at_most(f.stats, broadcast_rows_limit(df)):
+            part = materialize(part, "partly-filled")
+    filled = part.select(*[F.coalesce(F.col(c), F.col(source[c])).alias(c) if c in source else F.col(c) for c in df.columns])
+    return filled.unionByName(df.where(~lacking))
 
 
 def fill_by_group(
@@ -47,10 +90,7 @@ def fill_by_group(
 ) -> DataFrame:
     """Fill nulls in ``modes`` and ``medians`` columns from the row's group."""
     stats = group_statistics(df, key, modes, medians, prefix) if stats is None else stats
-    joined = keyed_stats_join(df, stats, key, "_rows")
-    targets = set(modes) | set(medians)
-    out = [F.coalesce(F.col(c), F.col(f"{prefix}{c}")).alias(c) if c in targets else F.col(c) for c in df.columns]
-    return joined.select(*out)
+    return fill_by_groups(df, [GroupFill(key, [*modes, *medians], stats, prefix)])
 
 
 @dataclass(frozen=True)
@@ -141,7 +181,7 @@ def table_modes_and_medians(df: DataFrame, modes: Sequence[str] = (), medians: S
     """One row: ``mode_<c>`` and ``median_<c>`` over the whole table."""
     hs = [Histogram(f"mode_{c}", F.col(c), False) for c in modes]
     hs += [Histogram(f"median_{c}", F.col(c), True) for c in medians]
-    counts = stacked_value_counts(df, hs)
+    counts = materialize(stacked_value_counts(df, hs), "value-histograms")  # read once per statistic
     frames = {f"mode_{c}": histogram_mode(counts, f"mode_{c}") for c in modes}
     frames |= {f"median_{c}": histogram_median(counts, f"median_{c}") for c in medians}
     row = one_row(frames)
@@ -150,8 +190,13 @@ def table_modes_and_medians(df: DataFrame, modes: Sequence[str] = (), medians: S
 
 
 def fill_by_table(df: DataFrame, modes: Sequence[str] = (), medians: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
-    """Fill nulls with the table-wide mode or exact median of each column."""
-    stats = table_modes_and_medians(df, modes, medians) if stats is None else stats
+    """Fill nulls with the table-wide mode or exact median of each column.
+
+    Without given ``stats``, ``df`` is written first, since the statistics and the fills both read it.
+    """
+    if stats is None:
+        df = materialize(df, "lines-to-fill")
+        stats = table_modes_and_medians(df, modes, medians)
     joined = df.crossJoin(F.broadcast(stats))
     out = []
     for c in df.columns:

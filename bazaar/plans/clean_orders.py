@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from bazaar import retail as R
 from bazaar.functions.dates import parse_mixed_date
-from bazaar.functions.numbers import cents_to_amount, extract_number, round_even, to_cents, within
+from bazaar.functions.numbers import cents_to_amount, extract_number, round_even, to_cents
 from bazaar.functions.text import MISSING_TOKENS, null_if_missing
 from bazaar.operators.canonical import canonicalize
 from bazaar.operators.dedup import dedup_by_key, duplicate_counts
 from bazaar.operators.impute import fill_by_table
 from bazaar.operators.joins import small_side
 from bazaar.functions import sql as S
-from bazaar.plans.cleaning import clean_ctes_sql, clean_orders_table, order_amounts
+from bazaar.plans.cleaning import clean_ctes_sql, clean_orders_table, order_amounts, validated
 from bazaar.plans.raw_lines import KEPT_LINES_SQL
 from bazaar.session import materialize
 from bazaar.sources import sinks
@@ -130,9 +130,9 @@ def raw_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = kept.select(
         "_seq",
         "product_category",
-        *[within(extract_number(c), *R.NUMERIC_RANGES[c]).alias(c) for c in ("quantity", "unit_price", "discount_pct")],
+        *[extract_number(c).alias(c) for c in ("quantity", "unit_price", "discount_pct")],
     )
-    lines = canonicalize(lines, value_aliases(spark, data_dir), ["product_category"])
+    lines = canonicalize(validated(lines), value_aliases(spark, data_dir), ["product_category"])
     filled = fill_by_table(lines, medians=("quantity", "unit_price", "discount_pct"))
     rounded = filled.select(
         "product_category",

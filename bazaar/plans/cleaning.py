@@ -9,7 +9,7 @@ Stages (each a DataFrame transformation, planned and optimised by Spark):
    statistic depends on rather than chained fill by fill:
 
    * level 1: all per-customer and per-product statistics, one aggregate
-     per key, attached with skew-aware joins;
+     per key, joined skew-aware to the lines that miss a value;
    * level 2: city per state, medians per category and per channel;
    * level 3: table-wide modes and medians.
 
@@ -26,6 +26,8 @@ the level-1 result is written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ from bazaar.functions.text import normalize_whitespace, null_if_missing
 from bazaar.operators.canonical import canonicalize
 from bazaar.operators.dedup import dedup_by_key
 from bazaar.operators.impute import (
+    GroupFill,
     Histogram,
+    fill_by_groups,
     group_statistics,
     histogram_median,
     histogram_mode,
@@ -44,7 +48,7 @@ from bazaar.operators.impute import (
     refill_histogram,
     stacked_value_counts,
 )
-from bazaar.operators.joins import broadcast_rows_limit, has_at_most, keyed_stats_join
+from bazaar.operators.joins import broadcast_rows_limit, has_at_most
 from bazaar.session import materialize, release
 
 CUSTOMER_MODE_COLUMNS = (
@@ -59,8 +63,8 @@ CUSTOMER_MODE_COLUMNS = (
 )
 
 
-def standardize(lines: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Standardise raw lines (no deduplication, no filling).
+def standardize(lines: DataFrame, aliases: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Standardise raw lines (no deduplication, no filling): ``_seq`` and ``columns``, or all of them.
 
     ids: missing tokens become null, other text is kept exactly; names:
     white space normalised; labels: canonical through ``aliases``;
@@ -68,23 +72,33 @@ def standardize(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     first; numbers: first number in the text, null outside its range.
 
     The vocabulary joins run on the plain raw columns and every other rule
-    is applied in one projection after them, so the plan stays small.
+    is applied in one projection after them, so the plan stays small. Spark
+    keeps a join whose label nobody reads, so ask only for the columns needed.
+    """
+    rules = {c: null_if_missing(c) for c in ("order_id", "customer_id")}
+    rules |= {c: normalize_whitespace(c) for c in R.NAME_COLUMNS}
+    rules |= {c: F.col(c) for c in R.CATEGORY_COLUMNS}
+    rules[R.FLAG_COLUMN] = F.col(R.FLAG_COLUMN).try_cast("bigint")
+    rules |= {c: parse_mixed_date(c) for c in R.DATE_COLUMNS}
+    rules |= {c: extract_number(c) for c in R.NUMERIC_RANGES}
+    wanted = [c for c in rules if columns is None or c in columns]
+    labelled = canonicalize(lines.select("_seq", *wanted), aliases, [c for c in R.KEY_COLUMNS if c in wanted])
+    return validated(labelled.select("_seq", *[rules[c].alias(c) for c in wanted]))
+
+
+def validated(numbers: DataFrame) -> DataFrame:
+    """Null the order numbers outside their ranges.
+
+    A range check uses its number three times, so the numbers are read from
+    their texts in a projection of their own, once each.
     """
-    raw = lines.select("_seq", *R.RAW_COLUMNS)
-    labelled = canonicalize(raw, aliases, R.KEY_COLUMNS)
-    sel = [F.col("_seq")]
-    sel += [null_if_missing(c).alias(c) for c in ("order_id", "customer_id")]
-    sel += [normalize_whitespace(c).alias(c) for c in R.NAME_COLUMNS]
-    sel += [F.col(c) for c in R.CATEGORY_COLUMNS]
-    sel.append(F.col(R.FLAG_COLUMN).try_cast("bigint").alias(R.FLAG_COLUMN))
-    sel += [parse_mixed_date(c).alias(c) for c in R.DATE_COLUMNS]
-    sel += [within(extract_number(c), lo, hi).alias(c) for c, (lo, hi) in R.NUMERIC_RANGES.items()]
-    return labelled.select(*sel)
-
-
-def standardized_lines(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    ranges = R.NUMERIC_RANGES
+    return numbers.select(*[within(c, *ranges[c]).alias(c) if c in ranges else F.col(c) for c in numbers.columns])
+
+
+def standardized_lines(raw: DataFrame, aliases: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The lines kept by ``dedup_by_key(order_id)``, standardised."""
-    return standardize(dedup_by_key(raw, "order_id"), aliases)
+    return standardize(dedup_by_key(raw, "order_id"), aliases, columns)
 
 
 class CityStates:
@@ -132,29 +146,13 @@ def impute_cascade(std: DataFrame, city_states: DataFrame, *, checkpoint: bool =
     by_product = keep(
         group_statistics(lines, "product_name", ["product_category"], ["unit_price"], prefix="_p_"), "product-stats"
     )
-    joined = keyed_stats_join(lines, by_customer, "customer_id", "_rows").drop("_rows")
-    joined = keyed_stats_join(joined, by_product, "product_name", "_rows").drop("_rows")
-    level1 = joined.select(
-        "_seq",
-        "order_id",
-        "customer_id",
-        "signup_date",
-        "order_date",
-        "product_name",
-        _fill("customer_name", "_c_customer_name"),
-        _fill("gender", "_c_gender"),
-        _fill("city", "_c_city"),
-        _fill("state", "_c_state"),
-        _fill("customer_tier", "_c_customer_tier"),
-        _fill("payment_method", "_c_payment_method"),
-        _fill("channel", "_c_channel"),
-        _fill("returned", "_c_returned"),
-        _fill("product_category", "_p_product_category"),
-        _fill("age", "_c_age"),
-        _fill("unit_price", "_p_unit_price"),
-        "quantity",
-        "discount_pct",
-        "rating",
+    level1 = fill_by_groups(
+        lines,
+        [
+            GroupFill("product_name", ["product_category", "unit_price"], by_product, "_p_"),
+            GroupFill("customer_id", [*CUSTOMER_MODE_COLUMNS, "age"], by_customer, "_c_"),
+        ],
+        checkpoint=checkpoint,
     )
     # Step 3: state from the (now filled) city. Written, so that the joins run once for both later passes.
     level1 = keep(cs.fill_state(level1), "level-1-lines")

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from bazaar.functions.dates import parse_mixed_date
 from bazaar.functions.text import null_if_missing
 from bazaar.operators.dedup import dedup_by_key
-from bazaar.operators.impute import fill_by_group, fill_by_table, group_statistics
-from bazaar.operators.joins import keyed_stats_join
+from bazaar.operators.impute import GroupFill, fill_by_groups, fill_by_table, group_statistics
 from bazaar.functions import sql as S
 from bazaar.plans.cleaning import CUSTOMER_MODE_COLUMNS, CityStates, drop_missing_required as keep_complete
 from bazaar.plans.cleaning import impute_cascade as cascade
 from bazaar.plans.cleaning import cascade_ctes_sql, standardized_ctes_sql, standardized_lines
+from bazaar.session import materialize
 from bazaar.sources.tables import city_states, order_rows, value_aliases
 
 GLOBAL_MODE_COLUMNS = ("city", "payment_method", "channel", "customer_tier", "gender")
@@ -42,12 +42,13 @@ CASCADE_COLUMNS = (
 )
 
 
-def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardized_lines(order_rows(spark, data_dir), value_aliases(spark, data_dir))
+def standardized(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``_seq`` and the given columns of the standardised lines; all of them if none are given."""
+    return standardized_lines(order_rows(spark, data_dir), value_aliases(spark, data_dir), columns or None)
 
 
 def fill_state_from_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = standardized(spark, data_dir)
+    lines = standardized(spark, data_dir, "city", "state")
     filled = CityStates(city_states(spark, data_dir)).fill_state(lines)
     return filled.select("_seq", "city", "state")
 
@@ -57,36 +58,44 @@ def fill_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every mode is taken over standardised values only, not over other fills.
     """
-    lines = standardized(spark, data_dir)
-    by_customer = group_statistics(lines, "customer_id", CUSTOMER_MODE_COLUMNS, prefix="_c_")
-    by_product = group_statistics(lines, "product_name", ["product_category"], prefix="_p_")
-    joined = keyed_stats_join(lines, by_customer, "customer_id", "_rows").drop("_rows")
-    joined = keyed_stats_join(joined, by_product, "product_name", "_rows").drop("_rows")
-    out = [F.coalesce(F.col(c), F.col(f"_c_{c}")).alias(c) for c in CUSTOMER_MODE_COLUMNS]
-    out.append(F.coalesce(F.col("product_category"), F.col("_p_product_category")).alias("product_category"))
-    return joined.select("_seq", *out)
+    lines = standardized(spark, data_dir, "customer_id", "product_name", *CUSTOMER_MODE_COLUMNS, "product_category")
+    lines = materialize(lines, "standardized-lines")
+    by_customer = materialize(group_statistics(lines, "customer_id", CUSTOMER_MODE_COLUMNS, prefix="_c_"), "customer-stats")
+    by_product = materialize(group_statistics(lines, "product_name", ["product_category"], prefix="_p_"), "product-stats")
+    filled = fill_by_groups(
+        lines,
+        [
+            GroupFill("product_name", ["product_category"], by_product, "_p_"),
+            GroupFill("customer_id", CUSTOMER_MODE_COLUMNS, by_customer, "_c_"),
+        ],
+    )
+    return filled.select("_seq", *CUSTOMER_MODE_COLUMNS, "product_category")
 
 
 def fill_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers from the exact median of their group (customer, category, product, channel)."""
-    lines = standardized(spark, data_dir).select(
-        "_seq", "customer_id", "product_name", "product_category", "channel", *GLOBAL_MEDIAN_COLUMNS
-    )
-    original = lines
-    filled = fill_by_group(lines, "customer_id", medians=["age"], prefix="_c_")
-    filled = fill_by_group(filled, "product_name", medians=["unit_price"], stats=group_statistics(original, "product_name", medians=["unit_price"], prefix="_p_"), prefix="_p_")
-    filled = fill_by_group(filled, "product_category", medians=["quantity", "rating"], stats=group_statistics(original, "product_category", medians=["quantity", "rating"], prefix="_k_"), prefix="_k_")
-    filled = fill_by_group(filled, "channel", medians=["discount_pct"], stats=group_statistics(original, "channel", medians=["discount_pct"], prefix="_h_"), prefix="_h_")
-    return filled.select("_seq", *GLOBAL_MEDIAN_COLUMNS)
+    lines = standardized(spark, data_dir, "customer_id", "product_name", "product_category", "channel", *GLOBAL_MEDIAN_COLUMNS)
+    lines = materialize(lines, "standardized-lines")
+    groups = {
+        "channel": ["discount_pct"],
+        "product_category": ["quantity", "rating"],
+        "product_name": ["unit_price"],
+        "customer_id": ["age"],
+    }
+    fills = [
+        GroupFill(key, columns, materialize(group_statistics(lines, key, medians=columns, prefix="_g_"), f"{key}-medians"), "_g_")
+        for key, columns in groups.items()
+    ]
+    return fill_by_groups(lines, fills).select("_seq", *GLOBAL_MEDIAN_COLUMNS)
 
 
 def fill_global_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = standardized(spark, data_dir).select("_seq", *GLOBAL_MODE_COLUMNS)
+    lines = standardized(spark, data_dir, *GLOBAL_MODE_COLUMNS)
     return fill_by_table(lines, modes=GLOBAL_MODE_COLUMNS)
 
 
 def fill_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = standardized(spark, data_dir).select("_seq", *GLOBAL_MEDIAN_COLUMNS)
+    lines = standardized(spark, data_dir, *GLOBAL_MEDIAN_COLUMNS)
     return fill_by_table(lines, medians=GLOBAL_MEDIAN_COLUMNS)
 
 

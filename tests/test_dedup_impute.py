@@ -10,7 +10,7 @@ from bazaar import retail as R
 from bazaar.operators.dedup import dedup_by_key, dedup_exact, duplicate_counts
 from bazaar.operators.impute import fill_by_group, fill_by_table
 from bazaar.operators.stats import column_mode
-from bazaar.plans.cleaning import impute_cascade
+from bazaar.plans.cleaning import impute_cascade, standardize
 
 
 def raw_frame(spark, rows):
@@ -48,6 +48,14 @@ def test_kept_lines_are_not_sent_to_every_task(spark):
         assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
 
 
+def test_only_asked_columns_are_looked_up(spark):
+    lines = raw_frame(spark, [(1, {"order_id": "O1", "city": "pune", "quantity": "3 pcs", "rating": "9"})])
+    aliases = spark.createDataFrame([("city", "pune", "Pune")], "vocabulary string, alias string, canonical string")
+    numbers = standardize(lines, aliases, ["quantity", "rating"])
+    assert "Join" not in numbers._jdf.queryExecution().optimizedPlan().toString()
+    assert numbers.collect() == standardize(lines, aliases).select("_seq", "quantity", "rating").collect() == [(1, 3.0, None)]
+
+
 def test_exact_duplicates_treat_tokens_as_one_value(spark):
     rows = [(1, {"order_id": "O1", "city": None}), (2, {"order_id": "O1", "city": "NA"}), (3, {"order_id": "O1", "city": "na"})]
     assert sorted(r._seq for r in dedup_exact(raw_frame(spark, rows), R.RAW_COLUMNS).collect()) == [1, 3]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.operators.impute import fill_by_group, group_statistics
+from bazaar.operators.impute import fill_by_group, fill_by_table, group_statistics
 from bazaar.operators.joins import keyed_stats_join
 
 
@@ -56,3 +56,16 @@ def test_hot_keys_take_the_broadcast_side(spark, skewed):
         spark.conf.unset("spark.bazaar.hotKeyRows")
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert joined.count() == skewed.count()
+
+
+def test_ordinary_keys_are_counted_where_their_rows_meet(spark, skewed):
+    """Value counts are larger than the rows behind them, so rows move and not counts."""
+    plan = group_statistics(skewed, "customer_id", ["tier"], ["age"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_COL" in plan
+
+
+def test_table_fills_read_their_source_once(spark, skewed, tmp_path):
+    skewed.write.parquet(f"{tmp_path}/lines")
+    filled = fill_by_table(spark.read.parquet(f"{tmp_path}/lines"), modes=["tier"], medians=["age"])
+    assert not [f for f in filled.inputFiles() if str(tmp_path) in f]
+    assert filled.where("tier IS NULL OR age IS NULL").count() == 0
