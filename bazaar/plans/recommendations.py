@@ -26,6 +26,8 @@ BEST = 5
 BROAD_BASKET = 500
 MOST_MARKS = 63  # bits of a bigint without its sign
 SLICE = 200
+#: Pairs that one task counts at once, which bounds its memory.
+PAIRS_OF_A_TASK = 2_000_000
 
 
 def _marks(baskets: DataFrame, broad: list[str]) -> DataFrame:
@@ -35,11 +37,17 @@ def _marks(baskets: DataFrame, broad: list[str]) -> DataFrame:
 
 
 def _pairs_in_baskets(baskets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(product, other, together) in both directions, counted over all ``baskets``."""
+    """(product, other, together) in both directions, counted over all ``baskets``.
+
+    Baskets are small and their pairs many, so the number of tasks follows the pairs.
+    """
+    pairs = sizes.agg(F.sum(F.col("products") * F.col("products"))).first()[0] or 0
+    tasks = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS_OF_A_TASK))
     slices = F.ceil(F.col("products") / SLICE)
     sized = baskets.join(sizes, "customer_id")
     one = sized.select("customer_id", "product", F.pmod(F.xxhash64("product"), slices).alias("slice"))
     other = sized.select("customer_id", F.col("product").alias("other"), F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)).alias("slice"))
+    one, other = (side.repartition(tasks, "customer_id", "slice") for side in (one, other))
     counts = one.join(other, ["customer_id", "slice"]).where("product < other").groupBy("product", "other").agg(F.count(F.lit(1)).alias("together"))
     counts = materialize(counts, "products-together")
     return counts.union(counts.select("other", "product", "together"))

@@ -7,6 +7,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.plans import recommendations
 from folders import data_dir
@@ -32,3 +33,14 @@ def test_broad_and_narrow_baskets_count_alike(spark, tmp_path, monkeypatch, broa
 def test_given_orders(spark, name):
     folder = data_dir(name)
     assert compare(recommendations.product_recommendations(spark, folder), duck(folder), recommendations.PRODUCT_RECOMMENDATIONS_SQL) == []
+
+
+def test_tasks_follow_the_pairs(spark, monkeypatch):
+    """Pairs outgrow the baskets they come from, so a fixed number of tasks would need ever more memory."""
+    monkeypatch.setattr(recommendations, "PAIRS_OF_A_TASK", 50)
+    monkeypatch.setattr(recommendations, "materialize", lambda df, _label: df)
+    baskets = spark.range(200).selectExpr("concat('c', id % 10) AS customer_id", "id AS product")
+    sizes = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("products"))
+    counted = recommendations._pairs_in_baskets(baskets, sizes)
+    assert ", 80), REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()  # 10 baskets of 20 x 20
+    assert counted.count() == 10 * 20 * 19
