@@ -21,6 +21,7 @@ from bazaar.operators.dedup import dedup_by_key
 from bazaar.plans.clean_orders import clean_orders
 from bazaar.plans.cleaning import clean_ctes_sql
 from bazaar.plans.raw_lines import KEPT_LINES_SQL
+from bazaar.session import materialize
 from bazaar.sources.tables import order_rows, value_aliases
 
 DAY_MICROS = 86_400_000_000
@@ -68,6 +69,8 @@ def rejection_reasons(kept: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def rejected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = dedup_by_key(order_rows(spark, data_dir), "order_id")
+    columns = [c for c in R.RAW_COLUMNS if c not in ("order_id", "customer_id")]
+    kept = materialize(kept.select(*columns), "first-lines")  # read once per kind of cell
     return rejection_reasons(kept, value_aliases(spark, data_dir))
 
 

@@ -11,6 +11,7 @@ from bazaar.operators.dedup import dedup_by_key, dedup_exact, duplicate_counts
 from bazaar.operators.impute import fill_by_group, fill_by_table
 from bazaar.operators.stats import column_mode
 from bazaar.plans.cleaning import impute_cascade, standardize
+from bazaar.plans.quality import rejected_value_counts
 
 
 def raw_frame(spark, rows):
@@ -125,3 +126,15 @@ def test_fills_never_change_values(spark):
     joined = filled.join(df.alias("o"), "_seq")
     assert joined.where(F.col("o.v").isNotNull() & (F.col("o.v") != F.col("f.v"))).count() == 0
     assert joined.where(F.col("f.v").isNull()).count() == 0
+
+
+def test_rejection_counts_deduplicate_once(spark, tmp_path):
+    """Each kind of cell reads the written first lines, not the raw table again."""
+    lines = raw_frame(spark, [(1, {"order_id": "O1", "city": "?", "rating": "9"}), (2, {"order_id": "O1", "city": "Pune"})])
+    lines.write.parquet(f"{tmp_path}/order_rows.parquet")
+    aliases = spark.createDataFrame([("city", "pune", "Pune")], "vocabulary string, alias string, canonical string")
+    aliases.write.parquet(f"{tmp_path}/value_aliases.parquet")
+    counts = rejected_value_counts(spark, str(tmp_path))
+    assert not [f for f in counts.inputFiles() if "order_rows.parquet" in f]
+    found = {(r.column_name, r.reason): r.rows for r in counts.where("reason <> 'missing'").collect()}
+    assert found == {("city", "unmapped"): 1, ("rating", "out_of_range"): 1}
