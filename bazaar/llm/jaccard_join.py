@@ -241,6 +241,22 @@ def _similar(pairs: DataFrame, docs: DataFrame, ngram: int, percent: int) -> Dat
     return similar
 
 
+def _shared_postings(keyed: DataFrame) -> DataFrame:
+    """(key, place, doc_id) of every key that several documents have.
+
+    These are the most rows that the join ever moves, many for each document,
+    so they carry nothing that can be looked up by document afterwards.
+    """
+    postings = keyed.select("doc_id", F.explode("keys").alias("k")).select("k.key", "k.place", "doc_id")
+    shared_keys = materialize(
+        postings.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-keys"
+    )
+    # written, so that only rows with a shared key are dealt out by document
+    shared = materialize(postings.join(shared_keys, "key"), "shared-postings")
+    release(shared_keys)
+    return shared
+
+
 def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Group documents by links of at least ``percent`` Jaccard similarity on word n-grams.
 
@@ -279,14 +295,9 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int =
         .select("doc_id", "n_shingles", "class_id"),
         "set-members",
     )
-    postings = keyed.select("doc_id", F.col("n_shingles").alias("n"), F.explode("keys").alias("k")).select("k.key", "k.place", "doc_id", "n")
-    shared_keys = materialize(
-        postings.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-keys"
-    )
-    # written in between, so that only rows with a shared key are dealt out by document
-    shared = materialize(postings.join(shared_keys, "key"), "shared-postings")
-    release(keyed, shared_keys)
-    lists = materialize(shared.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"), "inverted-lists")
+    shared = _shared_postings(keyed)
+    release(keyed)
+    lists = materialize(shared.join(classes.select(F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("n")), "doc_id"), "inverted-lists")
     release(shared)
 
     head = F.min(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"))).alias("head")

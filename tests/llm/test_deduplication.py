@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from bazaar.llm.jaccard_join import one_document_per_group, similar_documents
+from bazaar.llm.jaccard_join import _shared_postings, one_document_per_group, similar_documents
 from bazaar.llm.line_dedup import remove_repeated_lines
 from bazaar.llm.substring_dedup import remove_repeated_passages
 
@@ -68,3 +68,11 @@ def test_documents_without_an_id_outlive_near_duplicates(spark):
     rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own"), (None, None), (3, None)]
     kept = one_document_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
+def test_postings_hold_shared_keys_and_nothing_known_by_document(spark):
+    rows = [(1, 3, [(7, 0), (8, 1)]), (2, 3, [(8, 0), (9, 1)]), (3, 0, [])]
+    keyed = spark.createDataFrame(rows, "doc_id long, n_shingles long, keys array<struct<key:long,place:int>>")
+    postings = _shared_postings(keyed)
+    assert postings.columns == ["key", "place", "doc_id"]
+    assert sorted(map(tuple, postings.collect())) == [(8, 0, 2), (8, 1, 1)]
