@@ -91,7 +91,7 @@ def fill_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_global_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = standardized(spark, data_dir, *GLOBAL_MODE_COLUMNS)
-    return fill_by_table(lines, modes=GLOBAL_MODE_COLUMNS)
+    return fill_by_table(lines, modes=GLOBAL_MODE_COLUMNS).select("_seq", *GLOBAL_MODE_COLUMNS)
 
 
 def fill_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
