@@ -7,10 +7,16 @@ Both deduplications first find the smallest sequence number of every group
 with a hash aggregate that combines map-side, so a group holding a large
 share of all rows (say, every line without an order id) shrinks to one
 (key, seq) pair per input partition before anything moves. The kept rows are
-then picked with a semi join on the unique sequence number, which spreads
-evenly over the cluster whatever the key distribution. That join deals both
-sides out by sequence number at every size: one number per order is too much
-to send to every task, and the rows need no sorting for it.
+then picked by their unique sequence number, whatever the key distribution:
+
+* Rows are many times larger than their numbers, so a large table stays where
+  it lies. Each kept number becomes one bit of a bitmap, which every task gets.
+  ``MOST_MARKS`` bounds the bitmaps at 32 MB.
+* Small tables, and numbers that spread wider than that, are dealt out by
+  sequence number and semi joined. This also spreads a small file over all cores.
+
+``spark.bazaar.dealtRows`` (default 1,000,000) says up to which range of
+sequence numbers a table counts as small.
 """
 
 from __future__ import annotations
@@ -19,15 +25,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from bazaar.functions.text import null_if_missing
+from bazaar.session import materialize
+
+DEFAULT_DEALT_ROWS = 1_000_000
+MOST_MARKS = 2**28
 
 
 def _keep_first(df: DataFrame, keys: Sequence, order_col: str) -> DataFrame:
     firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+    if _can_be_marked(df, order_col):
+        return _marked_rows(df, firsts, order_col)
     return df.join(firsts.select(order_col).hint("shuffle_hash"), order_col, "left_semi")
 
 
+def _can_be_marked(df: DataFrame, order_col: str) -> bool:
+    """True when the range of sequence numbers suits a bitmap."""
+    if not isinstance(df.schema[order_col].dataType, IntegralType):
+        return False
+    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
+    dealt = int(df.sparkSession.conf.get("spark.bazaar.dealtRows", str(DEFAULT_DEALT_ROWS)))
+    return low is not None and dealt <= high - low < MOST_MARKS
+
+
+def _marked_rows(df: DataFrame, kept: DataFrame, order_col: str) -> DataFrame:
+    """Rows of ``df`` whose sequence number is in ``kept``, found without moving them."""
+    marks = kept.groupBy(F.bitmap_bucket_number(order_col).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(order_col)).alias("_marks")
+    )
+    marks = F.broadcast(materialize(marks, "kept-rows"))
+    bit = F.bitmap_bit_position(order_col)
+    byte = F.conv(F.hex(F.substring(F.col("_marks"), F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    rows = df.join(marks, (F.bitmap_bucket_number(order_col) == F.col("_bucket")) & marked, "left_semi")
+    return rows.select(order_col, *[c for c in df.columns if c != order_col])
+
+
 def dedup_exact(df: DataFrame, columns: Sequence[str], order_col: str = "_seq") -> DataFrame:
     """Drop rows equal to an earlier row in every column of ``columns``.
 

@@ -49,6 +49,22 @@ def test_kept_lines_are_not_sent_to_every_task(spark):
         assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
 
 
+def test_large_tables_are_deduplicated_where_they_lie(spark):
+    """The range of sequence numbers decides; here every table counts as large."""
+    seqs = [-40_000, -1, 0, 1, 7, 8, 9, 32_768, 32_769, 70_000, 70_001]
+    ids = ["O1", "O2", "O1", None, "O3", "NA", "O3", "O4", "O2", "O5", "O4"]
+    df = raw_frame(spark, [(s, {"order_id": i}) for s, i in zip(seqs, ids, strict=True)]).select("order_id", "_seq", "city")
+    dealt = dedup_by_key(df, "order_id")
+    spark.conf.set("spark.bazaar.dealtRows", "0")
+    try:
+        marked = dedup_by_key(df, "order_id")
+    finally:
+        spark.conf.unset("spark.bazaar.dealtRows")
+    assert "hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert marked.columns == dealt.columns
+    assert sorted(r._seq for r in marked.collect()) == sorted(r._seq for r in dealt.collect()) == [-40_000, -1, 1, 7, 32_768, 70_000]
+
+
 def test_only_asked_columns_are_looked_up(spark):
     lines = raw_frame(spark, [(1, {"order_id": "O1", "city": "pune", "quantity": "3 pcs", "rating": "9"})])
     aliases = spark.createDataFrame([("city", "pune", "Pune")], "vocabulary string, alias string, canonical string")
