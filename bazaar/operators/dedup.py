@@ -15,6 +15,9 @@ then picked by their unique sequence number, whatever the key distribution:
 * Small tables, and numbers that spread wider than that, are dealt out by
   sequence number and semi joined. This also spreads a small file over all cores.
 
+Whole rows are compared by a SHA-256 digest of their values, so that grouping
+them moves and holds 32 bytes a row, however long the texts are.
+
 ``spark.bazaar.dealtRows`` (default 1,000,000) says up to which range of
 sequence numbers a table counts as small.
 """
@@ -34,8 +37,9 @@ DEFAULT_DEALT_ROWS = 1_000_000
 MOST_MARKS = 2**28
 
 
-def _keep_first(df: DataFrame, keys: Sequence, order_col: str) -> DataFrame:
-    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+def _keep_first(df: DataFrame, groups: DataFrame, order_col: str) -> DataFrame:
+    """Rows of ``df`` with the smallest number of their group; ``groups`` has ``order_col`` and the group of every row."""
+    firsts = groups.groupBy(*[c for c in groups.columns if c != order_col]).agg(F.min(order_col).alias(order_col))
     if _can_be_marked(df, order_col):
         return _marked_rows(df, firsts, order_col)
     return df.join(firsts.select(order_col).hint("shuffle_hash"), order_col, "left_semi")
@@ -63,18 +67,30 @@ def _marked_rows(df: DataFrame, kept: DataFrame, order_col: str) -> DataFrame:
     return rows.select(order_col, *[c for c in df.columns if c != order_col])
 
 
+def _digests(df: DataFrame, columns: Sequence[str], *others: str) -> DataFrame:
+    """``others`` and ``_digest``, which is equal for rows that are equal in every column of ``columns``.
+
+    Each text goes in behind its length, so no two different rows give the same input.
+    """
+    # A projection of their own reads the values once, though each is used twice below.
+    texts = [f"_text_{i}" for i in range(len(columns))]
+    rows = df.select(*others, *[null_if_missing(c).alias(t) for c, t in zip(columns, texts)])
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), F.col(t)), F.lit("-")) for t in texts]
+    return rows.select(*others, F.unhex(F.sha2(F.concat(*parts), 256)).alias("_digest"))
+
+
 def dedup_exact(df: DataFrame, columns: Sequence[str], order_col: str = "_seq") -> DataFrame:
     """Drop rows equal to an earlier row in every column of ``columns``.
 
     Null and every missing token count as one and the same value; other
     text compares exactly. Rows keep all their columns unchanged.
     """
-    return _keep_first(df, [null_if_missing(c) for c in columns], order_col)
+    return _keep_first(df, _digests(df, columns, order_col), order_col)
 
 
 def dedup_by_key(df: DataFrame, key: str, order_col: str = "_seq") -> DataFrame:
     """Keep the first row of each raw ``key`` value; missing keys form one group."""
-    return _keep_first(df, [null_if_missing(key)], order_col)
+    return _keep_first(df, df.select(order_col, null_if_missing(key).alias("_key")), order_col)
 
 
 def duplicate_counts(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -83,9 +99,9 @@ def duplicate_counts(df: DataFrame, columns: Sequence[str], key: str) -> DataFra
     Groups of equal rows are formed with a map-side combined aggregate; the
     second level only sees one row per group.
     """
-    normalized = [null_if_missing(c).alias(c) for c in columns]
-    groups = df.select(*normalized).groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
-    k = F.col(key)
+    rows = _digests(df, columns, key).select(null_if_missing(key).alias("_key"), "_digest")
+    groups = rows.groupBy("_key", "_digest").agg(F.count(F.lit(1)).alias("_rows"))
+    k = F.col("_key")
     summary = groups.agg(
         F.sum("_rows").alias("total_rows"),
         F.count(F.lit(1)).alias("_groups"),

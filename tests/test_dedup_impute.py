@@ -78,6 +78,18 @@ def test_exact_duplicates_treat_tokens_as_one_value(spark):
     assert sorted(r._seq for r in dedup_exact(raw_frame(spark, rows), R.RAW_COLUMNS).collect()) == [1, 3]
 
 
+def test_whole_rows_are_grouped_by_a_digest(spark):
+    """Their texts neither move nor fill the memory of a task, and rows that only look alike when joined stay apart."""
+    values = [("ab", "c"), ("a", "bc"), ("ab", "c"), ("-", None), (None, "-"), ("1:a", None), ("a", None), (None, "-")]
+    df = raw_frame(spark, [(i, {"city": c, "state": s}) for i, (c, s) in enumerate(values)])
+    kept = dedup_exact(df, R.RAW_COLUMNS)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == plan.count("Aggregate [_digest#") == 1
+    assert sorted(r._seq for r in kept.collect()) == [0, 1, 3, 4, 5, 6]
+    counts = duplicate_counts(df, R.RAW_COLUMNS, "order_id").first()
+    assert (counts.total_rows, counts.exact_duplicates, counts.kept_rows) == (8, 2, 1)
+
+
 def test_mode_ties_take_smallest_and_all_null_gives_null(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "a", "b", "a", None, None, None]], "v string")
     assert column_mode(df, [], "v").first()["mode"] == "a"
